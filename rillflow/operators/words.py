@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's Python code with the tasks that run it, so executors need no
 # separate install of the package.
@@ -93,7 +94,7 @@ def casefold_word(word: str | None) -> str | None:
     return text[start:end] or None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def casefold(words: pd.Series) -> pd.Series:
     """Vectorised wrapper of :func:`casefold_word` (Arrow batches, no per-row round trip)."""
     return words.map(casefold_word)

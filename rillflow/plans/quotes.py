@@ -7,11 +7,34 @@ from pyspark.sql import functions as F
 
 from rillflow.operators import quotes as ops
 from rillflow.session import run_dir
+from rillflow.sources.delimited import read_quotes_csv_stream
 from rillflow.sources.tables import read_table
 
 QUOTES = "daily_quotes"
 
 
+def load_quote_files(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest headerless quote CSV files from ``source_dir`` with the declared schema.
+
+    The folder is read as a file stream, so a job left running picks up new files as
+    they land; here it runs until the files present are consumed. The Parquet file sink
+    commits each micro-batch exactly once through its log and checkpoint, so a restart
+    neither loses nor repeats a file. Returns the ingested table.
+    """
+    root = run_dir(spark, "quotes")
+    query = (
+        read_quotes_csv_stream(spark, source_dir, max_files_per_trigger)
+        .writeStream.format("parquet")
+        .option("path", f"{root}/table")
+        .option("checkpointLocation", f"{root}/_checkpoint")
+        .trigger(availableNow=True)
+        .queryName("quotes_load")
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/table")
+
+
 def _bars(spark: SparkSession, data_dir: str, cols: tuple[str, ...]) -> DataFrame:
     return ops.distinct_bars(read_table(spark, data_dir, QUOTES), cols)
 
@@ -58,15 +81,15 @@ def quote_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Quality rules checked on every bar, each independently.
+# Quality rules checked on every bar, each independently, as SQL predicates.
 VALIDATION_RULES = (
-    ("high_below_low", F.col("high") < F.col("low")),
-    ("open_out_of_range", (F.col("open") < F.col("low")) | (F.col("open") > F.col("high"))),
-    ("close_out_of_range", (F.col("close") < F.col("low")) | (F.col("close") > F.col("high"))),
-    ("null_volume", F.col("volume").isNull()),
-    ("zero_volume", F.col("volume") == 0),
-    ("null_adj_close", F.col("adj_close").isNull()),
-    ("duplicate_row", F.col("copies") > 1),
+    ("high_below_low", "high < low"),
+    ("open_out_of_range", "open < low OR open > high"),
+    ("close_out_of_range", "close < low OR close > high"),
+    ("null_volume", "volume IS NULL"),
+    ("zero_volume", "volume = 0"),
+    ("null_adj_close", "adj_close IS NULL"),
+    ("duplicate_row", "copies > 1"),
 )
 
 
@@ -79,7 +102,7 @@ def quote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.first(c).alias(c) for c in ("open", "high", "low", "close", "volume", "adj_close")],
     )
     broken = F.array_compact(
-        F.array(*[F.when(F.coalesce(rule, F.lit(False)), F.lit(name)) for name, rule in VALIDATION_RULES])
+        F.array(*[F.when(F.coalesce(F.expr(rule), F.lit(False)), F.lit(name)) for name, rule in VALIDATION_RULES])
     )
     failing = bars.select("symbol", "trade_date", F.explode(broken).alias("rule"), "copies")
     path = run_dir(spark, "quote_quarantine")

@@ -129,11 +129,3 @@ def read_quotes_csv_stream(spark: SparkSession, path: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.csv(path)
-
-
-def write_quotes_csv(quotes: DataFrame, path: str) -> None:
-    """Quotes as headerless CSV in column order: dates ``yyyy-MM-dd``, prices with two
-    fraction digits, a null as an empty field."""
-    quotes.select(*QUOTES_SCHEMA.fieldNames()).write.option("header", "false").option(
-        "dateFormat", "yyyy-MM-dd"
-    ).csv(path)
