@@ -280,3 +280,151 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "sentence_records").select(*ids)
     )
     return redelivered(both, ids)
+
+
+# Reference SQL (DuckDB dialect) stating what each job above returns, over views named
+# after the tables. Tests run it next to the job and compare the rows.
+
+# Distinct records split into pieces, empty pieces removed (DuckDB lists are 1-based).
+_LOG_PIECES_SQL = """
+WITH rec AS (SELECT DISTINCT partition, "offset", value, ts FROM log_records),
+pieces AS (
+  SELECT partition, "offset", ts, value,
+         list_filter(string_split(value, chr(9)), lambda x: x <> '') AS a
+  FROM rec
+),
+parsed AS (
+  SELECT partition, "offset", ts, a[1] AS log_date_text, a[2] AS log_time_text,
+         a[3] AS ip_address, a[4] AS message_type, a[5] AS message_details,
+         CASE WHEN regexp_full_match(a[1] || ' ' || a[2], '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d\\.\\d{1,2}')
+              THEN try_strptime(a[1] || ' ' || a[2], '%Y-%m-%d %H:%M:%S.%f') END AS event_time,
+         CASE WHEN regexp_full_match(a[1], '\\d{4}-\\d\\d-\\d\\d') THEN try_strptime(a[1], '%Y-%m-%d')::DATE END AS log_date,
+         a[4] IN ('WARN', 'ERROR') AS is_incident
+  FROM pieces WHERE len(a) >= 5
+)
+"""
+
+PARSE_LOGS_SQL = _LOG_PIECES_SQL + """
+SELECT partition, "offset", ip_address, message_type, message_details FROM parsed
+"""
+
+LOG_PARSE_REJECTS_SQL = _LOG_PIECES_SQL + """
+SELECT partition, "offset",
+       CASE WHEN coalesce(len(a), 0) = 0 THEN 'missing' ELSE 'too_few_fields' END AS reason,
+       value AS raw
+FROM pieces WHERE coalesce(len(a), 0) < 5
+"""
+
+FILTER_INCIDENTS_SQL = _LOG_PIECES_SQL + """
+SELECT partition, "offset", ip_address, message_type AS type, message_details AS details, 1::BIGINT AS total
+FROM parsed WHERE is_incident
+"""
+
+INCIDENT_SUMMARY_SQL = _LOG_PIECES_SQL + """
+SELECT ip_address,
+       arg_max_null(message_type, (ts, partition, "offset")) AS type,
+       arg_max_null(message_details, (ts, partition, "offset")) AS details,
+       count(*)::BIGINT AS total
+FROM parsed WHERE is_incident GROUP BY ip_address
+"""
+
+INCIDENT_FEED_SQL = _LOG_PIECES_SQL + """
+SELECT partition, "offset", 'bolt' AS topic, ip_address AS key,
+       coalesce(ip_address, 'null') || chr(9) || coalesce(message_type, 'null') || chr(9) || coalesce(message_details, 'null') AS value
+FROM parsed WHERE is_incident
+"""
+
+LEVEL_COUNTS_SQL = _LOG_PIECES_SQL + """
+SELECT message_type, count(*)::BIGINT AS records FROM parsed GROUP BY message_type
+"""
+
+INCIDENTS_BY_DAY_LEVEL_SQL = _LOG_PIECES_SQL + """
+SELECT log_date, message_type AS type, count(*)::BIGINT AS incidents
+FROM parsed WHERE is_incident GROUP BY ALL
+"""
+
+TOP_INCIDENT_ADDRESSES_SQL = _LOG_PIECES_SQL + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, ip_address)::INT AS rank, ip_address, count(*)::BIGINT AS incidents
+  FROM parsed WHERE is_incident GROUP BY ip_address
+) WHERE rank <= 10
+"""
+
+ADDRESS_FIRST_LAST_SEEN_SQL = _LOG_PIECES_SQL + """
+SELECT ip_address, count(*)::BIGINT AS records, count(*) FILTER (WHERE is_incident)::BIGINT AS incidents,
+       min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM parsed GROUP BY ip_address
+"""
+
+ADDRESS_PREFIX_ROLLUP_SQL = _LOG_PIECES_SQL + """,
+inc AS (
+  SELECT split_part(ip_address, '.', 1) AS p1,
+         CASE WHEN len(string_split(ip_address, '.')) >= 3
+              THEN split_part(ip_address, '.', 1) || '.' || split_part(ip_address, '.', 2) END AS p2
+  FROM parsed WHERE is_incident
+)
+SELECT 0 AS level, NULL::VARCHAR AS p1, NULL::VARCHAR AS p2, count(*)::BIGINT AS incidents FROM inc
+UNION ALL SELECT 1, p1, NULL, count(*) FROM inc GROUP BY p1
+UNION ALL SELECT 2, p1, p2, count(*) FROM inc WHERE p2 IS NOT NULL GROUP BY p1, p2
+"""
+
+ADDRESS_SESSIONS_SQL = _LOG_PIECES_SQL + """,
+t AS (SELECT ip_address, event_time, is_incident FROM parsed WHERE event_time IS NOT NULL),
+g AS (
+  SELECT *, CASE WHEN event_time - lag(event_time) OVER (PARTITION BY ip_address ORDER BY event_time)
+                      <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS new_session
+  FROM t
+),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY ip_address ORDER BY event_time, new_session DESC
+                                       ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT ip_address, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*)::BIGINT AS records, count(*) FILTER (WHERE is_incident)::BIGINT AS incidents
+FROM s GROUP BY ip_address, session
+"""
+
+INCIDENT_BURSTS_SQL = _LOG_PIECES_SQL + """,
+t AS (SELECT ip_address, event_time, date_trunc('minute', event_time) AS m FROM parsed
+      WHERE is_incident AND event_time IS NOT NULL),
+w AS (SELECT ip_address, m - INTERVAL (k) MINUTE AS window_start FROM t, range(0, 5) r(k))
+SELECT ip_address, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*)::BIGINT AS incidents
+FROM w GROUP BY ip_address, window_start HAVING count(*) >= 5
+"""
+
+INCIDENT_TEMPLATES_SQL = _LOG_PIECES_SQL + """
+SELECT message_type AS type, regexp_replace(message_details, '[0-9]+', '#', 'g') AS template,
+       count(*)::BIGINT AS incidents, count(DISTINCT ip_address)::BIGINT AS addresses
+FROM parsed WHERE is_incident GROUP BY ALL
+"""
+
+HOURLY_VOLUME_ANOMALIES_SQL = _LOG_PIECES_SQL + """,
+h AS (SELECT ip_address, date_trunc('hour', event_time) AS hour_start, count(*)::BIGINT AS records
+      FROM parsed WHERE event_time IS NOT NULL GROUP BY ALL),
+s AS (SELECT *, count(*) OVER a AS hours, avg(records) OVER a AS mean_records,
+             stddev_pop(records) OVER a AS std_records
+      FROM h WINDOW a AS (PARTITION BY ip_address))
+SELECT ip_address, hour_start, records, mean_records, std_records FROM s
+WHERE hours >= 24 AND records > mean_records + 3 * std_records
+"""
+
+LATE_LOG_RECORDS_SQL = _LOG_PIECES_SQL + """,
+t AS (SELECT partition, "offset", ip_address, timezone('UTC', event_time) AS event_time, ts FROM parsed
+      WHERE event_time IS NOT NULL)
+SELECT partition, "offset", ip_address, event_time, ts,
+       (epoch_us(ts) - epoch_us(event_time)) / 1e6 AS lag_seconds
+FROM t WHERE (epoch_us(ts) - epoch_us(event_time)) / 1e6 > 3600
+"""
+
+DISTINCT_ADDRESSES_DAILY_EXACT_SQL = _LOG_PIECES_SQL + """
+SELECT log_date, count(DISTINCT ip_address)::DOUBLE AS addresses FROM parsed GROUP BY log_date
+"""
+
+DEDUP_LOG_RECORDS_SQL = """
+SELECT DISTINCT topic, partition, "offset", key, value, ts FROM log_records
+"""
+
+REDELIVERED_RECORDS_SQL = """
+SELECT topic, partition, "offset", count(*)::BIGINT AS copies FROM (
+  SELECT topic, partition, "offset" FROM log_records
+  UNION ALL SELECT topic, partition, "offset" FROM sentence_records
+) GROUP BY ALL HAVING count(*) > 1
+"""
