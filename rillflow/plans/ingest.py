@@ -245,3 +245,173 @@ def symbol_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lead("valid_from").over(w).alias("valid_to"),
         nxt.isNull().alias("is_current"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each job above returns, over views named
+# after the tables. Tests run it next to the job and compare the rows.
+
+# Incoming web-usage lines split and typed by position, with the first rule each breaks.
+_WEB_STAT_LINES_SQL = """
+WITH l AS (SELECT seq, file_name, line, string_split(line, ',') AS f FROM web_stat_csv),
+t AS (
+  SELECT seq, file_name, line, f, len(f) AS nf, line = '' AS blank,
+         nullif(f[1], '') AS host, nullif(f[2], '') AS domain, nullif(f[3], '') AS feature,
+         CASE WHEN regexp_full_match(f[4], '\\d{4}-\\d\\d-\\d\\d \\d\\d:\\d\\d:\\d\\d')
+              THEN try_strptime(f[4], '%Y-%m-%d %H:%M:%S') END AS date,
+         CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN try_cast(f[5] AS BIGINT) END AS core,
+         CASE WHEN regexp_full_match(f[6], '-?[0-9]+') THEN try_cast(f[6] AS BIGINT) END AS db,
+         CASE WHEN regexp_full_match(f[7], '-?[0-9]+') THEN try_cast(f[7] AS INTEGER) END AS active_visitor
+  FROM l
+),
+c AS (
+  SELECT *, CASE WHEN blank THEN NULL
+                 WHEN nf <> 7 THEN 'field_count'
+                 WHEN host IS NULL THEN 'null_host'
+                 WHEN domain IS NULL THEN 'null_domain'
+                 WHEN feature IS NULL THEN 'null_feature'
+                 WHEN date IS NULL THEN 'null_date'
+                 WHEN length(host) > 2 THEN 'host_too_long' END AS reason
+  FROM t
+)
+"""
+
+CSV_TABLE_LOAD_SQL = _WEB_STAT_LINES_SQL + """
+SELECT seq, file_name, host, domain, feature, date, core, db, active_visitor FROM c WHERE NOT blank AND nf = 7
+"""
+
+CHECK_CONSTRAINTS_SQL = _WEB_STAT_LINES_SQL + """
+SELECT seq, reason, line AS raw FROM c WHERE reason IS NOT NULL
+"""
+
+CSV_LOAD_AUDIT_SQL = _WEB_STAT_LINES_SQL + """
+SELECT file_name, count(*)::BIGINT AS lines, count(*) FILTER (WHERE blank)::BIGINT AS blank,
+       count(*) FILTER (WHERE reason IS NOT NULL)::BIGINT AS rejected,
+       count(*) FILTER (WHERE NOT blank AND reason IS NULL)::BIGINT AS valid,
+       count(DISTINCT CASE WHEN NOT blank AND reason IS NULL THEN [f[1], f[2], f[3], f[4]] END)::BIGINT AS keys
+FROM c GROUP BY file_name
+"""
+
+WEB_STAT_LOAD_JOB_SQL = _WEB_STAT_LINES_SQL + """,
+latest AS (
+  SELECT host, domain, feature, date, core, db, active_visitor FROM c WHERE NOT blank AND reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY host, domain, feature, date ORDER BY seq DESC) = 1
+),
+stored AS (SELECT DISTINCT host, domain, feature, date, core, db, active_visitor FROM web_stat)
+SELECT * FROM latest
+UNION ALL
+SELECT s.* FROM stored s ANTI JOIN latest l USING (host, domain, feature, date)
+"""
+
+_BULK_LINES_SQL = """
+WITH l AS (SELECT seq, string_split(line, chr(9)) AS f FROM bulk_lines),
+typed AS (
+  SELECT seq, nullif(f[1], '') AS a, nullif(f[2], '') AS b,
+         CASE WHEN regexp_full_match(f[3], '-?[0-9]+') THEN try_cast(f[3] AS INTEGER) END AS c,
+         nullif(f[4], '') AS d,
+         CASE WHEN regexp_full_match(f[5], '\\d{4}-\\d\\d-\\d\\d') THEN try_strptime(f[5], '%Y-%m-%d')
+              WHEN regexp_full_match(f[5], '\\d{4}-\\d\\d-\\d\\dT\\d\\d:\\d\\d:\\d\\d')
+              THEN try_strptime(f[5], '%Y-%m-%dT%H:%M:%S') END AS e
+  FROM l
+)
+"""
+
+TYPED_LOAD_SQL = _BULK_LINES_SQL + """
+SELECT seq, a, b, c, d, e FROM typed
+"""
+
+BULK_STORE_JOB_SQL = _BULK_LINES_SQL + """
+SELECT a, b, c, d, e FROM typed WHERE a IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY a ORDER BY seq DESC) = 1
+"""
+
+BULK_KEY_CONFLICTS_SQL = """
+SELECT split_part(line, chr(9), 1) AS a, count(*)::BIGINT AS lines, count(DISTINCT line)::BIGINT AS distinct_lines
+FROM bulk_lines GROUP BY a HAVING count(DISTINCT line) > 1
+"""
+
+# Documents that are JSON objects with a users array, one row per element.
+_USER_ELEMENTS_SQL = """
+WITH d AS (SELECT seq, file_name, body, json_valid(body) AS ok FROM user_docs),
+docs AS (
+  SELECT seq, body::JSON AS j FROM d
+  WHERE ok AND json_type(body::JSON) = 'OBJECT' AND json_type(body::JSON, '$.users') = 'ARRAY'
+),
+e AS (
+  SELECT seq, (generate_subscripts(arr, 1) - 1)::INT AS pos, unnest(arr) AS el
+  FROM (SELECT seq, json_extract(j, '$.users[*]') AS arr FROM docs)
+),
+users AS (
+  SELECT seq, pos,
+         CASE WHEN json_type(el, '$.id') IN ('BIGINT', 'UBIGINT') THEN try_cast(json_extract_string(el, '$.id') AS BIGINT) END AS id,
+         CASE WHEN json_type(el, '$.name') = 'VARCHAR' THEN json_extract_string(el, '$.name') END AS name,
+         CASE WHEN json_type(el, '$.title') = 'VARCHAR' THEN json_extract_string(el, '$.title') END AS title
+  FROM e
+)
+"""
+
+JSON_RECORDS_LOAD_SQL = _USER_ELEMENTS_SQL + """
+SELECT seq, pos, id, name, title FROM users
+"""
+
+JSON_LOAD_REJECTS_SQL = """
+SELECT seq, file_name,
+       CASE WHEN NOT json_valid(body) THEN 'unparsable' ELSE 'no_users' END AS reason
+FROM user_docs
+WHERE NOT json_valid(body)
+   OR json_type(body::JSON) <> 'OBJECT'
+   OR coalesce(json_type(body::JSON, '$.users'), '') <> 'ARRAY'
+"""
+
+USER_DIRECTORY_SQL = _USER_ELEMENTS_SQL + """
+SELECT id, arg_max_null(name, (seq, pos)) AS name, arg_max_null(title, (seq, pos)) AS title,
+       count(DISTINCT seq)::BIGINT AS documents
+FROM users WHERE id IS NOT NULL GROUP BY id
+"""
+
+TITLE_COUNTS_SQL = _USER_ELEMENTS_SQL + """
+SELECT lower(trim(title, chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || chr(29) || chr(30) || chr(31)
+                  || chr(32) || chr(5760) || chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197)
+                  || chr(8198) || chr(8200) || chr(8201) || chr(8202) || chr(8232) || chr(8233) || chr(8287) || chr(12288)))
+         AS title,
+       count(DISTINCT id)::BIGINT AS users
+FROM users WHERE id IS NOT NULL GROUP BY 1
+"""
+
+_BLOCKS_SQL = """
+WITH kv AS (
+  SELECT seq, CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, 1, strpos(line, chr(9)) - 1) ELSE line END AS key,
+         CASE WHEN strpos(line, chr(9)) > 0 THEN substr(line, strpos(line, chr(9)) + 1) END AS value
+  FROM block_lines
+)
+"""
+
+KEY_VALUE_LOAD_SQL = _BLOCKS_SQL + """
+SELECT seq, key, value FROM kv
+"""
+
+BLOCK_LATEST_VALUES_SQL = _BLOCKS_SQL + """
+SELECT key, arg_max(value, seq) AS value, max(seq) AS seq FROM kv WHERE value IS NOT NULL GROUP BY key
+"""
+
+BLOCK_KEY_STATS_SQL = _BLOCKS_SQL + """
+SELECT key, count(*)::BIGINT AS lines, sum(length(value))::BIGINT AS total_chars, max(length(value))::INT AS max_chars
+FROM kv WHERE value IS NOT NULL GROUP BY key
+"""
+
+SYMBOL_UPSERT_JOB_SQL = """
+WITH latest AS (SELECT symbol, arg_max_null(company, seq) AS company FROM symbol_changes GROUP BY symbol)
+SELECT symbol, company FROM latest
+UNION ALL
+SELECT s.symbol, s.company FROM stock_symbol s ANTI JOIN latest l USING (symbol)
+"""
+
+SYMBOL_CHANGE_HISTORY_SQL = """
+WITH v AS (
+  SELECT symbol, 0 AS version, company, NULL::TIMESTAMPTZ AS valid_from FROM stock_symbol
+  UNION ALL
+  SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY seq), company, changed_at FROM symbol_changes
+)
+SELECT symbol, version::INT AS version, company, valid_from, lead(valid_from) OVER w AS valid_to,
+       lead(version) OVER w IS NULL AS is_current
+FROM v WINDOW w AS (PARTITION BY symbol ORDER BY version)
+"""

@@ -136,3 +136,61 @@ def usage_outliers(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> D
     return rows.join(stats, ["domain", "feature"]).where(
         F.col("core") > F.col("group_mean") + F.lit(sigmas) * F.col("group_std")
     ).select("host", "domain", "feature", "date", "core", "group_mean", "group_std")
+
+
+# Reference SQL (DuckDB dialect) stating what each report above returns, over views named
+# after the tables. Tests run it next to the report and compare the rows.
+
+_USAGE_SQL = """
+WITH u AS (SELECT DISTINCT host, domain, feature, date, core, db, active_visitor FROM web_stat)
+"""
+
+AVG_USAGE_BY_DOMAIN_SQL = _USAGE_SQL + """
+SELECT domain, avg(core) AS average_cpu_usage, avg(db) AS average_db_usage FROM u GROUP BY domain
+ORDER BY domain DESC
+"""
+
+DAILY_CPU_USAGE_SQL = _USAGE_SQL + """
+SELECT date::DATE AS day, sum(core)::BIGINT AS total_cpu_usage, min(core) AS min_cpu_usage, max(core) AS max_cpu_usage
+FROM u WHERE starts_with(domain, 'brightcart') GROUP BY day
+"""
+
+VISITORS_BY_HOST_SQL = _USAGE_SQL + """
+SELECT host, sum(active_visitor)::BIGINT AS total_active_visitors FROM u WHERE db > core * 10 GROUP BY host
+"""
+
+USAGE_CUBE_SQL = _USAGE_SQL + """
+SELECT host, domain, feature, count(*)::BIGINT AS rows, sum(core)::BIGINT AS total_core, sum(db)::BIGINT AS total_db,
+       sum(active_visitor)::BIGINT AS total_visitors
+FROM u GROUP BY CUBE (host, domain, feature)
+"""
+
+DOMAIN_VISITOR_MOVING_AVG_SQL = _USAGE_SQL + """,
+d AS (SELECT domain, date::DATE AS day, coalesce(sum(active_visitor), 0)::BIGINT AS daily_visitors FROM u GROUP BY ALL)
+SELECT domain, day, daily_visitors,
+       sum(daily_visitors) OVER (PARTITION BY domain ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) / 7.0
+         AS moving_avg_7d
+FROM d
+"""
+
+TOP_FEATURE_PER_DOMAIN_DAY_SQL = _USAGE_SQL + """,
+t AS (SELECT domain, date::DATE AS day, feature, sum(core)::BIGINT AS total_core FROM u GROUP BY ALL)
+SELECT domain, day, feature, total_core FROM t
+QUALIFY row_number() OVER (PARTITION BY domain, day ORDER BY total_core DESC NULLS LAST, feature) = 1
+"""
+
+CORE_DB_CORRELATION_SQL = _USAGE_SQL + """,
+c AS (SELECT domain, count(*)::BIGINT AS pairs, corr(core, db) AS r, var_pop(core) AS vx, var_pop(db) AS vy
+      FROM u WHERE core IS NOT NULL AND db IS NOT NULL GROUP BY domain)
+SELECT domain, pairs, CASE WHEN pairs >= 2 AND vx > 0 AND vy > 0 THEN r END AS correlation FROM c
+"""
+
+USAGE_OUTLIERS_SQL = _USAGE_SQL + """,
+s AS (SELECT domain, feature, avg(core) AS group_mean, stddev_pop(core) AS group_std FROM u GROUP BY ALL)
+SELECT host, u.domain, u.feature, date, core, group_mean, group_std
+FROM u JOIN s USING (domain, feature) WHERE core > group_mean + 3 * group_std
+"""
+
+USAGE_PERCENTILES_EXACT_SQL = _USAGE_SQL + """
+SELECT domain, quantile_disc(core, 0.5) AS p50_core, quantile_disc(core, 0.95) AS p95_core FROM u GROUP BY domain
+"""

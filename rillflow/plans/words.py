@@ -135,3 +135,83 @@ def document_running_word_counts(spark: SparkSession, data_dir: str) -> DataFram
         coarse_bucket=F.floor(F.col("doc_id") / F.lit(DOCS_PER_RANGE)),
     )
     return counted.select("doc_id", F.col("pos").cast("int"), "word", "count")
+
+
+# Reference SQL (DuckDB dialect) stating what each job above returns, over views named
+# after the tables. Tests run it next to the job and compare the rows.
+
+# A word: a maximal run of characters outside Java's white-space set.
+_WORD_REGEX = (
+    "[^\\x{09}-\\x{0d}\\x{1c}-\\x{20}\\x{1680}\\x{2000}-\\x{2006}\\x{2008}-\\x{200a}"
+    "\\x{2028}\\x{2029}\\x{205f}\\x{3000}]+"
+)
+
+_SENTENCE_WORDS_SQL = f"""
+WITH rec AS (SELECT DISTINCT partition, "offset", ts, value FROM sentence_records),
+ws AS (SELECT partition, "offset", ts, value, regexp_extract_all(value, '{_WORD_REGEX}') AS w FROM rec),
+occ AS (SELECT partition, "offset", ts, (generate_subscripts(w, 1) - 1)::INT AS pos, unnest(w) AS word FROM ws)
+"""
+
+SPLIT_WORDS_SQL = _SENTENCE_WORDS_SQL + """
+SELECT partition, "offset", pos, word FROM occ
+"""
+
+WORD_COUNTS_SQL = _SENTENCE_WORDS_SQL + """
+SELECT word, count(*)::BIGINT AS count FROM occ GROUP BY word
+"""
+
+TOP_WORDS_SQL = _SENTENCE_WORDS_SQL + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY count(*) DESC, word)::INT AS rank, word, count(*)::BIGINT AS count
+  FROM occ GROUP BY word
+) WHERE rank <= 100
+"""
+
+RUNNING_WORD_COUNTS_SQL = _SENTENCE_WORDS_SQL + """
+SELECT partition, "offset", pos, word,
+       count(*) OVER (PARTITION BY word ORDER BY ts, partition, "offset", pos ROWS UNBOUNDED PRECEDING)::BIGINT AS count
+FROM occ
+"""
+
+HEAVY_WORDS_EXACT_SQL = _SENTENCE_WORDS_SQL + """
+SELECT word, count(*)::DOUBLE AS estimated_count FROM occ GROUP BY word
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM occ)
+"""
+
+WORD_BIGRAMS_SQL = _SENTENCE_WORDS_SQL + """,
+pairs AS (
+  SELECT word AS first, lead(word) OVER (PARTITION BY partition, "offset" ORDER BY pos) AS second FROM occ
+)
+SELECT first, second, count(*)::BIGINT AS count FROM pairs WHERE second IS NOT NULL GROUP BY ALL
+"""
+
+SENTENCE_STATS_DAILY_SQL = _SENTENCE_WORDS_SQL + """,
+per AS (SELECT (ts AT TIME ZONE 'UTC')::DATE AS day, coalesce(len(w), 0) AS n FROM ws)
+SELECT day, count(*)::BIGINT AS records, sum(n)::BIGINT AS words, sum(n) / count(*) AS avg_words,
+       max(n)::INT AS max_words
+FROM per GROUP BY day
+"""
+
+WORDS_PER_RECORD_QUANTILES_EXACT_SQL = _SENTENCE_WORDS_SQL + """
+SELECT quantile_disc(coalesce(len(w), 0), 0.5)::INT AS p50, quantile_disc(coalesce(len(w), 0), 0.9)::INT AS p90,
+       quantile_disc(coalesce(len(w), 0), 0.99)::INT AS p99
+FROM ws
+"""
+
+DISTINCT_WORDS_DAILY_EXACT_SQL = _SENTENCE_WORDS_SQL + """
+SELECT (ts AT TIME ZONE 'UTC')::DATE AS day, count(DISTINCT word)::DOUBLE AS words FROM occ GROUP BY day
+"""
+
+_DOCUMENT_WORDS_SQL = f"""
+WITH ws AS (SELECT doc_id, regexp_extract_all(text, '{_WORD_REGEX}') AS w FROM documents),
+occ AS (SELECT doc_id, (generate_subscripts(w, 1) - 1)::INT AS pos, unnest(w) AS word FROM ws)
+"""
+
+DOCUMENT_WORD_COUNTS_SQL = _DOCUMENT_WORDS_SQL + """
+SELECT word, count(*)::BIGINT AS count FROM occ GROUP BY word
+"""
+
+DOCUMENT_RUNNING_WORD_COUNTS_SQL = _DOCUMENT_WORDS_SQL + """
+SELECT doc_id, pos, word, count(*) OVER (PARTITION BY word ORDER BY doc_id, pos ROWS UNBOUNDED PRECEDING)::BIGINT AS count
+FROM occ
+"""
