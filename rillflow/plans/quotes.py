@@ -220,3 +220,124 @@ def quote_return_forecast(spark: SparkSession, data_dir: str, min_days: int = 20
         "slope",
         "training_days",
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each job above returns, over views named
+# after the tables. Tests run it next to the job and compare the rows.
+
+_BARS_SQL = """
+WITH bars AS (SELECT DISTINCT ON (symbol, trade_date) * FROM daily_quotes),
+r AS (
+  SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS prev_close FROM bars
+),
+ret AS (SELECT *, close::DOUBLE / prev_close::DOUBLE - 1 AS daily_return FROM r)
+"""
+
+QUOTE_DAILY_RETURNS_SQL = _BARS_SQL + """
+SELECT symbol, trade_date, close, prev_close, daily_return FROM ret
+"""
+
+QUOTE_MOVING_AVERAGES_SQL = _BARS_SQL + """
+SELECT symbol, trade_date, count(*) OVER w::INT AS rows_in_window,
+       CASE WHEN count(*) OVER w = 20 THEN avg(close::DOUBLE) OVER w END AS sma_20,
+       max(high) OVER w AS high_20, min(low) OVER w AS low_20
+FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+QUOTE_MONTHLY_BARS_SQL = _BARS_SQL + """
+SELECT symbol, date_trunc('month', trade_date)::DATE AS month, arg_min(open, trade_date) AS open, max(high) AS high,
+       min(low) AS low, arg_max(close, trade_date) AS close, sum(volume)::BIGINT AS volume, count(*)::INT AS trading_days
+FROM bars GROUP BY ALL
+"""
+
+QUOTE_VALIDATION_SQL = """
+WITH b AS (
+  SELECT symbol, trade_date, count(*)::BIGINT AS copies, any_value(open) AS open, any_value(high) AS high,
+         any_value(low) AS low, any_value(close) AS close, any_value(volume) AS volume, any_value(adj_close) AS adj_close,
+         count(adj_close) AS adj_n
+  FROM daily_quotes GROUP BY symbol, trade_date
+)
+SELECT symbol, trade_date, 'high_below_low' AS rule, copies FROM b WHERE high < low
+UNION ALL SELECT symbol, trade_date, 'open_out_of_range', copies FROM b WHERE open < low OR open > high
+UNION ALL SELECT symbol, trade_date, 'close_out_of_range', copies FROM b WHERE close < low OR close > high
+UNION ALL SELECT symbol, trade_date, 'null_volume', copies FROM b WHERE volume IS NULL
+UNION ALL SELECT symbol, trade_date, 'zero_volume', copies FROM b WHERE volume = 0
+UNION ALL SELECT symbol, trade_date, 'null_adj_close', copies FROM b WHERE adj_n = 0
+UNION ALL SELECT symbol, trade_date, 'duplicate_row', copies FROM b WHERE copies > 1
+"""
+
+QUOTE_MISSING_DAYS_SQL = """
+WITH s AS (SELECT symbol, min(trade_date) AS f, max(trade_date) AS l FROM daily_quotes GROUP BY symbol),
+d AS (SELECT symbol, unnest(generate_series(f + 1, l - 1, INTERVAL 1 DAY))::DATE AS missing_date FROM s WHERE l - f >= 2)
+SELECT symbol, missing_date FROM d
+WHERE isodow(missing_date) <= 5
+  AND NOT EXISTS (SELECT 1 FROM daily_quotes q WHERE q.symbol = d.symbol AND q.trade_date = d.missing_date)
+"""
+
+QUOTE_VOLUME_BY_COMPANY_SQL = _BARS_SQL + """
+SELECT b.symbol, year(trade_date)::INT AS year, any_value(s.company) AS company, sum(volume)::BIGINT AS total_volume,
+       count(*)::INT AS trading_days
+FROM bars b LEFT JOIN stock_symbol s ON s.symbol = b.symbol GROUP BY b.symbol, year(trade_date)
+"""
+
+QUOTE_VOLATILITY_SQL = _BARS_SQL + """,
+x AS (SELECT symbol, trade_date, daily_return FROM ret WHERE daily_return IS NOT NULL)
+SELECT symbol, trade_date, daily_return,
+       CASE WHEN count(*) OVER w = 20 THEN stddev_samp(daily_return) OVER w END AS vol_20
+FROM x WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+QUOTE_RETURN_CORRELATION_SQL = _BARS_SQL + """,
+x AS (SELECT symbol, trade_date, daily_return AS r FROM ret WHERE daily_return IS NOT NULL),
+p AS (
+  SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*)::BIGINT AS common_days, corr(a.r, b.r) AS c,
+         var_pop(a.r) AS va, var_pop(b.r) AS vb
+  FROM x a JOIN x b ON a.trade_date = b.trade_date AND a.symbol < b.symbol GROUP BY ALL
+)
+SELECT symbol_a, symbol_b, common_days, CASE WHEN va > 0 AND vb > 0 THEN c END AS correlation FROM p
+WHERE common_days >= 60
+"""
+
+QUOTE_MAX_DRAWDOWN_SQL = _BARS_SQL + """,
+pk AS (SELECT symbol, trade_date, close, max(close) OVER (PARTITION BY symbol ORDER BY trade_date
+                                                         ROWS UNBOUNDED PRECEDING) AS peak FROM bars),
+dd AS (SELECT *, 1 - close::DOUBLE / peak::DOUBLE AS dd,
+              min(trade_date) OVER (PARTITION BY symbol, peak) AS peak_since FROM pk),
+m AS (SELECT symbol, max(dd) AS max_drawdown, arg_min(peak_since, (-dd, trade_date)) AS peak_date,
+             arg_min(trade_date, (-dd, trade_date)) AS trough_date FROM dd GROUP BY symbol)
+SELECT symbol, greatest(max_drawdown, 0.0) AS max_drawdown,
+       CASE WHEN max_drawdown > 0 THEN peak_date END AS peak_date,
+       CASE WHEN max_drawdown > 0 THEN trough_date END AS trough_date
+FROM m
+"""
+
+QUOTE_TOP_MOVERS_DAILY_SQL = _BARS_SQL + """
+SELECT trade_date, rank, symbol, daily_return FROM (
+  SELECT trade_date, row_number() OVER (PARTITION BY trade_date ORDER BY abs(daily_return) DESC, symbol)::INT AS rank,
+         symbol, daily_return
+  FROM ret WHERE daily_return IS NOT NULL
+) WHERE rank <= 5
+"""
+
+ORPHAN_QUOTE_SYMBOLS_SQL = """
+SELECT symbol, count(DISTINCT trade_date)::BIGINT AS bars, min(trade_date) AS first_date, max(trade_date) AS last_date
+FROM daily_quotes q WHERE NOT EXISTS (SELECT 1 FROM stock_symbol s WHERE s.symbol = q.symbol) GROUP BY symbol
+"""
+
+QUOTES_LOAD_SQL = """
+SELECT exchange, symbol, trade_date, open, high, low, close, volume, adj_close FROM daily_quotes
+"""
+
+QUOTE_EMA_SQL = """
+WITH RECURSIVE b AS (
+  SELECT symbol, trade_date, close::DOUBLE AS c, row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn
+  FROM (SELECT DISTINCT symbol, trade_date, close FROM daily_quotes)
+),
+e(symbol, rn, trade_date, ema) AS (
+  SELECT symbol, rn, trade_date, c FROM b WHERE rn = 1
+  UNION ALL
+  SELECT b.symbol, b.rn, b.trade_date, (2.0 / 11) * b.c + (1 - 2.0 / 11) * e.ema
+  FROM e JOIN b ON b.symbol = e.symbol AND b.rn = e.rn + 1
+)
+SELECT symbol, trade_date, ema FROM e
+"""

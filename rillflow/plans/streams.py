@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from rillflow.session import run_dir
 from rillflow.sources.tables import table_path
 from rillflow.sources.topic import topic_file_stream
+from rillflow.plans import logs as log_plans
+from rillflow.plans import words as word_plans
 from rillflow.streaming import jobs
 
 
@@ -45,3 +47,29 @@ def hourly_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming incidents per level in one-hour event-time windows."""
     records = topic_file_stream(spark, table_path(data_dir, "log_records"))
     return jobs.hourly_incident_stream(records, _run(spark, "hourly_incident_windows")).current(spark)
+
+
+# Reference SQL (DuckDB dialect) stating the final result of each streaming job over the
+# whole topic table: a stream that has consumed every record equals this batch result.
+
+LOG_INCIDENT_JOB_SQL = log_plans.INCIDENT_SUMMARY_SQL
+
+HOURLY_INCIDENT_WINDOWS_SQL = log_plans._LOG_PIECES_SQL + """
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       message_type AS type, count(*)::BIGINT AS incidents
+FROM parsed WHERE is_incident AND event_time IS NOT NULL GROUP BY ALL
+"""
+
+WORD_COUNT_JOB_SQL = word_plans.WORD_COUNTS_SQL
+
+STREAM_RUNNING_COUNTS_SQL = word_plans._SENTENCE_WORDS_SQL + """,
+wc AS (SELECT word, count(*) AS n FROM occ GROUP BY word)
+SELECT word, unnest(range(1, n + 1))::BIGINT AS count FROM wc
+"""
+
+WINDOWED_WORD_COUNTS_SQL = word_plans._SENTENCE_WORDS_SQL + """
+SELECT time_bucket(INTERVAL 10 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS window_start,
+       time_bucket(INTERVAL 10 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00') + INTERVAL 10 MINUTE AS window_end,
+       word, count(*)::BIGINT AS count
+FROM occ GROUP BY ALL
+"""

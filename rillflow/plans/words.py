@@ -215,3 +215,8 @@ DOCUMENT_RUNNING_WORD_COUNTS_SQL = _DOCUMENT_WORDS_SQL + """
 SELECT doc_id, pos, word, count(*) OVER (PARTITION BY word ORDER BY doc_id, pos ROWS UNBOUNDED PRECEDING)::BIGINT AS count
 FROM occ
 """
+
+CASEFOLD_WORD_COUNTS_SQL = _SENTENCE_WORDS_SQL + """,
+f AS (SELECT regexp_replace(lower(nfc_normalize(word)), '^\\p{P}+|\\p{P}+$', '', 'g') AS word FROM occ)
+SELECT word, count(*)::BIGINT AS count FROM f WHERE word <> '' GROUP BY word
+"""
