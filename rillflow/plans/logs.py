@@ -251,17 +251,20 @@ def late_log_records(spark: SparkSession, data_dir: str, max_lag_seconds: float
     return distinct_records(late)
 
 
-def distinct_addresses_daily_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct addresses per written log date (HyperLogLog++).
-
-    Copies cannot change a distinct count, so no de-duplication shuffle is needed; the
-    sketches merge map-side.
+def distinct_addresses_daily_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct addresses per written log date.
+
+    Each task builds one mergeable HyperLogLog sketch per date (Apache DataSketches,
+    ``2**lg_config_k`` slots, about 0.8% relative error at the default), and only the
+    sketches cross the shuffle. Small sets are held as exact hash coupons, so a day
+    with few addresses is counted without register collisions. Copies cannot change a
+    distinct count, so no de-duplication shuffle is needed.
     """
     parsed = _parsed(spark, data_dir)
     return (
         parsed.select(logs.log_date(parsed).alias("log_date"), "ip_address")
         .groupBy("log_date")
-        .agg(F.approx_count_distinct("ip_address", rsd).cast("double").alias("addresses"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("ip_address", lg_config_k)).cast("double").alias("addresses"))
     )
 
 

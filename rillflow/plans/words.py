@@ -107,12 +107,16 @@ def words_per_record_quantiles_approx(spark: SparkSession, data_dir: str, accura
     )
 
 
-def distinct_words_daily_approx(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct words per UTC day. Copies cannot change a distinct count, so
-    records are not de-duplicated; the sketches merge map-side."""
+def distinct_words_daily_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct words per UTC day from mergeable HyperLogLog sketches
+    (Apache DataSketches, about 0.8% relative error at the default size; small sets are
+    held exactly). Copies cannot change a distinct count, so records are not
+    de-duplicated, and only one sketch per day and task crosses the shuffle."""
     recs = read_table(spark, data_dir, SENTENCE_TABLE).select(utc_date(F.col("ts")).alias("day"), "value")
     occ = recs.select("day", F.explode(words(F.col("value"))).alias("word"))
-    return occ.groupBy("day").agg(F.approx_count_distinct("word", rsd).cast("double").alias("words"))
+    return occ.groupBy("day").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_config_k)).cast("double").alias("words")
+    )
 
 
 def _document_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
