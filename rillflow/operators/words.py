@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillflow.session import work_root
+
 # Ship this module's Python code with the tasks that run it, so executors need no
 # separate install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -45,7 +47,10 @@ def running_count(
     shuffle, and no task ever holds more than one fine bucket of a key.
     """
     occ = occurrences.withColumn("_fine", fine_bucket).withColumn("_coarse", coarse_bucket)
-    per_fine = occ.groupBy(key, "_coarse", "_fine").agg(F.count(F.lit(1)).alias("_n"))
+    # The bucket sizes feed two windows; a checkpoint in the shared work folder keeps
+    # them from being recomputed (and the text re-read) once per consumer.
+    work_root(occurrences.sparkSession)
+    per_fine = occ.groupBy(key, "_coarse", "_fine").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     per_coarse = per_fine.groupBy(key, "_coarse").agg(F.sum("_n").alias("_m"))
     before = Window.unboundedPreceding
     coarse_offsets = per_coarse.select(
