@@ -18,8 +18,13 @@ BAR_KEY = ("symbol", "trade_date")
 
 
 def distinct_bars(quotes: DataFrame, cols: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (symbol, trade_date); repeated bars are copies and count once."""
-    return quotes.select(*BAR_KEY, *cols).dropDuplicates(list(BAR_KEY))
+    """One row per (symbol, trade_date); repeated bars are copies and count once.
+
+    Rows are hashed by symbol alone. That one exchange serves the de-duplication and
+    every later per-symbol window or grouping, so they add no shuffle of their own. A
+    symbol holds at most one bar per trading day, so no partition grows with the table.
+    """
+    return quotes.select(*BAR_KEY, *cols).repartition("symbol").dropDuplicates(list(BAR_KEY))
 
 
 def by_symbol() -> Window:

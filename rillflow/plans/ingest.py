@@ -5,11 +5,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.functions.text import WORD_PATTERN
+from rillflow.operators.ordering import running_count
 from rillflow.operators.tables import KeyedTable, latest_per_key, split_null_keys
 from rillflow.plans.reports import WEB_STAT_KEYS, distinct_usage
 from rillflow.session import run_dir
@@ -221,29 +222,38 @@ def symbol_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.upsert(changes, "seq", f"{root}/v1")
 
 
-def symbol_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of each symbol's company name with its validity interval."""
+def symbol_change_history(spark: SparkSession, data_dir: str, seqs_per_bucket: int = 1024) -> DataFrame:
+    """Every version of each symbol's company name with its validity interval.
+
+    Version 0 is the stored row; changes are versions 1, 2, ... in ``seq`` order. A
+    hot symbol may carry a large share of all changes, so versions are numbered with
+    :func:`running_count` over ``seq`` ranges instead of one window per symbol, and
+    each version finds its successor by joining on (symbol, version + 1), a key that
+    is unique and so spreads evenly.
+    """
     stored = read_table(spark, data_dir, "stock_symbol").select(
-        "symbol", F.lit(0).alias("version"), "company", F.lit(None).cast("timestamp").alias("valid_from"), F.lit(None).cast("long").alias("_seq")
+        "symbol", F.lit(0).cast("long").alias("version"), "company", F.lit(None).cast("timestamp").alias("valid_from")
     )
-    changes = read_table(spark, data_dir, "symbol_changes")
-    numbered = changes.select(
+    changes = read_table(spark, data_dir, "symbol_changes").select("symbol", "company", "changed_at", "seq")
+    seq = F.col("seq")
+    numbered = running_count(
+        changes,
         "symbol",
-        F.row_number().over(Window.partitionBy("symbol").orderBy("seq")).alias("version"),
-        "company",
-        F.col("changed_at").alias("valid_from"),
-        F.col("seq").alias("_seq"),
-    )
+        ["seq"],
+        fine_bucket=F.floor(seq / F.lit(seqs_per_bucket)),
+        coarse_bucket=F.floor(seq / F.lit(seqs_per_bucket * seqs_per_bucket)),
+    ).select("symbol", F.col("count").alias("version"), "company", F.col("changed_at").alias("valid_from"))
     versions = stored.unionByName(numbered)
-    w = Window.partitionBy("symbol").orderBy("version")
-    nxt = F.lead("version").over(w)
-    return versions.select(
+    successors = versions.select(
+        "symbol", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"), F.lit(False).alias("_next")
+    )
+    return versions.join(successors, ["symbol", "version"], "left").select(
         "symbol",
-        F.col("version").cast("int"),
+        F.col("version").cast("int").alias("version"),
         "company",
         "valid_from",
-        F.lead("valid_from").over(w).alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        "valid_to",
+        F.col("_next").isNull().alias("is_current"),
     )
 
 

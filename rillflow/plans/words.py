@@ -9,7 +9,9 @@ from rillflow.functions.text import split_words as explode_words
 from rillflow.functions.text import word_total, words
 from rillflow.functions.time import MICROS_PER_MINUTE, epoch_bucket, utc_date
 from rillflow.operators import words as ops
+from rillflow.operators.ordering import running_count
 from rillflow.operators.records import distinct_records
+from rillflow.session import work_root
 from rillflow.sources.tables import read_table
 
 SENTENCE_TABLE = "sentence_records"
@@ -46,9 +48,12 @@ def heavy_words_approx(spark: SparkSession, data_dir: str, support: float = 0.00
     """Words making up at least ``support`` of all occurrences, with their counts.
 
     Counts are exact (partial aggregation makes them cheap), which meets any error bound
-    an estimate would; the total is a scalar subquery over the same counts.
+    an estimate would. The counts are cut from their lineage with a checkpoint in the
+    shared work folder, so the total (a scalar subquery) and the filter read them instead
+    of splitting the text twice.
     """
-    counts = word_counts(spark, data_dir)
+    work_root(spark)
+    counts = word_counts(spark, data_dir).checkpoint()
     total = counts.select(F.sum("count")).scalar()
     return counts.where(F.col("count") >= F.lit(support) * total).select(
         "word", F.col("count").cast("double").alias("estimated_count")
@@ -74,7 +79,7 @@ def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     (ts, partition, offset, position)."""
     occ = _occurrences(spark, data_dir, keep=("ts", "partition", "offset"))
     minute = epoch_bucket(F.col("ts"), MICROS_PER_MINUTE)
-    counted = ops.running_count(
+    counted = running_count(
         occ,
         "word",
         ["ts", "partition", "offset", "pos"],
@@ -131,7 +136,7 @@ def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per word over ``documents`` in (doc_id, position) order."""
     occ = _document_occurrences(spark, data_dir)
-    counted = ops.running_count(
+    counted = running_count(
         occ,
         "word",
         ["doc_id", "pos"],
