@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 def distinct_records(records: DataFrame, record_id: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """One row per record: redelivered copies (equal in every column) collapse.
 
-    Project to the columns a job needs before calling this, so the shuffle carries
-    only those. Works on streams too, where Spark keeps the seen ids as state.
+    Project to the columns a job needs, including ``record_id``, before calling this,
+    so the shuffle carries only those. In batch, copies are whole-row equal, so a plain
+    ``distinct`` plans as a hash aggregate with a map-side pass that drops local copies
+    before the shuffle (dropping by id alone would sort and carry ``first`` of every
+    text column). On a stream the seen ids are kept as state instead.
     """
-    return records.dropDuplicates(list(record_id))
+    if records.isStreaming:
+        return records.dropDuplicates(list(record_id))
+    return records.distinct()
 
 
 def redelivered(records: DataFrame, record_id: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:

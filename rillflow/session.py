@@ -16,6 +16,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (seen record ids, counts per key) is kept for every key, since late
+    # records must still count; RocksDB holds it off-heap and on local disk instead of
+    # in executor memory, and changelog checkpoints upload only what each batch changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _local_work_dirs: dict[str, str] = {}
