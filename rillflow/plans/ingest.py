@@ -16,7 +16,7 @@ from rillflow.plans.reports import WEB_STAT_KEYS, distinct_usage
 from rillflow.session import run_dir
 from rillflow.sources import delimited, json_docs
 from rillflow.sources.key_value import split_key_value
-from rillflow.sources.tables import read_table
+from rillflow.sources.tables import read_table, table_scan
 
 SYMBOL_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("company", T.StringType())])
 BLOCK_SCHEMA = T.StructType(
@@ -222,6 +222,13 @@ def symbol_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.upsert(changes, "seq", f"{root}/v1")
 
 
+def scan_symbol_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All columns of all current rows of the stored symbol table, through a SQL view."""
+    view = _table_name("stock_symbol_scan")
+    table_scan(spark, data_dir, "stock_symbol", view)
+    return spark.sql(f"SELECT * FROM {view}")
+
+
 def symbol_change_history(spark: SparkSession, data_dir: str, seqs_per_bucket: int = 1024) -> DataFrame:
     """Every version of each symbol's company name with its validity interval.
 
@@ -415,6 +422,10 @@ UNION ALL
 SELECT s.symbol, s.company FROM stock_symbol s ANTI JOIN latest l USING (symbol)
 """
 
+SCAN_SYMBOL_TABLE_SQL = """
+SELECT * FROM stock_symbol
+"""
+
 SYMBOL_CHANGE_HISTORY_SQL = """
 WITH v AS (
   SELECT symbol, 0 AS version, company, NULL::TIMESTAMPTZ AS valid_from FROM stock_symbol

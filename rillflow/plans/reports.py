@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.functions.time import bucket_by_day
+from rillflow.operators.usage import prefix_filter, ratio_filter, sort_descending
 from rillflow.sources.tables import read_table
 
 WEB_STAT_KEYS = ("host", "domain", "feature", "date")
@@ -24,20 +25,32 @@ def _usage(spark: SparkSession, data_dir: str, cols: tuple[str, ...] = ()) -> Da
     return distinct_usage(read_table(spark, data_dir, "web_stat"), cols)
 
 
+def usage_with_prefix(spark: SparkSession, data_dir: str, prefix: str = "brightcart") -> DataFrame:
+    """Distinct usage rows whose domain starts with ``prefix`` (case-sensitive), with the
+    calendar day of each row: the input of the daily CPU report."""
+    rows = prefix_filter(read_table(spark, data_dir, "web_stat"), "domain", prefix)
+    return distinct_usage(rows, ("core", "db", "active_visitor")).withColumn("day", bucket_by_day(F.col("date")))
+
+
+def db_heavy_usage(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """Distinct usage rows whose database usage exceeds ``factor`` times CPU usage."""
+    return ratio_filter(_usage(spark, data_dir, ("core", "db", "active_visitor")), "db", "core", factor)
+
+
 def avg_usage_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CPU and database usage per domain, ordered by domain descending."""
     return (
         _usage(spark, data_dir, ("core", "db"))
         .groupBy("domain")
         .agg(F.avg("core").alias("average_cpu_usage"), F.avg("db").alias("average_db_usage"))
-        .orderBy(F.col("domain").desc())
+        .transform(lambda rows: sort_descending(rows, "domain"))
     )
 
 
 def daily_cpu_usage(spark: SparkSession, data_dir: str, prefix: str = "brightcart") -> DataFrame:
     """Daily sum, minimum and maximum CPU usage for domains starting with ``prefix``
     (case-sensitive). The prefix test reaches the Parquet reader as a pushed filter."""
-    rows = read_table(spark, data_dir, "web_stat").where(F.col("domain").startswith(prefix))
+    rows = prefix_filter(read_table(spark, data_dir, "web_stat"), "domain", prefix)
     return (
         distinct_usage(rows, ("core",))
         .groupBy(bucket_by_day(F.col("date")).alias("day"))
@@ -52,10 +65,9 @@ def daily_cpu_usage(spark: SparkSession, data_dir: str, prefix: str = "brightcar
 def visitors_by_host(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
     """Active visitors per host over rows where database usage exceeds ``factor`` times
     CPU usage, strictly; null usage drops the row."""
-    rows = _usage(spark, data_dir, ("core", "db", "active_visitor"))
+    rows = ratio_filter(_usage(spark, data_dir, ("core", "db", "active_visitor")), "db", "core", factor)
     return (
-        rows.where(F.col("db") > F.col("core") * F.lit(factor))
-        .groupBy("host")
+        rows.groupBy("host")
         .agg(F.sum("active_visitor").cast("long").alias("total_active_visitors"))
     )
 
@@ -191,6 +203,14 @@ SELECT host, u.domain, u.feature, date, core, group_mean, group_std
 FROM u JOIN s USING (domain, feature) WHERE core > group_mean + 3 * group_std
 """
 
+USAGE_WITH_PREFIX_SQL = _USAGE_SQL + """
+SELECT *, date::DATE AS day FROM u WHERE starts_with(domain, 'brightcart')
+"""
+
+DB_HEAVY_USAGE_SQL = _USAGE_SQL + """
+SELECT * FROM u WHERE db > core * 10
+"""
+
 USAGE_PERCENTILES_EXACT_SQL = _USAGE_SQL + """
 SELECT domain, quantile_disc(core, 0.5) AS p50_core, quantile_disc(core, 0.95) AS p95_core FROM u GROUP BY domain
 """

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillflow.session import run_dir
 from rillflow.sources.tables import table_path
-from rillflow.sources.topic import topic_file_stream
+from rillflow.sources.topic import TOPIC_SCHEMA, topic_file_stream
 from rillflow.plans import logs as log_plans
 from rillflow.plans import words as word_plans
 from rillflow.streaming import jobs
@@ -18,6 +18,24 @@ def _run(spark: SparkSession, name: str) -> jobs.StreamRun:
     return jobs.StreamRun(checkpoint=f"{root}/_checkpoint", output=f"{root}/table")
 
 
+def land_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log topic landed as raw Parquet records, exactly as delivered (copies
+    included): a stream with a declared schema into a file sink whose log commits each
+    micro-batch once, so a restart neither loses nor repeats a batch."""
+    run = _run(spark, "log_topic")
+    records = topic_file_stream(spark, table_path(data_dir, "log_records"))
+    query = (
+        records.writeStream.format("parquet")
+        .option("path", run.output)
+        .option("checkpointLocation", run.checkpoint)
+        .trigger(availableNow=True)
+        .queryName("land_log_topic")
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema(TOPIC_SCHEMA).parquet(run.output)
+
+
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentence topic as a stream, split into words, running count per word."""
     records = topic_file_stream(spark, table_path(data_dir, "sentence_records"))
@@ -52,6 +70,10 @@ def hourly_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB dialect) stating the final result of each streaming job over the
 # whole topic table: a stream that has consumed every record equals this batch result.
 
+LAND_LOG_TOPIC_SQL = """
+SELECT topic, partition, "offset", key, value, ts FROM log_records
+"""
+
 LOG_INCIDENT_JOB_SQL = log_plans.INCIDENT_SUMMARY_SQL
 
 HOURLY_INCIDENT_WINDOWS_SQL = log_plans._LOG_PIECES_SQL + """

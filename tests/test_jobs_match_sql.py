@@ -79,6 +79,10 @@ CASES = {
     "word_count_job": (streams.word_count_job, streams.WORD_COUNT_JOB_SQL),
     "stream_running_counts": (streams.stream_running_counts, streams.STREAM_RUNNING_COUNTS_SQL),
     "windowed_word_counts": (streams.windowed_word_counts, streams.WINDOWED_WORD_COUNTS_SQL),
+    "scan_symbol_table": (ingest.scan_symbol_table, ingest.SCAN_SYMBOL_TABLE_SQL),
+    "usage_with_prefix": (reports.usage_with_prefix, reports.USAGE_WITH_PREFIX_SQL),
+    "db_heavy_usage": (reports.db_heavy_usage, reports.DB_HEAVY_USAGE_SQL),
+    "land_log_topic": (streams.land_log_topic, streams.LAND_LOG_TOPIC_SQL),
 }
 
 
