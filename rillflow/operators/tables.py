@@ -1,12 +1,17 @@
-"""Keyed tables: upsert as a pure transform, constraint checks, and a catalog-backed
-table whose every write is a new folder (a new version), never over its input."""
+"""Keyed tables: upsert as a pure transform, null-key checks, and a table kept as
+numbered versions, where every write is a new folder and never goes over its input."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Folder name of one committed table version.
+_VERSION_DIR = re.compile(r"v(\d{12})")
+
 
 def latest_per_key(rows: DataFrame, keys: list[str], seq_col: str) -> DataFrame:
     """The row with the highest ``seq_col`` per key, all columns taken together.
@@ -23,14 +28,17 @@ def latest_per_key(rows: DataFrame, keys: list[str], seq_col: str) -> DataFrame:
 
 def upsert(base: DataFrame, changes: DataFrame, keys: list[str], seq_col: str) -> DataFrame:
     """Insert changed keys, or replace the whole stored row (nulls included); the change
-    with the highest ``seq_col`` wins and any change beats the stored row.
+    with the highest ``seq_col`` (any orderable column, a struct included) wins and any
+    change beats the stored row.
 
-    Stored rows and changes are unioned and reduced once per key, which is one shuffle;
-    a repeated application of the same changes gives the same table.
+    Stored rows and changes are unioned and reduced once per key, which is one shuffle
+    with a map-side pass, so a hot key is combined per task first. Applying the same
+    changes again gives the same table.
     """
     columns = base.columns
-    stored = base.select(*columns, F.lit(0).alias("_source"), F.lit(None).cast("long").alias("_seq"))
-    changed = changes.select(*columns, F.lit(1).alias("_source"), F.col(seq_col).cast("long").alias("_seq"))
+    seq_type = changes.schema[seq_col].dataType
+    stored = base.select(*columns, F.lit(0).alias("_source"), F.lit(None).cast(seq_type).alias("_seq"))
+    changed = changes.select(*columns, F.lit(1).alias("_source"), F.col(seq_col).alias("_seq"))
     values = [c for c in columns if c not in keys]
     order = F.struct("_source", "_seq")
     merged = stored.unionByName(changed).groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_row"))
@@ -46,38 +54,90 @@ def split_null_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFr
 
 
 class KeyedTable:
-    """A Parquet table in the session catalog with declared key columns.
-
-    ``CREATE TABLE IF NOT EXISTS`` keeps existing rows; every write goes to a new folder
-    and the catalog entry is then pointed at it, so a reader sees either the old or the
-    new version and an input is never overwritten while it is being read.
+    """A keyed Parquet table kept as numbered versions below one folder.
+
+    Version ``n`` lives in ``{root}/v{n:012d}`` and counts only once Spark's committer has
+    written its ``_SUCCESS`` marker, so a folder half-written by a lost job is never
+    read. Every write goes to a new version folder, never over the version it reads.
+    Versions are found by listing the folder, so the table outlives the session; when
+    ``name`` is given the newest version is also registered in the session catalog
+    (key columns in ``TBLPROPERTIES``) for SQL readers. One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, name: str, schema: T.StructType, keys: list[str]):
-        self.spark, self.name, self.schema, self.keys = spark, name, schema, list(keys)
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, keys: list[str], name: str | None = None):
+        self.spark, self.root, self.schema, self.keys, self.name = spark, root.rstrip("/"), schema, list(keys), name
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/v{version:012d}"
+
+    def versions(self) -> list[int]:
+        """Committed version numbers, oldest first."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            match = _VERSION_DIR.fullmatch(status.getPath().getName())
+            if match and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(match.group(1)))
+        return sorted(found)
+
+    def latest(self) -> int | None:
+        versions = self.versions()
+        return versions[-1] if versions else None
+
+    def create(self, rows: DataFrame | None = None) -> "KeyedTable":
+        """Create the table from ``rows`` (or empty) unless a version exists already, in
+        which case its rows are kept and ``rows`` is ignored."""
+        if self.latest() is None:
+            seed = rows if rows is not None else self.spark.createDataFrame([], self.schema)
+            self._write(seed, 0)
+        self._register()
+        return self
+
+    def current(self) -> DataFrame:
+        """The newest committed version."""
+        latest = self.latest()
+        if latest is None:
+            raise ValueError(f"table at {self.root} has no committed version; call create() first")
+        return self.spark.read.schema(self.schema).parquet(self._path(latest))
+
+    def write_version(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``rows`` as the next version (or as ``version``) and return the table.
+
+        A ``version`` that is already committed is left as it is: replaying the write
+        that made it, for example a streaming batch after a failure, changes nothing.
+        """
+        latest = self.latest()
+        target = (latest + 1 if latest is not None else 0) if version is None else version
+        if latest is None or target > latest:
+            self._write(rows, target)
+            self._register()
+        return self.current()
 
-    def create(self, location: str, rows: DataFrame | None = None) -> "KeyedTable":
-        """Create the table at ``location`` if it does not exist (seeded with ``rows``)."""
+    def upsert(self, changes: DataFrame, seq_col: str, version: int | None = None) -> DataFrame:
+        """Apply ``changes`` (latest ``seq_col`` per key wins, whole rows) as a new version."""
+        latest = self.latest()
+        if version is not None and latest is not None and version <= latest:
+            return self.current()
+        return self.write_version(upsert(self.current(), changes, self.keys, seq_col), version)
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        # An uncommitted folder at this number is debris of a lost attempt, never an input.
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._path(version))
+
+    def _register(self) -> None:
+        if not self.name:
+            return
+        location = self._path(self.latest())
         if not self.spark.catalog.tableExists(self.name):
-            seed = rows if rows is not None else self.spark.createDataFrame([], self.schema)
-            seed.select(*self.schema.fieldNames()).write.parquet(location)
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}) USING parquet "
                 f"LOCATION '{location}' TBLPROPERTIES ('primary_key' = '{','.join(self.keys)}')"
             )
-        return self
-
-    def current(self) -> DataFrame:
-        return self.spark.table(self.name)
-
-    def write_version(self, rows: DataFrame, location: str) -> DataFrame:
-        """Write ``rows`` as the new version at ``location`` and return the table scan."""
-        rows.select(*self.schema.fieldNames()).write.parquet(location)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
-        self.spark.catalog.refreshTable(self.name)
-        return self.current()
-
-    def upsert(self, changes: DataFrame, seq_col: str, location: str) -> DataFrame:
-        """Apply ``changes`` (latest ``seq_col`` per key wins) as a new version."""
-        return self.write_version(upsert(self.current(), changes, self.keys, seq_col), location)
+        else:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
+            self.spark.catalog.refreshTable(self.name)

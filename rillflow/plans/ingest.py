@@ -71,42 +71,33 @@ def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_web_stat(
-    spark: SparkSession,
-    stored: DataFrame,
-    lines: DataFrame,
-    table_name: str | None = None,
-    root: str | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """The load job: validate incoming lines, set rejects aside, and upsert valid rows
-    (highest ``seq`` per key wins, whole rows) into the keyed web-usage table.
+def web_stat_table(spark: SparkSession, root: str, stored: DataFrame, name: str | None = None) -> KeyedTable:
+    """The keyed web-usage table below ``root``, created from ``stored`` (repeated keys
+    once) if it has no version yet; an existing table keeps its rows."""
+    table = KeyedTable(spark, root, delimited.WEB_STAT_SCHEMA, list(WEB_STAT_KEYS), name)
+    return table.create(distinct_usage(stored, ("core", "db", "active_visitor")))
+
 
-    Returns ``(table scan, rejects)``. The table is created from ``stored`` if it does
-    not exist yet; each load writes a new version, never over its input. Loading the
-    same lines again gives the same table.
+def load_web_stat(
+    table: KeyedTable, lines: DataFrame, rejects_path: str, seq_col: str = "seq", version: int | None = None
+) -> DataFrame:
+    """One load: validate incoming CSV lines (``seq_col``, ``file_name``, ``line``), write
+    the rejected ones with their reason to ``rejects_path``, and upsert the valid rows
+    into ``table`` (highest ``seq_col`` per key wins, whole rows) as a new version.
+
+    The rejects are overwritten and a committed ``version`` is never rewritten, so
+    repeating the same load changes nothing. Returns the table's new version.
     """
-    root = root or run_dir(spark, "web_stat")
-    name = table_name or _table_name("web_stat")
-    table = KeyedTable(spark, name, delimited.WEB_STAT_SCHEMA, list(WEB_STAT_KEYS))
-    table.create(f"{root}/v0", distinct_usage(stored, ("core", "db", "active_visitor")))
     checked = delimited.web_stat_fields(lines).withColumn(
         "reason", F.when(~F.col("_blank"), delimited.web_stat_reject_reason())
     )
-    rejects_path = f"{root}/rejects-{uuid.uuid4().hex[:8]}"
-    checked.where(F.col("reason").isNotNull()).select("seq", "file_name", "reason", F.col("line").alias("raw")).write.parquet(
-        rejects_path
-    )
+    checked.where(F.col("reason").isNotNull()).select(
+        seq_col, "file_name", "reason", F.col("line").alias("raw")
+    ).write.mode("overwrite").parquet(rejects_path)
     valid = checked.where(~F.col("_blank") & F.col("reason").isNull()).select(
-        "seq", *delimited.WEB_STAT_SCHEMA.fieldNames()
+        seq_col, *delimited.WEB_STAT_SCHEMA.fieldNames()
     )
-    result = table.upsert(valid, "seq", f"{root}/v-{uuid.uuid4().hex[:8]}")
-    return result, spark.read.parquet(rejects_path)
-
-
-def web_stat_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incoming CSV lines upserted into the stored web-usage table; returns the new version."""
-    table, _ = load_web_stat(spark, read_table(spark, data_dir, "web_stat"), read_table(spark, data_dir, "web_stat_csv"))
-    return table
+    return table.upsert(valid, seq_col, version)
 
 
 # ---------------------------------------------------------------- typed bulk lines
@@ -118,24 +109,21 @@ def typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_store(
-    spark: SparkSession, rows: DataFrame, keys: list[str], seq_col: str = "seq", table_name: str | None = None, root: str | None = None
+    spark: SparkSession, rows: DataFrame, keys: list[str], root: str, seq_col: str = "seq", name: str | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """Store typed rows in a keyed table: rows with a null key part are set aside, and
-    repeated keys collapse to the row with the highest ``seq_col``. Returns
-    ``(table scan, rejects)``."""
-    root = root or run_dir(spark, "bulk_store")
-    table = KeyedTable(spark, table_name or _table_name("bulk"), delimited.BULK_SCHEMA, keys)
-    table.create(f"{root}/v0")
+    """Store typed rows in the keyed table below ``root``: rows with a null key part are
+    set aside, and repeated keys collapse to the row with the highest ``seq_col``.
+    Returns ``(table, rejects)``."""
+    table = KeyedTable(spark, root, delimited.BULK_SCHEMA, keys, name).create()
     good, bad = split_null_keys(rows, keys)
-    rejects_path = f"{root}/rejects-{uuid.uuid4().hex[:8]}"
-    bad.write.parquet(rejects_path)
-    result = table.upsert(good, seq_col, f"{root}/v-{uuid.uuid4().hex[:8]}")
-    return result, spark.read.parquet(rejects_path)
+    rejects_path = f"{root}_rejects"
+    bad.write.mode("overwrite").parquet(rejects_path)
+    return table.upsert(good, seq_col), spark.read.parquet(rejects_path)
 
 
 def bulk_store_job(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ("a",)) -> DataFrame:
     """Bulk lines typed and stored by key ``keys``; the last loaded row per key wins."""
-    table, _ = bulk_store(spark, typed_load(spark, data_dir), list(keys))
+    table, _ = bulk_store(spark, typed_load(spark, data_dir), list(keys), run_dir(spark, "bulk_store"))
     return table
 
 
@@ -195,9 +183,8 @@ def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 def block_latest_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store contents after applying all lines in order: the last value per key,
     written as a keyed table."""
-    root = run_dir(spark, "blocks")
-    table = KeyedTable(spark, _table_name("blocks"), BLOCK_SCHEMA, ["key"]).create(f"{root}/v0")
-    return table.write_version(latest_per_key(_blocks(spark, data_dir), ["key"], "seq").select("key", "value", "seq"), f"{root}/v1")
+    table = KeyedTable(spark, run_dir(spark, "blocks"), BLOCK_SCHEMA, ["key"]).create()
+    return table.write_version(latest_per_key(_blocks(spark, data_dir), ["key"], "seq").select("key", "value", "seq"))
 
 
 def block_key_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,11 +202,11 @@ def block_key_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the symbol table if missing (keeping its rows), apply the changes so the
     latest per symbol wins, write a new version and scan it."""
-    root = run_dir(spark, "stock_symbol")
-    table = KeyedTable(spark, _table_name("stock_symbol"), SYMBOL_SCHEMA, ["symbol"])
-    table.create(f"{root}/v0", read_table(spark, data_dir, "stock_symbol"))
+    table = KeyedTable(spark, run_dir(spark, "stock_symbol"), SYMBOL_SCHEMA, ["symbol"], _table_name("stock_symbol"))
+    table.create(read_table(spark, data_dir, "stock_symbol"))
     changes = read_table(spark, data_dir, "symbol_changes").select("symbol", "company", "seq")
-    return table.upsert(changes, "seq", f"{root}/v1")
+    table.upsert(changes, "seq")
+    return spark.table(table.name)
 
 
 def scan_symbol_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,17 +295,6 @@ SELECT file_name, count(*)::BIGINT AS lines, count(*) FILTER (WHERE blank)::BIGI
 FROM c GROUP BY file_name
 """
 
-WEB_STAT_LOAD_JOB_SQL = _WEB_STAT_LINES_SQL + """,
-latest AS (
-  SELECT host, domain, feature, date, core, db, active_visitor FROM c WHERE NOT blank AND reason IS NULL
-  QUALIFY row_number() OVER (PARTITION BY host, domain, feature, date ORDER BY seq DESC) = 1
-),
-stored AS (SELECT DISTINCT host, domain, feature, date, core, db, active_visitor FROM web_stat)
-SELECT * FROM latest
-UNION ALL
-SELECT s.* FROM stored s ANTI JOIN latest l USING (host, domain, feature, date)
-"""
-
 _BULK_LINES_SQL = """
 WITH l AS (SELECT seq, string_split(line, chr(9)) AS f FROM bulk_lines),
 typed AS (

@@ -1,15 +1,19 @@
-"""Streaming jobs run to completion over a topic table: each reads the table as a file
-stream with a declared schema, runs with ``availableNow`` and returns its output table."""
+"""Streaming jobs run to completion over an input table: each reads the table as a file
+stream with a declared schema, runs with ``availableNow`` and returns its output table.
+A deployment passes a live source and a processing-time trigger instead."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillflow.session import run_dir
-from rillflow.sources.tables import table_path
-from rillflow.sources.topic import TOPIC_SCHEMA, topic_file_stream
+from rillflow.operators.tables import KeyedTable
+from rillflow.plans import ingest
 from rillflow.plans import logs as log_plans
 from rillflow.plans import words as word_plans
+from rillflow.session import run_dir
+from rillflow.sources.delimited import LINE_SCHEMA
+from rillflow.sources.tables import read_table, table_path, table_stream
+from rillflow.sources.topic import TOPIC_SCHEMA, topic_file_stream
 from rillflow.streaming import jobs
 
 
@@ -36,6 +40,40 @@ def land_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(run.output)
 
 
+def load_web_stat_stream(
+    lines: DataFrame, table: KeyedTable, rejects_root: str, run: jobs.StreamRun
+) -> KeyedTable:
+    """Run the web-usage load over a stream of CSV lines (``seq``, ``file_name``,
+    ``line``): micro-batch ``n`` writes its rejects to ``rejects_root/batch_id=n`` and
+    commits table version ``n + 1``. A batch replayed after a failure finds its
+    version committed and changes nothing, and a restart resumes from the checkpoint,
+    so files already loaded are not read again.
+
+    The table and the checkpoint belong together; start a new table with a new one.
+    Each batch rewrites the table as a new version, so choose a trigger interval that
+    keeps batches large relative to the table.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        ingest.load_web_stat(table, batch, f"{rejects_root}/batch_id={batch_id}", version=batch_id + 1)
+
+    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", run.checkpoint)
+    query = run.trigger(writer).queryName("web_stat_load").start()
+    if run.available_now:
+        query.awaitTermination()
+    return table
+
+
+def web_stat_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incoming CSV lines, read as a stream, validated and upserted into the stored
+    web-usage table; returns the table's newest version."""
+    root = run_dir(spark, "web_stat_load")
+    table = ingest.web_stat_table(spark, f"{root}/table", read_table(spark, data_dir, "web_stat"))
+    lines = table_stream(spark, data_dir, "web_stat_csv", LINE_SCHEMA)
+    run = jobs.StreamRun(checkpoint=f"{root}/_checkpoint", output=f"{root}/table")
+    return load_web_stat_stream(lines, table, f"{root}/rejects", run).current()
+
+
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentence topic as a stream, split into words, running count per word."""
     records = topic_file_stream(spark, table_path(data_dir, "sentence_records"))
@@ -95,3 +133,14 @@ SELECT time_bucket(INTERVAL 10 MINUTE, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')
        word, count(*)::BIGINT AS count
 FROM occ GROUP BY ALL
 """
+
+WEB_STAT_LOAD_JOB_SQL = ingest._WEB_STAT_LINES_SQL + """,
+latest AS (
+  SELECT host, domain, feature, date, core, db, active_visitor FROM c WHERE NOT blank AND reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY host, domain, feature, date ORDER BY seq DESC) = 1
+),
+stored AS (SELECT DISTINCT host, domain, feature, date, core, db, active_visitor FROM web_stat)
+SELECT * FROM latest
+UNION ALL
+SELECT s.* FROM stored s ANTI JOIN latest l USING (host, domain, feature, date)
+"""

@@ -54,6 +54,34 @@ QUOTES_SCHEMA = T.StructType(
 )
 
 
+LINE_SCHEMA = T.StructType(
+    [T.StructField("seq", T.LongType()), T.StructField("file_name", T.StringType()), T.StructField("line", T.StringType())]
+)
+
+
+def csv_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Text files arriving under ``path`` as a stream of ``seq, file_name, line``.
+
+    Each file is read whole so every line keeps its position; ``seq`` orders lines by
+    file modification time, then file name, then position, which is arrival order for
+    files written once. A file must fit in one row (under 2 GB).
+    """
+    reader = spark.readStream.format("text").option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = reader.load(path).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.unix_micros(F.col("_metadata.file_modification_time")).alias("_mtime"),
+        F.col("value"),
+    )
+    lines = files.select(
+        "file_name",
+        "_mtime",
+        F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")).alias("_pos", "line"),
+    )
+    return lines.select(F.struct("_mtime", "file_name", "_pos").alias("seq"), "file_name", "line")
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``file_name, line`` rows."""
     return spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))

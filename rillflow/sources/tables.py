@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,3 +24,14 @@ def table_scan(spark: SparkSession, data_dir: str, name: str, view: str | None =
     df = read_table(spark, data_dir, name)
     df.createOrReplaceTempView(view or name)
     return df
+
+
+def table_stream(
+    spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Table ``name`` read as a stream with a declared schema: Parquet files added to it
+    later are picked up by the running query."""
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(data_dir.rstrip("/"))

@@ -8,8 +8,11 @@ import pyarrow as pa
 
 from rillflow.operators.tables import KeyedTable, upsert
 from rillflow.plans import ingest
+from rillflow.plans.ingest import web_stat_table
+from rillflow.plans.streams import load_web_stat_stream
 from rillflow.session import run_dir
-from rillflow.sources.delimited import WEB_STAT_SCHEMA
+from rillflow.sources.delimited import WEB_STAT_SCHEMA, csv_file_stream
+from rillflow.streaming.jobs import StreamRun
 
 LINES_ARROW = pa.schema([("seq", pa.int64()), ("file_name", pa.string()), ("line", pa.string())])
 BULK_ARROW = pa.schema([("seq", pa.int64()), ("line", pa.string())])
@@ -64,17 +67,48 @@ def test_upsert_replaces_whole_rows_and_is_idempotent(spark):
 def test_create_keeps_existing_rows_and_writes_new_versions(spark):
     root = run_dir(spark, "keyed-test")
     schema = WEB_STAT_SCHEMA
+    keys = ["host", "domain", "feature", "date"]
     row = ("NA", "a.example", "f", dt.datetime(2026, 3, 1), 1, 2, 3)
-    table = KeyedTable(spark, "keyed_test_table", schema, ["host", "domain", "feature", "date"])
-    table.create(f"{root}/v0", spark.createDataFrame([row], schema))
-    again = KeyedTable(spark, "keyed_test_table", schema, ["host", "domain", "feature", "date"])
-    again.create(f"{root}/other", spark.createDataFrame([], schema))
+    KeyedTable(spark, root, schema, keys).create(spark.createDataFrame([row], schema))
+    # A second handle on the same folder (as after a restart) keeps the rows.
+    again = KeyedTable(spark, root, schema, keys, name="keyed_test_table").create(spark.createDataFrame([], schema))
     assert [tuple(r) for r in again.current().collect()] == [row]
     changed = spark.createDataFrame([(9, *row[:4], 10, 20, 30)], "seq long, " + schema.simpleString()[7:-1])
-    result = again.upsert(changed, "seq", f"{root}/v1")
+    result = again.upsert(changed, "seq")
     assert [tuple(r) for r in result.collect()] == [(*row[:4], 10, 20, 30)]
+    assert [tuple(r) for r in spark.table("keyed_test_table").collect()] == [(*row[:4], 10, 20, 30)]
+    assert again.versions() == [0, 1]
+    # Replaying the write that made version 1 changes nothing.
+    other = spark.createDataFrame([(10, *row[:4], 0, 0, 0)], "seq long, " + schema.simpleString()[7:-1])
+    assert [tuple(r) for r in again.upsert(other, "seq", version=1).collect()] == [(*row[:4], 10, 20, 30)]
     # The first version is untouched: a write never goes over its input.
-    assert [tuple(r) for r in spark.read.parquet(f"{root}/v0").collect()] == [row]
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/v{0:012d}").collect()] == [row]
+
+
+def test_web_stat_load_picks_up_new_files_and_reruns_change_nothing(spark, tmp_path):
+    src = tmp_path / "incoming"
+    src.mkdir()
+    stored_row = ("NA", "a.example", "Login", dt.datetime(2026, 3, 1, 10), 1, 1, 1)
+    stored = spark.createDataFrame([stored_row], WEB_STAT_SCHEMA)
+    root = str(tmp_path / "load")
+    table = web_stat_table(spark, f"{root}/table", stored)
+    run = StreamRun(checkpoint=f"{root}/checkpoint", output=f"{root}/table")
+    # Made-up CSV deliveries: a revision of the stored key, a reject, then a later revision.
+    (src / "a.csv").write_text("NA,a.example,Login,2026-03-01 10:00:00,5,6,7\nXYZ,a.example,Login,2026-03-01 10:00:00,1,1,1\n")
+    load_web_stat_stream(csv_file_stream(spark, str(src)), table, f"{root}/rejects", run)
+    assert [tuple(r)[4:] for r in table.current().collect()] == [(5, 6, 7)]
+    (src / "b.csv").write_text("NA,a.example,Login,2026-03-01 10:00:00,8,9,10\nEU,b.example,Search,2026-03-02 00:00:00,,2,\n")
+    load_web_stat_stream(csv_file_stream(spark, str(src)), table, f"{root}/rejects", run)
+    got = sorted(tuple(r) for r in table.current().collect())
+    assert got == [
+        ("EU", "b.example", "Search", dt.datetime(2026, 3, 2), None, 2, None),
+        ("NA", "a.example", "Login", dt.datetime(2026, 3, 1, 10), 8, 9, 10),
+    ]
+    versions = table.versions()
+    load_web_stat_stream(csv_file_stream(spark, str(src)), table, f"{root}/rejects", run)
+    assert table.versions() == versions
+    rejects = [(r.file_name, r.reason) for r in spark.read.parquet(f"{root}/rejects").collect()]
+    assert rejects == [("a.csv", "host_too_long")]
 
 
 def test_typed_bulk_load_and_store(spark, table_dir):

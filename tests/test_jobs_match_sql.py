@@ -49,7 +49,7 @@ CASES = {
     "csv_table_load": (ingest.csv_table_load, ingest.CSV_TABLE_LOAD_SQL),
     "check_constraints": (ingest.check_constraints, ingest.CHECK_CONSTRAINTS_SQL),
     "csv_load_audit": (ingest.csv_load_audit, ingest.CSV_LOAD_AUDIT_SQL),
-    "web_stat_load_job": (ingest.web_stat_load_job, ingest.WEB_STAT_LOAD_JOB_SQL),
+    "web_stat_load_job": (streams.web_stat_load_job, streams.WEB_STAT_LOAD_JOB_SQL),
     "typed_load": (ingest.typed_load, ingest.TYPED_LOAD_SQL),
     "bulk_store_job": (ingest.bulk_store_job, ingest.BULK_STORE_JOB_SQL),
     "bulk_key_conflicts": (ingest.bulk_key_conflicts, ingest.BULK_KEY_CONFLICTS_SQL),

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from rillflow.plans import ingest, logs, reports, words
+from rillflow.plans import ingest, logs, reports, streams, words
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -21,7 +21,7 @@ JVM_ONLY = [
     words.word_bigrams,
     reports.usage_cube,
     reports.top_feature_per_domain_day,
-    ingest.web_stat_load_job,
+    streams.web_stat_load_job,
     ingest.json_records_load,
 ]
 
