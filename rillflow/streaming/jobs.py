@@ -2,10 +2,11 @@
 
 Each job takes a streaming DataFrame of topic records, a checkpoint folder and output
 folders. Runs are bounded with ``trigger(availableNow=True)`` here; a live deployment
-passes a processing-time trigger instead. No watermark is set: every record counts
-however late it arrives, so aggregation state is kept for all keys (use the RocksDB
-state store provider at scale). Redelivered records are dropped by their id, which
-Spark also keeps as state.
+passes a processing-time trigger instead. Redelivered copies are dropped by record id
+with a watermark on broker time, so the id state covers a bounded horizon (see
+:func:`rillflow.operators.records.distinct_stream_records`). Aggregations set no
+watermark of their own on event time: every record counts however late its line's
+time is, so their state is kept for every key (the RocksDB state store holds it).
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from rillflow.functions.text import words
 from rillflow.operators import logs
+from rillflow.operators.records import distinct_stream_records
 from rillflow.streaming.running_counts import running_counts
 from rillflow.streaming.sinks import KeyedSnapshotSink
 
@@ -61,7 +63,7 @@ class StreamRun:
 
 
 def _distinct_records(records: DataFrame, cols: list[str]) -> DataFrame:
-    return records.select(*dict.fromkeys(["partition", "offset", *cols])).dropDuplicates(["partition", "offset"])
+    return distinct_stream_records(records.select(*dict.fromkeys(["partition", "offset", "ts", *cols])))
 
 
 def _run_keyed(agg: DataFrame, run: StreamRun, keys: list[str], schema: T.StructType, name: str) -> KeyedSnapshotSink:
@@ -111,8 +113,8 @@ def running_count_stream(records: DataFrame, run: StreamRun) -> DataFrame:
 
 
 def _incidents(records: DataFrame) -> DataFrame:
-    parsed = logs.parse_logs(records.select("ts", "partition", "offset", "value"))
-    return logs.filter_incidents(parsed, keep=("ts", "partition", "offset")).dropDuplicates(["partition", "offset"])
+    parsed = logs.parse_logs(_distinct_records(records, ["value"]))
+    return logs.filter_incidents(parsed, keep=("ts", "partition", "offset"))
 
 
 def log_incident_stream(records: DataFrame, table_run: StreamRun, feed_run: StreamRun) -> KeyedSnapshotSink:
@@ -143,11 +145,10 @@ def log_incident_stream(records: DataFrame, table_run: StreamRun, feed_run: Stre
 def hourly_incident_stream(records: DataFrame, run: StreamRun, width: str = "1 hour") -> KeyedSnapshotSink:
     """Incidents per level in ``width`` event-time windows (zone-free, end exclusive);
     late records are counted into their own window."""
-    parsed = logs.parse_logs(records.select("partition", "offset", "value"))
-    timed = parsed.select(
+    parsed = logs.parse_logs(_distinct_records(records, ["value"]))
+    incidents = parsed.select(
         "partition", "offset", logs.event_time(parsed).alias("event_time"), F.col("message_type").alias("type")
     ).where(logs.is_incident(F.col("type")) & F.col("event_time").isNotNull())
-    incidents = timed.dropDuplicates(["partition", "offset"])
     agg = incidents.groupBy(F.window("event_time", width).alias("w"), "type").agg(
         F.count(F.lit(1)).alias("incidents")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "type", "incidents")

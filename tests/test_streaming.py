@@ -94,3 +94,14 @@ def test_hourly_windows_count_late_records(spark, tmp_path):
     sink = jobs.hourly_incident_stream(topic_file_stream(spark, src, max_files_per_trigger=1), run(tmp_path, "hourly"))
     got = sorted((x.window_start, x.type, x.incidents) for x in sink.current(spark).collect())
     assert got == [(dt.datetime(2026, 3, 1, 12), "ERROR", 2), (dt.datetime(2026, 3, 1, 12), "WARN", 1)]
+
+
+def test_copy_arriving_after_the_horizon_still_counts_once(spark, tmp_path):
+    src = str(tmp_path / "src")
+    write_file(src, "1.parquet", [sentence(0, "a")])
+    # Two days later the broker time has moved past the one-day horizon.
+    write_file(src, "2.parquet", [sentence(1, "b", minutes=2 * 24 * 60)])
+    # A copy of the first record arrives last; it carries the original's broker time.
+    write_file(src, "3.parquet", [sentence(0, "a"), sentence(2, "c", minutes=2 * 24 * 60 + 1)])
+    sink = jobs.word_count_stream(topic_file_stream(spark, src, max_files_per_trigger=1), run(tmp_path, "late"))
+    assert sorted(tuple(x) for x in sink.current(spark).collect()) == [("a", 1), ("b", 1), ("c", 1)]
