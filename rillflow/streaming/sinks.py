@@ -2,39 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillflow.operators.tables import KeyedTable
+
 
 class KeyedSnapshotSink:
     """Keyed table fed by a streaming aggregation in ``update`` mode.
 
-    Each micro-batch's updated rows carry absolute values from Spark's state store;
-    they are written to their own folder ``batch_id=N`` with overwrite, so a batch
-    that is replayed after a failure rewrites the same folder and nothing is counted
-    twice. The current table is the newest row per key across batches, which is
-    what :meth:`current` returns (and what :meth:`compact` can persist). A reader that
-    lists the folder while a batch is being written may see that batch half-written.
+    Each micro-batch's updated rows carry absolute values from Spark's state store. They
+    are written as a delta folder ``deltas/batch_id=N`` with overwrite, so a batch that
+    is replayed after a failure rewrites the same delta and nothing counts twice. Every
+    ``compact_every`` batches the deltas since the last base are folded into a new base
+    version (a :class:`KeyedTable` version numbered ``N + 1``, committed once), so a
+    reader combines one base with at most ``compact_every`` deltas however long the
+    stream runs. A reader that lists the deltas while a batch is being written may see
+    that batch half-written.
     """
 
-    def __init__(self, path: str, keys: list[str], schema: T.StructType):
+    def __init__(self, path: str, keys: list[str], schema: T.StructType, compact_every: int = 20):
         self.path, self.keys, self.schema = path.rstrip("/"), list(keys), schema
+        self.compact_every = compact_every
+
+    def _base(self, spark: SparkSession) -> KeyedTable:
+        return KeyedTable(spark, f"{self.path}/base", self.schema, self.keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.path}/deltas/batch_id={batch_id}"
+        )
+        if (batch_id + 1) % self.compact_every == 0:
+            base = self._base(batch.sparkSession)
+            base.write_version(self._combined(batch.sparkSession, base, upto=batch_id), version=batch_id + 1)
 
-    def current(self, spark: SparkSession) -> DataFrame:
-        try:
-            written = spark.read.parquet(self.path)
-        except AnalysisException:
+    def _combined(self, spark: SparkSession, base: KeyedTable, upto: int | None = None) -> DataFrame:
+        """Newest row per key over the latest base and the deltas written after it."""
+        latest = base.latest()
+        since = latest - 1 if latest is not None else -1
+        parts = []
+        if latest is not None:
+            parts.append(base.current().withColumn("batch_id", F.lit(since)))
+        deltas = self._deltas(spark)
+        if deltas is not None:
+            newer = deltas.where(F.col("batch_id") > since)
+            if upto is not None:
+                newer = newer.where(F.col("batch_id") <= upto)
+            parts.append(newer)
+        if not parts:
             return spark.createDataFrame([], self.schema)
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part)
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = written.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-        return latest.select(*[F.col(c) if c in self.keys else F.col(f"_v.{c}").alias(c) for c in self.schema.fieldNames()])
+        latest_rows = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+        return latest_rows.select(
+            *[F.col(c) if c in self.keys else F.col(f"_v.{c}").alias(c) for c in self.schema.fieldNames()]
+        )
 
-    def compact(self, spark: SparkSession, path: str) -> DataFrame:
-        """Write the current table to ``path`` and read it back."""
-        self.current(spark).write.parquet(path)
-        return spark.read.parquet(path)
+    def _deltas(self, spark: SparkSession) -> DataFrame | None:
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{self.path}/deltas")
+        if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+            return None
+        schema = T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+        return spark.read.schema(schema).parquet(f"{self.path}/deltas")
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The table now: the newest row per key."""
+        return self._combined(spark, self._base(spark))

@@ -10,6 +10,9 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
+from rillflow.functions.text import words
 from rillflow.sources.topic import topic_file_stream
 from rillflow.streaming import jobs
 from tests.conftest import TOPIC_ARROW
@@ -105,3 +108,25 @@ def test_copy_arriving_after_the_horizon_still_counts_once(spark, tmp_path):
     write_file(src, "3.parquet", [sentence(0, "a"), sentence(2, "c", minutes=2 * 24 * 60 + 1)])
     sink = jobs.word_count_stream(topic_file_stream(spark, src, max_files_per_trigger=1), run(tmp_path, "late"))
     assert sorted(tuple(x) for x in sink.current(spark).collect()) == [("a", 1), ("b", 1), ("c", 1)]
+
+
+def test_snapshot_sink_compacts_without_changing_the_table(spark, tmp_path):
+    from rillflow.streaming.sinks import KeyedSnapshotSink
+
+    src = str(tmp_path / "src")
+    for i, text in enumerate(["a b", "a", "c a", "b", "d"]):
+        write_file(src, f"{i}.parquet", [sentence(i, text, minutes=i)])
+    r = run(tmp_path, "compact")
+    stream = topic_file_stream(spark, src, max_files_per_trigger=1)
+    recs = jobs._distinct_records(stream, ["value"])
+    occ = recs.select(F.explode(words(F.col("value"))).alias("word"))
+    agg = occ.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    sink = KeyedSnapshotSink(r.output, ["word"], jobs.WORD_COUNT_SCHEMA, compact_every=2)
+    agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", r.checkpoint).trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    # A base is committed after every second batch (Spark may add a batch that only
+    # advances the watermark); the table read over base plus deltas is unchanged.
+    versions = sink._base(spark).versions()
+    assert len(versions) >= 2 and all(v % 2 == 0 for v in versions)
+    assert sorted(tuple(x) for x in sink.current(spark).collect()) == [("a", 3), ("b", 2), ("c", 1), ("d", 1)]
