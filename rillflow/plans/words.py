@@ -15,8 +15,10 @@ from rillflow.session import work_root
 from rillflow.sources.tables import read_table
 
 SENTENCE_TABLE = "sentence_records"
-# Documents per coarse range when numbering occurrences in doc_id order.
-DOCS_PER_RANGE = 4096
+# Documents per fine bucket and fine buckets per coarse range when numbering occurrences
+# in doc_id order: a hot word's bucket is bounded by 64 documents of at most 20,000 words.
+DOCS_PER_BUCKET = 64
+BUCKETS_PER_RANGE = 1024
 MINUTES_PER_DAY = 1440
 
 
@@ -140,8 +142,8 @@ def document_running_word_counts(spark: SparkSession, data_dir: str) -> DataFram
         occ,
         "word",
         ["doc_id", "pos"],
-        fine_bucket=F.col("doc_id"),
-        coarse_bucket=F.floor(F.col("doc_id") / F.lit(DOCS_PER_RANGE)),
+        fine_bucket=F.floor(F.col("doc_id") / F.lit(DOCS_PER_BUCKET)),
+        coarse_bucket=F.floor(F.col("doc_id") / F.lit(DOCS_PER_BUCKET * BUCKETS_PER_RANGE)),
     )
     return counted.select("doc_id", F.col("pos").cast("int"), "word", "count")
 
