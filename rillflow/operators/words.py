@@ -64,8 +64,8 @@ def casefold_word_counts(counts: DataFrame) -> DataFrame:
 def top_k(counts: DataFrame, k: int, by: str = "count", tie: str = "word") -> DataFrame:
     """First ``k`` rows by ``by`` descending then ``tie`` ascending, with ``rank`` from 1.
 
-    ``orderBy().limit()`` plans as a per-partition top-k merged once on the driver side
-    of the exchange; only the final ``k`` rows are ranked.
+    ``orderBy().limit()`` plans as a top-k per task whose ``k`` rows per task are merged
+    in a single task; only the final ``k`` rows are ranked.
     """
     order = [F.col(by).desc(), F.col(tie).asc()]
     top = counts.orderBy(*order).limit(k)

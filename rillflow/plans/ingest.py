@@ -251,7 +251,7 @@ def symbol_change_history(spark: SparkSession, data_dir: str, seqs_per_bucket: i
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns, over views named
+# Expected-result SQL (DuckDB dialect) stating what each job above returns, over views named
 # after the tables. Tests run it next to the job and compare the rows.
 
 # Incoming web-usage lines split and typed by position, with the first rule each breaks.

@@ -285,7 +285,7 @@ def redelivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivered(both, ids)
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns, over views named
+# Expected-result SQL (DuckDB dialect) stating what each job above returns, over views named
 # after the tables. Tests run it next to the job and compare the rows.
 
 # Distinct records split into pieces, empty pieces removed (DuckDB lists are 1-based).

@@ -222,7 +222,7 @@ def quote_return_forecast(spark: SparkSession, data_dir: str, min_days: int = 20
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns, over views named
+# Expected-result SQL (DuckDB dialect) stating what each job above returns, over views named
 # after the tables. Tests run it next to the job and compare the rows.
 
 _BARS_SQL = """

@@ -150,7 +150,7 @@ def usage_outliers(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> D
     ).select("host", "domain", "feature", "date", "core", "group_mean", "group_std")
 
 
-# Reference SQL (DuckDB dialect) stating what each report above returns, over views named
+# Expected-result SQL (DuckDB dialect) stating what each report above returns, over views named
 # after the tables. Tests run it next to the report and compare the rows.
 
 _USAGE_SQL = """

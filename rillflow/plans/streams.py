@@ -105,7 +105,7 @@ def hourly_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.hourly_incident_stream(records, _run(spark, "hourly_incident_windows")).current(spark)
 
 
-# Reference SQL (DuckDB dialect) stating the final result of each streaming job over the
+# Expected-result SQL (DuckDB dialect) stating the final result of each streaming job over the
 # whole topic table: a stream that has consumed every record equals this batch result.
 
 LAND_LOG_TOPIC_SQL = """

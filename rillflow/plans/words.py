@@ -148,7 +148,7 @@ def document_running_word_counts(spark: SparkSession, data_dir: str) -> DataFram
     return counted.select("doc_id", F.col("pos").cast("int"), "word", "count")
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns, over views named
+# Expected-result SQL (DuckDB dialect) stating what each job above returns, over views named
 # after the tables. Tests run it next to the job and compare the rows.
 
 # A word: a maximal run of characters outside Java's white-space set.

@@ -1,4 +1,4 @@
-"""Compare a Spark job's result with reference SQL run in DuckDB over the same tables.
+"""Compare a Spark job's result with expected-result SQL run in DuckDB over the same tables.
 
 Both results are turned into sorted lists of normalised rows: floats rounded to a
 relative precision, timestamps to UTC wall-clock text, decimals to their exact text.

@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from rillflow.plans import analytics, logs, quotes, reports, words
 from tests.conftest import TOPIC_ARROW
-from tests.oracle import duckdb_over
+from tests.duckdb_check import duckdb_over
 
 
 def exact(con, sql):

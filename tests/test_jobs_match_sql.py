@@ -1,4 +1,4 @@
-"""Every job with an exact definition gives the same rows as its reference SQL run in
+"""Every job with an exact definition gives the same rows as its expected-result SQL run in
 DuckDB over the same tables: the smallest scale and a copy full of nulls, repeated rows
 and repeated keys."""
 
@@ -9,7 +9,7 @@ import os
 import pytest
 
 from rillflow.plans import ingest, logs, quotes, reports, streams, words
-from tests.oracle import differences, duckdb_over
+from tests.duckdb_check import differences, duckdb_over
 
 CASES = {
     "parse_logs": (logs.parse_logs, logs.PARSE_LOGS_SQL),
