@@ -29,20 +29,23 @@ def latest_per_key(rows: DataFrame, keys: list[str], seq_col: str) -> DataFrame:
 def upsert(base: DataFrame, changes: DataFrame, keys: list[str], seq_col: str) -> DataFrame:
     """Insert changed keys, or replace the whole stored row (nulls included); the change
     with the highest ``seq_col`` (any orderable column, a struct included) wins and any
-    change beats the stored row.
+    change beats the stored row. ``base`` holds one row per key.
 
-    Stored rows and changes are unioned and reduced once per key, which is one shuffle
-    with a map-side pass, so a hot key is combined per task first. Applying the same
-    changes again gives the same table.
+    Only the changes are reduced per key (one shuffle of the changes, with a map-side
+    pass, so a hot key is combined per task first). Stored rows then meet the reduced
+    changes in an anti join: when the changes are small, adaptive execution broadcasts
+    them and the stored table streams through without being shuffled. Applying the
+    same changes again gives the same table.
     """
     columns = base.columns
-    seq_type = changes.schema[seq_col].dataType
-    stored = base.select(*columns, F.lit(0).alias("_source"), F.lit(None).cast(seq_type).alias("_seq"))
-    changed = changes.select(*columns, F.lit(1).alias("_source"), F.col(seq_col).alias("_seq"))
-    values = [c for c in columns if c not in keys]
-    order = F.struct("_source", "_seq")
-    merged = stored.unionByName(changed).groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_row"))
-    return merged.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in columns])
+    latest = latest_per_key(changes.select(*dict.fromkeys([*columns, seq_col])), keys, seq_col).select(*columns)
+    changed = latest.select(*[F.col(k).alias(f"_changed_{k}") for k in keys])
+    same_key = [F.col(k).eqNullSafe(F.col(f"_changed_{k}")) for k in keys]
+    condition = same_key[0]
+    for part in same_key[1:]:
+        condition = condition & part
+    kept = base.join(changed, condition, "left_anti")
+    return kept.unionByName(latest)
 
 
 def split_null_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
