@@ -100,6 +100,41 @@ def load_web_stat(
     return table.upsert(valid, seq_col, version)
 
 
+def web_stat_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of the load: every stored web-usage row that a valid incoming line replaces,
+    with the old and new values and the replacing line (highest ``seq`` per key), and
+    whether any value actually changed. Keys new to the table are not revisions."""
+    checked = delimited.web_stat_fields(read_table(spark, data_dir, "web_stat_csv")).withColumn(
+        "reason", F.when(~F.col("_blank"), delimited.web_stat_reject_reason())
+    )
+    valid = checked.where(~F.col("_blank") & F.col("reason").isNull()).select(
+        "seq", "file_name", *delimited.WEB_STAT_SCHEMA.fieldNames()
+    )
+    latest = latest_per_key(valid, list(WEB_STAT_KEYS), "seq")
+    stored = distinct_usage(read_table(spark, data_dir, "web_stat"), ("core", "db", "active_visitor"))
+    old = stored.select(
+        *WEB_STAT_KEYS, *[F.col(c).alias(f"old_{c}") for c in ("core", "db", "active_visitor")]
+    )
+    joined = latest.join(old, list(WEB_STAT_KEYS))
+    changed = ~(
+        F.col("core").eqNullSafe(F.col("old_core"))
+        & F.col("db").eqNullSafe(F.col("old_db"))
+        & F.col("active_visitor").eqNullSafe(F.col("old_active_visitor"))
+    )
+    return joined.select(
+        *WEB_STAT_KEYS,
+        "old_core",
+        "old_db",
+        "old_active_visitor",
+        F.col("core").alias("new_core"),
+        F.col("db").alias("new_db"),
+        F.col("active_visitor").alias("new_active_visitor"),
+        "seq",
+        "file_name",
+        changed.alias("changed"),
+    )
+
+
 # ---------------------------------------------------------------- typed bulk lines
 
 
@@ -295,6 +330,19 @@ SELECT file_name, count(*)::BIGINT AS lines, count(*) FILTER (WHERE blank)::BIGI
 FROM c GROUP BY file_name
 """
 
+WEB_STAT_REVISION_LOG_SQL = _WEB_STAT_LINES_SQL + """,
+latest AS (
+  SELECT seq, file_name, host, domain, feature, date, core, db, active_visitor FROM c WHERE NOT blank AND reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY host, domain, feature, date ORDER BY seq DESC) = 1
+),
+stored AS (SELECT DISTINCT host, domain, feature, date, core, db, active_visitor FROM web_stat)
+SELECT l.host, l.domain, l.feature, l.date, s.core AS old_core, s.db AS old_db, s.active_visitor AS old_active_visitor,
+       l.core AS new_core, l.db AS new_db, l.active_visitor AS new_active_visitor, l.seq, l.file_name,
+       NOT (l.core IS NOT DISTINCT FROM s.core AND l.db IS NOT DISTINCT FROM s.db
+            AND l.active_visitor IS NOT DISTINCT FROM s.active_visitor) AS changed
+FROM latest l JOIN stored s USING (host, domain, feature, date)
+"""
+
 _BULK_LINES_SQL = """
 WITH l AS (SELECT seq, string_split(line, chr(9)) AS f FROM bulk_lines),
 typed AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillflow.operators import quotes as ops
@@ -173,6 +173,42 @@ def quote_top_movers_daily(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     )
 
 
+def symbol_quote_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored symbol: first and last quote date, distinct bars, and the share of
+    weekdays between those dates that have a bar (null without quotes), to find stale or
+    patchy symbols. Symbols are compared exactly; weekdays are counted arithmetically,
+    never generated one by one."""
+    bars = read_table(spark, data_dir, QUOTES).groupBy("symbol").agg(
+        F.count_distinct("trade_date").alias("bars"),
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
+    )
+    stored = read_table(spark, data_dir, "stock_symbol").select("symbol", "company")
+    joined = stored.join(bars, "symbol", "left")
+    return joined.select(
+        "symbol",
+        "company",
+        "first_date",
+        "last_date",
+        F.coalesce("bars", F.lit(0)).cast("long").alias("bars"),
+        (F.col("bars") / weekdays_between(F.col("first_date"), F.col("last_date"))).alias("weekday_coverage"),
+    )
+
+
+def weekdays_between(first: Column, last: Column) -> Column:
+    """Monday-to-Friday days from ``first`` to ``last``, both included, by arithmetic:
+    whole weeks give five each, then the days of the last partial week are counted."""
+    days = F.datediff(last, first) + 1
+    weeks = F.floor(days / 7)
+    # Day of week of ``first`` as 0 (Monday) to 6 (Sunday).
+    start = (F.dayofweek(first) + 5) % 7
+    rest = days - weeks * 7
+    partial = F.greatest(F.least(start + rest, F.lit(5)) - F.least(start, F.lit(5)), F.lit(0)) + F.greatest(
+        F.least(start + rest - 7, F.lit(5)), F.lit(0)
+    )
+    return weeks * 5 + partial
+
+
 def orphan_quote_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols with quotes but no stored symbol row."""
     bars = read_table(spark, data_dir, QUOTES).select("symbol", "trade_date")
@@ -324,6 +360,17 @@ SELECT symbol, count(DISTINCT trade_date)::BIGINT AS bars, min(trade_date) AS fi
 FROM daily_quotes q WHERE NOT EXISTS (SELECT 1 FROM stock_symbol s WHERE s.symbol = q.symbol) GROUP BY symbol
 """
 
+SYMBOL_QUOTE_COVERAGE_SQL = """
+WITH b AS (SELECT symbol, count(DISTINCT trade_date)::BIGINT AS bars, min(trade_date) AS f, max(trade_date) AS l
+           FROM daily_quotes GROUP BY symbol),
+w AS (SELECT symbol, count(*) AS weekdays FROM (
+        SELECT symbol, unnest(generate_series(f, l, INTERVAL 1 DAY))::DATE AS d FROM b) WHERE isodow(d) <= 5
+      GROUP BY symbol)
+SELECT s.symbol, s.company, b.f AS first_date, b.l AS last_date, coalesce(b.bars, 0)::BIGINT AS bars,
+       b.bars / w.weekdays AS weekday_coverage
+FROM stock_symbol s LEFT JOIN b ON b.symbol = s.symbol LEFT JOIN w ON w.symbol = s.symbol
+"""
+
 QUOTES_LOAD_SQL = """
 SELECT exchange, symbol, trade_date, open, high, low, close, volume, adj_close FROM daily_quotes
 """

@@ -37,6 +37,19 @@ def db_heavy_usage(spark: SparkSession, data_dir: str, factor: int = 10) -> Data
     return ratio_filter(_usage(spark, data_dir, ("core", "db", "active_visitor")), "db", "core", factor)
 
 
+def domain_case_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Domains that differ only in letter case (``brightcart.example`` and
+    ``Brightcart.example``): per lower-cased domain, each spelling with its distinct
+    usage rows, for a decision on merging them. Only groups with two or more spellings."""
+    per_spelling = _usage(spark, data_dir).groupBy(F.lower("domain").alias("domain_folded"), "domain").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("domain_folded"))
+    return per_spelling.withColumn("spellings", spellings).where(F.col("spellings") > 1).select(
+        "domain_folded", "domain", "rows", "spellings"
+    )
+
+
 def avg_usage_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CPU and database usage per domain, ordered by domain descending."""
     return (
@@ -211,6 +224,12 @@ DB_HEAVY_USAGE_SQL = _USAGE_SQL + """
 SELECT * FROM u WHERE db > core * 10
 """
 
+DOMAIN_CASE_VARIANTS_SQL = _USAGE_SQL + """,
+p AS (SELECT lower(domain) AS domain_folded, domain, count(*)::BIGINT AS rows FROM u GROUP BY ALL)
+SELECT domain_folded, domain, rows, count(*) OVER (PARTITION BY domain_folded)::BIGINT AS spellings FROM p
+QUALIFY count(*) OVER (PARTITION BY domain_folded) > 1
+"""
+
 USAGE_PERCENTILES_EXACT_SQL = _USAGE_SQL + """
 SELECT domain, quantile_disc(core, 0.5) AS p50_core, quantile_disc(core, 0.95) AS p95_core FROM u GROUP BY domain
 """
