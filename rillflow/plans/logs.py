@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rillflow.functions.time import ntz_floor
+from rillflow.functions.time import ntz_floor, sliding_window_starts
 from rillflow.operators import logs
 from rillflow.operators.records import distinct_records, redelivered
 from rillflow.session import run_dir
@@ -110,9 +110,12 @@ def top_incident_addresses(spark: SparkSession, data_dir: str, k: int = 10) -> D
     return top.select(rank.alias("rank"), "ip_address", "incidents")
 
 
-def _timed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct parsed records with zone-free event time and an incident flag."""
+def _timed(spark: SparkSession, data_dir: str, incidents_only: bool = False) -> DataFrame:
+    """Distinct parsed records with zone-free event time and an incident flag; with
+    ``incidents_only`` the other records are dropped before the de-duplication shuffle."""
     parsed = _parsed(spark, data_dir)
+    if incidents_only:
+        parsed = parsed.where(logs.is_incident(F.col("message_type")))
     return distinct_records(
         parsed.select(
             "partition",
@@ -187,23 +190,27 @@ def address_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("_session")
 
 
-def incident_bursts(spark: SparkSession, data_dir: str, window: str = "5 minutes", slide: str = "1 minute", threshold: int = 5) -> DataFrame:
+def incident_bursts(
+    spark: SparkSession, data_dir: str, window_minutes: int = 5, slide_minutes: int = 1, threshold: int = 5
+) -> DataFrame:
     """Addresses with at least ``threshold`` incidents in a sliding event-time window.
 
-    Incidents are first counted per (address, minute); each minute count is then
-    assigned to the overlapping windows and summed, all with partial aggregation.
+    Incidents are first counted per (address, minute); each minute count then goes to
+    the overlapping windows and is summed, both with partial aggregation, so a hot
+    address is reduced to one row per minute before any window is formed.
     """
-    timed = _timed(spark, data_dir).where((F.col("incident") == 1) & F.col("event_time").isNotNull())
-    minutes = timed.groupBy("ip_address", ntz_floor(F.col("event_time"), slide).alias("_minute")).agg(
+    timed = _timed(spark, data_dir, incidents_only=True).where(F.col("event_time").isNotNull())
+    minutes = timed.groupBy("ip_address", ntz_floor(F.col("event_time"), f"{slide_minutes} minutes").alias("_bucket")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    windows = minutes.groupBy("ip_address", F.window("_minute", window, slide).alias("_w")).agg(
+    starts = F.explode(sliding_window_starts(F.col("_bucket"), window_minutes, slide_minutes)).alias("window_start")
+    windows = minutes.select("ip_address", starts, "_n").groupBy("ip_address", "window_start").agg(
         F.sum("_n").cast("long").alias("incidents")
     )
     return windows.where(F.col("incidents") >= threshold).select(
         "ip_address",
-        F.col("_w.start").alias("window_start"),
-        F.col("_w.end").alias("window_end"),
+        "window_start",
+        (F.col("window_start") + F.expr(f"INTERVAL {window_minutes} MINUTES")).alias("window_end"),
         "incidents",
     )
 

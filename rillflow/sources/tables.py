@@ -26,12 +26,27 @@ def table_scan(spark: SparkSession, data_dir: str, name: str, view: str | None =
     return df
 
 
+def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
+    """Where a file stream over ``path`` must look: a folder of part files is read as it
+    is, while a single Parquet file becomes its folder plus a file-name filter."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(target) and fs.getFileStatus(target).isDirectory():
+        return path.rstrip("/"), None
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return folder, name
+
+
 def table_stream(
     spark: SparkSession, data_dir: str, name: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Table ``name`` read as a stream with a declared schema: Parquet files added to it
     later are picked up by the running query."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    folder, file_name = stream_location(spark, table_path(data_dir, name))
+    reader = spark.readStream.schema(schema)
+    if file_name:
+        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(folder)

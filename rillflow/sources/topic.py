@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rillflow.sources.tables import stream_location
+
 TOPIC_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -48,20 +50,11 @@ def kafka_topic_stream(spark: SparkSession, servers: str, topic: str, options: d
     )
 
 
-def _split_path(path: str) -> tuple[str, str | None]:
-    """A stream source needs a folder; a single ``*.parquet`` file becomes folder plus name filter."""
-    path = path.rstrip("/")
-    if path.endswith(".parquet"):
-        folder, _, name = path.rpartition("/")
-        return folder, name
-    return path, None
-
-
 def topic_file_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Topic records from Parquet files under ``path`` as a stream with a declared schema."""
-    folder, name = _split_path(path)
+    folder, name = stream_location(spark, path)
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if name:
         reader = reader.option("pathGlobFilter", name)

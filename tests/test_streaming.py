@@ -130,3 +130,13 @@ def test_snapshot_sink_compacts_without_changing_the_table(spark, tmp_path):
     versions = sink._base(spark).versions()
     assert len(versions) >= 2 and all(v % 2 == 0 for v in versions)
     assert sorted(tuple(x) for x in sink.current(spark).collect()) == [("a", 3), ("b", 2), ("c", 1), ("d", 1)]
+
+
+def test_stream_reads_a_table_stored_as_a_folder_of_part_files(spark, tmp_path):
+    # Made-up sentences written the way Spark writes tables: a folder named after the table.
+    rows = [("sentences", 0, i, None, "a b", T0) for i in range(3)]
+    table = spark.createDataFrame(rows, "topic string, partition int, offset long, key string, value string, ts timestamp")
+    table.repartition(3).write.parquet(str(tmp_path / "data" / "sentence_records.parquet"))
+    stream = topic_file_stream(spark, str(tmp_path / "data" / "sentence_records.parquet"))
+    sink = jobs.word_count_stream(stream, run(tmp_path, "folder"))
+    assert sorted(tuple(x) for x in sink.current(spark).collect()) == [("a", 3), ("b", 3)]
