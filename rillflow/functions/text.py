@@ -15,17 +15,23 @@ WORD_PATTERN = (
 )
 
 
-# One or more white-space characters: the separator between words.
-SEPARATOR_PATTERN = "[" + WORD_PATTERN[2:]
+# The same white-space set as single characters, in code-point order.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+    "\u2008\u2009\u200a\u2028\u2029\u205f\u3000"
+)
 
 
 def words(text: Column) -> Column:
     """Array of the words of ``text`` in order; null text gives null.
 
-    Splitting on runs of white space and dropping the empty pieces at the ends gives
-    the same words as extracting every maximal non-space run, at about half the cost.
+    Every white-space character is first mapped to a plain space, so the split runs on a
+    single literal character (no regular expression), and the empty pieces between
+    adjacent separators are dropped. This gives the same words as extracting every
+    maximal non-space run, in less time.
     """
-    return F.array_remove(F.split(text, SEPARATOR_PATTERN), "")
+    spaced = F.translate(text, WHITESPACE_CHARS, " " * len(WHITESPACE_CHARS))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def word_total(text: Column) -> Column:

@@ -28,8 +28,9 @@ def running_count(
        over fine buckets, both over small pre-aggregated rows;
     3. number each occurrence within its (key, fine bucket) and add the offset.
 
-    The last window shares the join's partitioning on (key, fine bucket), so it adds no
-    shuffle, and no task ever holds more than one fine bucket of a key.
+    The join reuses the numbering window's partitioning and order on (key, fine bucket),
+    so the occurrences are shuffled and sorted once, and no task ever holds more than
+    one fine bucket of a key.
     """
     occ = occurrences.withColumn("_fine", fine_bucket).withColumn("_coarse", coarse_bucket)
     # The bucket sizes feed two windows; a checkpoint in the shared work folder keeps
@@ -57,6 +58,12 @@ def running_count(
     offsets = fine_offsets.join(coarse_offsets, [key, "_coarse"]).select(
         key, "_fine", (F.col("_coarse_before") + F.col("_fine_before")).alias("_before")
     )
-    numbered = occ.drop("_coarse").join(offsets, [key, "_fine"])
+    # Number occurrences within their bucket first: the window leaves them hash-partitioned
+    # on (key, fine bucket) and sorted with that prefix, so the join with the offsets
+    # neither shuffles nor sorts the occurrences again.
     within = F.row_number().over(Window.partitionBy(key, "_fine").orderBy(*order_cols))
-    return numbered.withColumn("count", (F.col("_before") + within).cast("long")).drop("_fine", "_before")
+    numbered = occ.drop("_coarse").withColumn("_within", within)
+    counted = numbered.join(offsets, [key, "_fine"])
+    return counted.withColumn("count", (F.col("_before") + F.col("_within")).cast("long")).drop(
+        "_fine", "_before", "_within"
+    )

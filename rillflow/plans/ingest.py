@@ -264,13 +264,12 @@ def symbol_change_history(spark: SparkSession, data_dir: str, seqs_per_bucket: i
         "symbol", F.lit(0).cast("long").alias("version"), "company", F.lit(None).cast("timestamp").alias("valid_from")
     )
     changes = read_table(spark, data_dir, "symbol_changes").select("symbol", "company", "changed_at", "seq")
-    seq = F.col("seq")
     numbered = running_count(
         changes,
         "symbol",
         ["seq"],
-        fine_bucket=F.floor(seq / F.lit(seqs_per_bucket)),
-        coarse_bucket=F.floor(seq / F.lit(seqs_per_bucket * seqs_per_bucket)),
+        fine_bucket=F.expr(f"seq div {seqs_per_bucket}"),
+        coarse_bucket=F.expr(f"seq div {seqs_per_bucket * seqs_per_bucket}"),
     ).select("symbol", F.col("count").alias("version"), "company", F.col("changed_at").alias("valid_from"))
     versions = stored.unionByName(numbered)
     successors = versions.select(

@@ -142,8 +142,8 @@ def document_running_word_counts(spark: SparkSession, data_dir: str) -> DataFram
         occ,
         "word",
         ["doc_id", "pos"],
-        fine_bucket=F.floor(F.col("doc_id") / F.lit(DOCS_PER_BUCKET)),
-        coarse_bucket=F.floor(F.col("doc_id") / F.lit(DOCS_PER_BUCKET * BUCKETS_PER_RANGE)),
+        fine_bucket=F.expr(f"doc_id div {DOCS_PER_BUCKET}"),
+        coarse_bucket=F.expr(f"doc_id div {DOCS_PER_BUCKET * BUCKETS_PER_RANGE}"),
     )
     return counted.select("doc_id", F.col("pos").cast("int"), "word", "count")
 
