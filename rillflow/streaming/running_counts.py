@@ -5,41 +5,45 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 # Ship this module's Python code with the tasks that run it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OUTPUT_SCHEMA = "word string, count long"
+RANGE_SCHEMA = "word string, first long, last long"
 STATE_SCHEMA = "seen long"
 
 
 def _count_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """With ``n`` occurrences seen before and ``m`` in this micro-batch, emit the counts
-    ``n+1 .. n+m``. Input arrives in Arrow batches and output leaves in the same sized
-    chunks, so a hot word never has to fit in memory at once."""
+    """With ``n`` occurrences seen before and ``m`` in this micro-batch, return the range
+    ``n+1 .. n+m`` as one row. Input arrives in Arrow batches and only its length is
+    used, so a hot word never has to fit in memory at once."""
     seen = state.get[0] if state.exists else 0
-    word = key[0]
-    for pdf in batches:
-        m = len(pdf)
-        if m:
-            yield pd.DataFrame({"word": word, "count": np.arange(seen + 1, seen + m + 1, dtype="int64")})
-            seen += m
-    state.update((seen,))
+    m = sum(len(pdf) for pdf in batches)
+    if m:
+        state.update((seen + m,))
+        yield pd.DataFrame({"word": [key[0]], "first": [seen + 1], "last": [seen + m]})
 
 
 def running_counts(words: DataFrame, word_col: str = "word") -> DataFrame:
     """Streaming ``word, count`` with one row per occurrence; counts survive restarts in
     the checkpointed state store. Which occurrence gets which number inside one
-    micro-batch is not defined; over the whole stream each word gets 1..n exactly once."""
-    return words.select(word_col).groupBy(word_col).applyInPandasWithState(
+    micro-batch is not defined; over the whole stream each word gets 1..n exactly once.
+
+    The Python state function returns one count range per word and micro-batch; the
+    ranges are expanded to one row per occurrence in the JVM.
+    """
+    ranges = words.select(word_col).groupBy(word_col).applyInPandasWithState(
         _count_occurrences,
-        outputStructType=OUTPUT_SCHEMA,
+        outputStructType=RANGE_SCHEMA,
         stateStructType=STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    return ranges.select(
+        F.col("word").alias(word_col), F.explode(F.sequence("first", "last")).alias("count")
+    )
