@@ -15,18 +15,23 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RANGE_SCHEMA = "word string, first long, last long"
+# Most counts one output row carries before it is expanded to one row per occurrence.
+MAX_RANGE = 1 << 20
 STATE_SCHEMA = "seen long"
 
 
 def _count_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """With ``n`` occurrences seen before and ``m`` in this micro-batch, return the range
-    ``n+1 .. n+m`` as one row. Input arrives in Arrow batches and only its length is
+    ``n+1 .. n+m``, cut into rows of at most ``MAX_RANGE`` counts so that no expanded
+    array grows with a hot word. Input arrives in Arrow batches and only its length is
     used, so a hot word never has to fit in memory at once."""
     seen = state.get[0] if state.exists else 0
     m = sum(len(pdf) for pdf in batches)
     if m:
         state.update((seen + m,))
-        yield pd.DataFrame({"word": [key[0]], "first": [seen + 1], "last": [seen + m]})
+        firsts = list(range(seen + 1, seen + m + 1, MAX_RANGE))
+        lasts = [min(first + MAX_RANGE - 1, seen + m) for first in firsts]
+        yield pd.DataFrame({"word": [key[0]] * len(firsts), "first": firsts, "last": lasts})
 
 
 def running_counts(words: DataFrame, word_col: str = "word") -> DataFrame:
