@@ -4,13 +4,63 @@ numbered versions, where every write is a new folder and never goes over its inp
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Folder name of one committed table version.
+# Folder name of one table version, and of one write attempt inside a write-once folder.
 _VERSION_DIR = re.compile(r"v(\d{12})")
+_ATTEMPT_DIR = re.compile(r"attempt=[0-9a-f]{32}")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(path)
+    return target, target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def committed_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first committed write attempt below ``folder`` (one whose ``_SUCCESS``
+    marker exists), or None when nothing has been committed there yet."""
+    target, fs = _hadoop_path(spark, folder.rstrip("/"))
+    if not fs.exists(target):
+        return None
+    names = sorted(
+        status.getPath().getName()
+        for status in fs.listStatus(target)
+        if status.isDirectory() and _ATTEMPT_DIR.fullmatch(status.getPath().getName())
+    )
+    for name in names:
+        marker, _ = _hadoop_path(spark, f"{folder.rstrip('/')}/{name}/_SUCCESS")
+        if fs.exists(marker):
+            return f"{folder.rstrip('/')}/{name}"
+    return None
+
+
+def write_once(rows: DataFrame, folder: str) -> str:
+    """Write ``rows`` below ``folder`` unless a committed write is already there, and
+    return the committed attempt's path.
+
+    Each attempt goes to its own ``attempt=<id>`` sub-folder, so a retry after a lost
+    job or a replayed streaming batch never overwrites or deletes anything; readers
+    take the first committed attempt, and an attempt that never committed is ignored.
+    """
+    existing = committed_attempt(rows.sparkSession, folder)
+    if existing:
+        return existing
+    path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return committed_attempt(rows.sparkSession, folder) or path
+
+
+def read_committed(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+    """The committed attempts of ``folders`` read together (folders without one skipped)."""
+    paths = [p for p in (committed_attempt(spark, f) for f in folders) if p]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
 
 
 def latest_per_key(rows: DataFrame, keys: list[str], seq_col: str) -> DataFrame:
@@ -59,9 +109,10 @@ def split_null_keys(rows: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFr
 class KeyedTable:
     """A keyed Parquet table kept as numbered versions below one folder.
 
-    Version ``n`` lives in ``{root}/v{n:012d}`` and counts only once Spark's committer has
-    written its ``_SUCCESS`` marker, so a folder half-written by a lost job is never
-    read. Every write goes to a new version folder, never over the version it reads.
+    Version ``n`` lives in ``{root}/v{n:012d}``, written once (:func:`write_once`): it
+    counts only once Spark's committer has written its ``_SUCCESS`` marker, so a folder
+    half-written by a lost job is never read, and nothing is ever overwritten or
+    deleted. Every write goes to a new version, never over the version it reads.
     Versions are found by listing the folder, so the table outlives the session; when
     ``name`` is given the newest version is also registered in the session catalog
     (key columns in ``TBLPROPERTIES``) for SQL readers. One writer at a time.
@@ -75,15 +126,13 @@ class KeyedTable:
 
     def versions(self) -> list[int]:
         """Committed version numbers, oldest first."""
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(root):
+        target, fs = _hadoop_path(self.spark, self.root)
+        if not fs.exists(target):
             return []
         found = []
-        for status in fs.listStatus(root):
+        for status in fs.listStatus(target):
             match = _VERSION_DIR.fullmatch(status.getPath().getName())
-            if match and status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            if match and status.isDirectory() and committed_attempt(self.spark, self._path(int(match.group(1)))):
                 found.append(int(match.group(1)))
         return sorted(found)
 
@@ -105,7 +154,7 @@ class KeyedTable:
         latest = self.latest()
         if latest is None:
             raise ValueError(f"table at {self.root} has no committed version; call create() first")
-        return self.spark.read.schema(self.schema).parquet(self._path(latest))
+        return self.spark.read.schema(self.schema).parquet(committed_attempt(self.spark, self._path(latest)))
 
     def write_version(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``rows`` as the next version (or as ``version``) and return the table.
@@ -128,13 +177,12 @@ class KeyedTable:
         return self.write_version(upsert(self.current(), changes, self.keys, seq_col), version)
 
     def _write(self, rows: DataFrame, version: int) -> None:
-        # An uncommitted folder at this number is debris of a lost attempt, never an input.
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._path(version))
+        write_once(rows.select(*self.schema.fieldNames()), self._path(version))
 
     def _register(self) -> None:
         if not self.name:
             return
-        location = self._path(self.latest())
+        location = committed_attempt(self.spark, self._path(self.latest()))
         if not self.spark.catalog.tableExists(self.name):
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
             self.spark.sql(

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from rillflow.functions.text import WORD_PATTERN
 from rillflow.operators.ordering import running_count
-from rillflow.operators.tables import KeyedTable, latest_per_key, split_null_keys
+from rillflow.operators.tables import KeyedTable, latest_per_key, split_null_keys, write_once
 from rillflow.plans.reports import WEB_STAT_KEYS, distinct_usage
 from rillflow.session import run_dir
 from rillflow.sources import delimited, json_docs
@@ -85,15 +85,17 @@ def load_web_stat(
     the rejected ones with their reason to ``rejects_path``, and upsert the valid rows
     into ``table`` (highest ``seq_col`` per key wins, whole rows) as a new version.
 
-    The rejects are overwritten and a committed ``version`` is never rewritten, so
-    repeating the same load changes nothing. Returns the table's new version.
+    The rejects are written once per ``rejects_path`` and a committed ``version`` is
+    never rewritten, so repeating the same load changes nothing. Returns the table's
+    new version.
     """
     checked = delimited.web_stat_fields(lines).withColumn(
         "reason", F.when(~F.col("_blank"), delimited.web_stat_reject_reason())
     )
-    checked.where(F.col("reason").isNotNull()).select(
-        seq_col, "file_name", "reason", F.col("line").alias("raw")
-    ).write.mode("overwrite").parquet(rejects_path)
+    write_once(
+        checked.where(F.col("reason").isNotNull()).select(seq_col, "file_name", "reason", F.col("line").alias("raw")),
+        rejects_path,
+    )
     valid = checked.where(~F.col("_blank") & F.col("reason").isNull()).select(
         seq_col, *delimited.WEB_STAT_SCHEMA.fieldNames()
     )
@@ -151,9 +153,8 @@ def bulk_store(
     Returns ``(table, rejects)``."""
     table = KeyedTable(spark, root, delimited.BULK_SCHEMA, keys, name).create()
     good, bad = split_null_keys(rows, keys)
-    rejects_path = f"{root}_rejects"
-    bad.write.mode("overwrite").parquet(rejects_path)
-    return table.upsert(good, seq_col), spark.read.parquet(rejects_path)
+    rejects = write_once(bad, f"{root}_rejects")
+    return table.upsert(good, seq_col), spark.read.parquet(rejects)
 
 
 def bulk_store_job(spark: SparkSession, data_dir: str, keys: tuple[str, ...] = ("a",)) -> DataFrame:

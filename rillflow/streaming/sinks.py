@@ -13,8 +13,9 @@ class KeyedSnapshotSink:
     """Keyed table fed by a streaming aggregation in ``update`` mode.
 
     Each micro-batch's updated rows carry absolute values from Spark's state store. They
-    are written as a delta folder ``deltas/batch_id=N`` with overwrite, so a batch that
-    is replayed after a failure rewrites the same delta and nothing counts twice. Every
+    are appended to a delta folder ``deltas/batch_id=N``; a batch replayed after a
+    failure appends the same values again, which the newest-row-per-key read collapses,
+    so nothing counts twice and nothing is overwritten. Every
     ``compact_every`` batches the deltas since the last base are folded into a new base
     version (a :class:`KeyedTable` version numbered ``N + 1``, committed once), so a
     reader combines one base with at most ``compact_every`` deltas however long the
@@ -30,7 +31,7 @@ class KeyedSnapshotSink:
         return KeyedTable(spark, f"{self.path}/base", self.schema, self.keys)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+        batch.select(*self.schema.fieldNames()).write.mode("append").parquet(
             f"{self.path}/deltas/batch_id={batch_id}"
         )
         if (batch_id + 1) % self.compact_every == 0:

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pyarrow as pa
 
-from rillflow.operators.tables import KeyedTable, upsert
+from rillflow.operators.tables import KeyedTable, committed_attempt, upsert, write_once
 from rillflow.plans import ingest
 from rillflow.plans.ingest import web_stat_table
 from rillflow.plans.streams import load_web_stat_stream
@@ -82,7 +82,7 @@ def test_create_keeps_existing_rows_and_writes_new_versions(spark):
     other = spark.createDataFrame([(10, *row[:4], 0, 0, 0)], "seq long, " + schema.simpleString()[7:-1])
     assert [tuple(r) for r in again.upsert(other, "seq", version=1).collect()] == [(*row[:4], 10, 20, 30)]
     # The first version is untouched: a write never goes over its input.
-    assert [tuple(r) for r in spark.read.parquet(f"{root}/v{0:012d}").collect()] == [row]
+    assert [tuple(r) for r in spark.read.parquet(committed_attempt(spark, f"{root}/v{0:012d}")).collect()] == [row]
 
 
 def test_web_stat_load_picks_up_new_files_and_reruns_change_nothing(spark, tmp_path):
@@ -194,3 +194,16 @@ def test_key_value_lines(spark, table_dir):
     assert latest == [("", "empty key", 3), ("a", "two\twith tab", 1), ("b", "", 4)]
     stats = sorted(tuple(r) for r in ingest.block_key_stats(spark, table_dir.dir).collect())
     assert stats == [("", 1, 9, 9), ("a", 2, 15, 12), ("b", 1, 0, 0)]
+
+
+def test_write_once_never_overwrites_and_ignores_uncommitted_attempts(spark, tmp_path):
+    folder = str(tmp_path / "once")
+    # An attempt left behind by a lost job: files but no commit marker.
+    debris = tmp_path / "once" / ("attempt=" + "0" * 32)
+    debris.mkdir(parents=True)
+    (debris / "part-0.parquet").write_bytes(b"not parquet")
+    first = write_once(spark.createDataFrame([(1,)], "x int"), folder)
+    second = write_once(spark.createDataFrame([(2,)], "x int"), folder)
+    assert first == second == committed_attempt(spark, folder)
+    assert [r.x for r in spark.read.parquet(first).collect()] == [1]
+    assert (debris / "part-0.parquet").exists()
