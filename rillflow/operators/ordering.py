@@ -1,5 +1,5 @@
 """Running position of each row within its key, in a given order, without sending a
-hot key to one task."""
+hot key, a hot time range or a huge document to one task."""
 
 from __future__ import annotations
 
@@ -8,62 +8,94 @@ from pyspark.sql import functions as F
 
 from rillflow.session import work_root
 
+# Bits of a rank from ``with_rank`` that select the sorted partition it came from.
+RANK_PARTITION_SHIFT = 33
+
+
+def with_rank(rows: DataFrame, order_cols: list[str], rank_col: str = "_rank") -> DataFrame:
+    """Add ``rank_col``, a long that increases along ``order_cols`` (a unique order).
+
+    Rows are range-partitioned and sorted by ``order_cols``; the range partitioner
+    samples the full key, so a value shared by a third of all rows still spreads over
+    many partitions. Spark's ``monotonically_increasing_id`` then numbers them: the
+    sorted partition in the upper bits, the position inside it in the lower 33. The
+    result is checkpointed in the shared work folder, because a recomputed sort may
+    sample different range bounds and so hand out different numbers.
+    """
+    work_root(rows.sparkSession)
+    ordered = rows.orderBy(*order_cols)
+    return ordered.withColumn(rank_col, F.monotonically_increasing_id()).checkpoint()
+
+
+def rank_buckets(rank: Column, shifts: tuple[int, ...] = (RANK_PARTITION_SHIFT, 14)) -> list[Column]:
+    """Nested buckets of ranks from :func:`with_rank`, coarsest first: each ``shift``
+    keeps the rank's upper bits, so a bucket at shift ``s`` holds at most ``2**s`` ranks
+    and every level splits the one above it."""
+    return [F.shiftright(rank, s) for s in shifts]
+
 
 def running_count(
-    occurrences: DataFrame,
-    key: str,
-    order_cols: list[str],
-    fine_bucket: Column,
-    coarse_bucket: Column,
+    occurrences: DataFrame, key: str, order_cols: list[str], buckets: list[Column], weight: str | None = None
 ) -> DataFrame:
     """Add ``count``: rows with the same ``key`` up to and including this one, in
-    ``order_cols`` order (which must be unique per key).
+    ``order_cols`` order (which must be unique per key); with ``weight``, the sum of that
+    column over those rows instead.
 
     A window over ``key`` alone would send every occurrence of a hot key to one task.
-    Instead occurrences are split into ranges by ``fine_bucket`` (non-decreasing in
-    ``order_cols`` order) and ``coarse_bucket`` (non-decreasing in ``fine_bucket``):
+    Instead ``buckets`` (coarsest first) cut the order into nested ranges: each bucket
+    column must be non-decreasing along ``order_cols`` and determined by the next finer
+    one. Then
 
-    1. count occurrences per (key, fine bucket), combined map-side;
-    2. prefix-sum those counts, per key over coarse buckets and per (key, coarse)
-       over fine buckets, both over small pre-aggregated rows;
-    3. number each occurrence within its (key, fine bucket) and add the offset.
+    1. occurrences are counted per (key, buckets), combined map-side;
+    2. at every level, the counts of earlier sibling buckets (same key and parent
+       buckets) are prefix-summed over one small row per bucket;
+    3. occurrences are numbered within their finest bucket and the offsets of all
+       levels are added. The join reuses the numbering window's partitioning and
+       order, so the occurrences are shuffled and sorted once.
 
-    The join reuses the numbering window's partitioning and order on (key, fine bucket),
-    so the occurrences are shuffled and sorted once, and no task ever holds more than
-    one fine bucket of a key.
+    With levels sized so that a bucket holds a bounded number of children, no task
+    ever holds more than one finest bucket of a key or one level's siblings.
     """
-    occ = occurrences.withColumn("_fine", fine_bucket).withColumn("_coarse", coarse_bucket)
-    # The bucket sizes feed two windows; a checkpoint in the shared work folder keeps
-    # them from being recomputed (and the text re-read) once per consumer.
+    names = [f"_b{i}" for i in range(len(buckets))]
+    occ = occurrences.withColumns(dict(zip(names, buckets)))
+    # The bucket sizes feed every level's window; a checkpoint in the shared work folder
+    # keeps them from being recomputed (and the input re-read) once per level.
     work_root(occurrences.sparkSession)
-    per_fine = occ.groupBy(key, "_coarse", "_fine").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
-    per_coarse = per_fine.groupBy(key, "_coarse").agg(F.sum("_n").alias("_m"))
+    size = F.sum(weight) if weight else F.count(F.lit(1))
+    per_bucket = occ.groupBy(key, *names).agg(size.cast("long").alias("_n")).checkpoint()
+
     before = Window.unboundedPreceding
-    coarse_offsets = per_coarse.select(
-        key,
-        "_coarse",
-        F.coalesce(
-            F.sum("_m").over(Window.partitionBy(key).orderBy("_coarse").rowsBetween(before, -1)), F.lit(0)
-        ).alias("_coarse_before"),
-    )
-    fine_offsets = per_fine.select(
-        key,
-        "_coarse",
-        "_fine",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy(key, "_coarse").orderBy("_fine").rowsBetween(before, -1)),
-            F.lit(0),
-        ).alias("_fine_before"),
-    )
-    offsets = fine_offsets.join(coarse_offsets, [key, "_coarse"]).select(
-        key, "_fine", (F.col("_coarse_before") + F.col("_fine_before")).alias("_before")
-    )
-    # Number occurrences within their bucket first: the window leaves them hash-partitioned
-    # on (key, fine bucket) and sorted with that prefix, so the join with the offsets
-    # neither shuffles nor sorts the occurrences again.
-    within = F.row_number().over(Window.partitionBy(key, "_fine").orderBy(*order_cols))
-    numbered = occ.drop("_coarse").withColumn("_within", within)
-    counted = numbered.join(offsets, [key, "_fine"])
+    # Finest level: one window straight over the per-bucket rows.
+    finest = Window.partitionBy(key, *names[:-1]).orderBy(names[-1]).rowsBetween(before, -1)
+    offsets = per_bucket.select(key, *names, F.coalesce(F.sum("_n").over(finest), F.lit(0)).alias("_before"))
+    # Coarser levels: sizes per bucket (far fewer rows), prefix-summed and joined on.
+    for level, name in enumerate(names[:-1]):
+        parents = names[:level]
+        sizes = per_bucket.groupBy(key, *parents, name).agg(F.sum("_n").alias("_m"))
+        siblings = Window.partitionBy(key, *parents).orderBy(name).rowsBetween(before, -1)
+        earlier = sizes.select(
+            key, *parents, name, F.coalesce(F.sum("_m").over(siblings), F.lit(0)).alias(f"_before{level}")
+        )
+        offsets = offsets.join(earlier, [key, *parents, name]).select(
+            key, *names, (F.col("_before") + F.col(f"_before{level}")).alias("_before")
+        )
+
+    in_bucket = Window.partitionBy(key, *names).orderBy(*order_cols)
+    if weight:
+        within = F.sum(weight).over(in_bucket.rowsBetween(before, 0))
+    else:
+        within = F.row_number().over(in_bucket)
+    numbered = occ.withColumn("_within", within)
+    counted = numbered.join(offsets, [key, *names])
     return counted.withColumn("count", (F.col("_before") + F.col("_within")).cast("long")).drop(
-        "_fine", "_before", "_within"
+        *names, "_before", "_within"
     )
+
+
+def exclusive_prefix_sum(rows: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over all rows before this one in
+    ``order_col`` order (unique). Rows are ranked by a range-partitioned sort and summed
+    through nested rank buckets, so no task ever holds the whole table."""
+    ranked = with_rank(rows.withColumn("_all", F.lit(0)), [order_col])
+    summed = running_count(ranked, "_all", [order_col], rank_buckets(F.col("_rank")), weight=value_col)
+    return summed.withColumn(out_col, F.col("count") - F.col(value_col)).drop("count", "_all", "_rank")

@@ -269,8 +269,7 @@ def symbol_change_history(spark: SparkSession, data_dir: str, seqs_per_bucket: i
         changes,
         "symbol",
         ["seq"],
-        fine_bucket=F.expr(f"seq div {seqs_per_bucket}"),
-        coarse_bucket=F.expr(f"seq div {seqs_per_bucket * seqs_per_bucket}"),
+        [F.expr(f"seq div {seqs_per_bucket * seqs_per_bucket}"), F.expr(f"seq div {seqs_per_bucket}")],
     ).select("symbol", F.col("count").alias("version"), "company", F.col("changed_at").alias("valid_from"))
     versions = stored.unionByName(numbered)
     successors = versions.select(

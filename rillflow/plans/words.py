@@ -7,19 +7,16 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.text import split_words as explode_words
 from rillflow.functions.text import word_total, words
-from rillflow.functions.time import MICROS_PER_MINUTE, epoch_bucket, utc_date
+from rillflow.functions.time import utc_date
 from rillflow.operators import words as ops
-from rillflow.operators.ordering import running_count
+from rillflow.operators.ordering import exclusive_prefix_sum, rank_buckets, running_count, with_rank
 from rillflow.operators.records import distinct_records
 from rillflow.session import work_root
 from rillflow.sources.tables import read_table
 
 SENTENCE_TABLE = "sentence_records"
-# Documents per fine bucket and fine buckets per coarse range when numbering occurrences
-# in doc_id order: a hot word's bucket is bounded by 64 documents of at most 20,000 words.
-DOCS_PER_BUCKET = 64
-BUCKETS_PER_RANGE = 1024
-MINUTES_PER_DAY = 1440
+# Nested ranges of global word positions (as bit shifts) when numbering document words.
+GLOBAL_POSITION_SHIFTS = (30, 16)
 
 
 def _records(spark: SparkSession, data_dir: str, cols: tuple[str, ...] = ("partition", "offset", "value")) -> DataFrame:
@@ -78,16 +75,16 @@ def casefold_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per word occurrence, how often the word has been seen so far in arrival order
-    (ts, partition, offset, position)."""
-    occ = _occurrences(spark, data_dir, keep=("ts", "partition", "offset"))
-    minute = epoch_bucket(F.col("ts"), MICROS_PER_MINUTE)
-    counted = running_count(
-        occ,
-        "word",
-        ["ts", "partition", "offset", "pos"],
-        fine_bucket=minute,
-        coarse_bucket=F.floor(minute / F.lit(MINUTES_PER_DAY)),
-    )
+    (ts, partition, offset, position).
+
+    Distinct records are first ranked along arrival order (a range-partitioned sort of
+    records, not of word occurrences), so the buckets of the running count hold a
+    bounded number of records even when one broker time or minute holds a large share
+    of the topic.
+    """
+    ranked = with_rank(_records(spark, data_dir, ("ts", "partition", "offset", "value")), ["ts", "partition", "offset"])
+    occ = explode_words(ranked, "value", keep=("partition", "offset", "_rank"))
+    counted = running_count(occ, "word", ["_rank", "pos"], rank_buckets(F.col("_rank")))
     return counted.select("partition", "offset", F.col("pos").cast("int"), "word", "count")
 
 
@@ -136,14 +133,22 @@ def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count per word over ``documents`` in (doc_id, position) order."""
-    occ = _document_occurrences(spark, data_dir)
+    """Running count per word over ``documents`` in (doc_id, position) order.
+
+    Each document's first word gets its global position, the number of words in all
+    documents before it (a bucketed prefix sum over one row per document). A word's
+    global position then cuts the order into nested ranges of 2**30 and 2**16
+    consecutive words, so a finest bucket never holds more than 65,536 occurrences and
+    a coarse range at most 16,384 finest buckets, however long a document is or however
+    a word is spread.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    lengths = docs.select("doc_id", word_total(F.col("text")).cast("long").alias("_len"))
+    starts = exclusive_prefix_sum(lengths, "doc_id", "_len", "_start").select("doc_id", "_start")
+    occ = explode_words(docs.join(starts, "doc_id"), "text", keep=("doc_id", "_start"))
+    position = F.col("_start") + F.col("pos")
     counted = running_count(
-        occ,
-        "word",
-        ["doc_id", "pos"],
-        fine_bucket=F.expr(f"doc_id div {DOCS_PER_BUCKET}"),
-        coarse_bucket=F.expr(f"doc_id div {DOCS_PER_BUCKET * BUCKETS_PER_RANGE}"),
+        occ, "word", ["doc_id", "pos"], [F.shiftright(position, s) for s in GLOBAL_POSITION_SHIFTS]
     )
     return counted.select("doc_id", F.col("pos").cast("int"), "word", "count")
 

@@ -82,10 +82,10 @@ def test_upsert_matches_a_dictionary_and_is_idempotent(spark, stored, changes):
 @FAST
 @given(st.lists(st.tuples(st.sampled_from("pqr"), st.integers(0, 40)), min_size=1, max_size=40))
 def test_running_count_equals_brute_force(spark, rows):
-    # Unique order per key: (t, i); buckets of 4 and 16 make several fine and coarse ranges.
+    # Unique order per key: (t, i); buckets of 16 and 4 make several coarse and fine ranges.
     data = [(k, t, i) for i, (k, t) in enumerate(rows)]
     df = spark.createDataFrame(data, "k string, t int, i int")
-    got = running_count(df, "k", ["t", "i"], F.floor(F.col("t") / 4), F.floor(F.col("t") / 16))
+    got = running_count(df, "k", ["t", "i"], [F.floor(F.col("t") / 16), F.floor(F.col("t") / 4)])
     result = {(r.k, r.t, r.i): r["count"] for r in got.collect()}
     expected = {}
     for k, t, i in data:

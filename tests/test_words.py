@@ -59,6 +59,20 @@ def test_running_counts_span_many_time_buckets(spark, table_dir):
     assert got == [(i, i + 1) for i in range(200)]
 
 
+def test_running_counts_when_every_record_shares_one_broker_time(spark, table_dir):
+    # A backfill delivered everything with one broker time: order falls to (partition, offset).
+    rows = [record(i // 3, "hot cold hot", partition=i % 3) for i in range(300)]
+    table_dir("sentence_records", rows, TOPIC_ARROW)
+    got = {(r.partition, r.offset, r.pos): r["count"] for r in words.running_word_counts(spark, table_dir.dir).collect()}
+    order = sorted((i % 3, i // 3) for i in range(300))
+    expected = {}
+    for n, (p, o) in enumerate(order):
+        expected[(p, o, 0)] = 2 * n + 1
+        expected[(p, o, 2)] = 2 * n + 2
+        expected[(p, o, 1)] = n + 1
+    assert got == expected
+
+
 def test_bigrams_never_cross_records(spark, table_dir):
     table_dir("sentence_records", [record(0, "a b"), record(1, "c"), record(2, "a b a")], TOPIC_ARROW)
     got = sorted(tuple(r) for r in words.word_bigrams(spark, table_dir.dir).collect())
