@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillflow.functions.parsing import strict_date, strict_timestamp_ntz, strict_timestamp_utc
+from rillflow.operators.records import distinct_records
 
 # Levels that make a parsed record an incident; compared exactly (case-sensitive, untrimmed).
 INCIDENT_LEVELS = ("WARN", "ERROR")
@@ -126,7 +127,7 @@ def summarize_incidents(
     (when ``record_id`` is given) and keep the latest incident and total per address."""
     incidents = filter_incidents(parsed, keep=tuple(dict.fromkeys(order_cols + (record_id or ()))))
     if record_id:
-        incidents = incidents.dropDuplicates(list(record_id))
+        incidents = distinct_records(incidents, record_id)
     return incident_table(incidents, order_cols)
 
 

@@ -18,13 +18,13 @@ BAR_KEY = ("symbol", "trade_date")
 
 
 def distinct_bars(quotes: DataFrame, cols: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (symbol, trade_date); repeated bars are copies and count once.
+    """One row per (symbol, trade_date); repeated bars are whole-row copies and count once.
 
-    Rows are hashed by symbol alone. That one exchange serves the de-duplication and
-    every later per-symbol window or grouping, so they add no shuffle of their own. A
-    symbol holds at most one bar per trading day, so no partition grows with the table.
+    ``distinct`` plans as a hash aggregate with a map-side pass, so even a bar delivered
+    millions of times is collapsed per task before the shuffle; the per-symbol windows
+    that follow then shuffle only distinct bars, at most one per symbol and trading day.
     """
-    return quotes.select(*BAR_KEY, *cols).repartition("symbol").dropDuplicates(list(BAR_KEY))
+    return quotes.select(*BAR_KEY, *cols).distinct()
 
 
 def by_symbol() -> Window:

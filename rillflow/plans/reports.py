@@ -17,8 +17,10 @@ WEB_STAT_KEYS = ("host", "domain", "feature", "date")
 
 
 def distinct_usage(web_stat: DataFrame, cols: tuple[str, ...] = ()) -> DataFrame:
-    """One row per key, projected to the key columns and ``cols``."""
-    return web_stat.select(*WEB_STAT_KEYS, *cols).dropDuplicates(list(WEB_STAT_KEYS))
+    """One row per key, projected to the key columns and ``cols``. Rows with equal keys
+    are whole-row copies, so ``distinct`` (a hash aggregate with a map-side pass) gives
+    the same rows and collapses a heavily repeated row per task before the shuffle."""
+    return web_stat.select(*WEB_STAT_KEYS, *cols).distinct()
 
 
 def _usage(spark: SparkSession, data_dir: str, cols: tuple[str, ...] = ()) -> DataFrame:
