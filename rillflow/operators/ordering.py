@@ -92,10 +92,23 @@ def running_count(
     )
 
 
-def exclusive_prefix_sum(rows: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
+def id_buckets(id_col: Column) -> list[Column]:
+    """Nested buckets of a unique long id, coarsest first: its upper 16, 32 and 48 bits.
+    However sparse or large the ids, a bucket holds at most 2**16 children and a
+    finest bucket at most 2**16 ids, with no sort needed to form them."""
+    return [F.shiftright(id_col, s) for s in (48, 32, 16)]
+
+
+def exclusive_prefix_sum(
+    rows: DataFrame, order_col: str, value_col: str, out_col: str, buckets: list[Column] | None = None
+) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over all rows before this one in
-    ``order_col`` order (unique). Rows are ranked by a range-partitioned sort and summed
-    through nested rank buckets, so no task ever holds the whole table."""
-    ranked = with_rank(rows.withColumn("_all", F.lit(0)), [order_col])
-    summed = running_count(ranked, "_all", [order_col], rank_buckets(F.col("_rank")), weight=value_col)
+    ``order_col`` order (unique). ``buckets`` (see :func:`running_count`) cut that order
+    into bounded nested ranges; without them rows are first ranked by a
+    range-partitioned sort. Either way no task ever holds the whole table."""
+    rows = rows.withColumn("_all", F.lit(0))
+    if buckets is None:
+        rows = with_rank(rows, [order_col])
+        buckets = rank_buckets(F.col("_rank"))
+    summed = running_count(rows, "_all", [order_col], buckets, weight=value_col)
     return summed.withColumn(out_col, F.col("count") - F.col(value_col)).drop("count", "_all", "_rank")

@@ -9,7 +9,7 @@ from rillflow.functions.text import split_words as explode_words
 from rillflow.functions.text import word_total, words
 from rillflow.functions.time import utc_date
 from rillflow.operators import words as ops
-from rillflow.operators.ordering import exclusive_prefix_sum, rank_buckets, running_count, with_rank
+from rillflow.operators.ordering import exclusive_prefix_sum, id_buckets, rank_buckets, running_count, with_rank
 from rillflow.operators.records import distinct_records
 from rillflow.session import work_root
 from rillflow.sources.tables import read_table
@@ -136,7 +136,8 @@ def document_running_word_counts(spark: SparkSession, data_dir: str) -> DataFram
     """Running count per word over ``documents`` in (doc_id, position) order.
 
     Each document's first word gets its global position, the number of words in all
-    documents before it (a bucketed prefix sum over one row per document). A word's
+    documents before it (a prefix sum over one row per document, bucketed by the bits
+    of doc_id). A word's
     global position then cuts the order into nested ranges of 2**30 and 2**16
     consecutive words, so a finest bucket never holds more than 65,536 occurrences and
     a coarse range at most 16,384 finest buckets, however long a document is or however
@@ -144,7 +145,8 @@ def document_running_word_counts(spark: SparkSession, data_dir: str) -> DataFram
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     lengths = docs.select("doc_id", word_total(F.col("text")).cast("long").alias("_len"))
-    starts = exclusive_prefix_sum(lengths, "doc_id", "_len", "_start").select("doc_id", "_start")
+    starts = exclusive_prefix_sum(lengths, "doc_id", "_len", "_start", id_buckets(F.col("doc_id")))
+    starts = starts.select("doc_id", "_start")
     occ = explode_words(docs.join(starts, "doc_id"), "text", keep=("doc_id", "_start"))
     position = F.col("_start") + F.col("pos")
     counted = running_count(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rillflow.functions.text import words
 from rillflow.operators import logs
-from rillflow.operators.ordering import running_count
+from rillflow.operators.ordering import exclusive_prefix_sum, id_buckets, running_count
 from rillflow.operators.tables import upsert
 
 # Java's Character.isWhitespace set: the characters that separate words.
@@ -113,3 +113,17 @@ def test_incident_table_equals_brute_force(spark, events):
             else:
                 expected[a] = (*best[:3], total)
     assert got == {a: (v[1], v[2], v[3]) for a, v in expected.items()}
+
+
+@FAST
+@given(st.dictionaries(st.integers(-(2**62), 2**62), st.integers(0, 1000), min_size=1, max_size=30))
+def test_prefix_sum_equals_brute_force(spark, values):
+    df = spark.createDataFrame(list(values.items()), "id long, v long")
+    expected = {}
+    total = 0
+    for key in sorted(values):
+        expected[key] = total
+        total += values[key]
+    for buckets in (None, id_buckets(F.col("id"))):
+        got = exclusive_prefix_sum(df, "id", "v", "before", buckets)
+        assert {r.id: r.before for r in got.collect()} == expected
