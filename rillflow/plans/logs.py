@@ -215,6 +215,37 @@ def incident_bursts(
     )
 
 
+def address_incident_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per address, the longest run of consecutive log dates (as written in the lines)
+    with at least one incident, with its first and last day; ties go to the earliest run.
+
+    Incidents are reduced to distinct (address, date) pairs with a map-side pass, so the
+    per-address window runs over at most one row per day however hot the address is.
+    Consecutive days share ``date - row number``, which labels each run.
+    """
+    incidents = distinct_records(
+        logs.filter_incidents(_parsed(spark, data_dir), keep=("partition", "offset", "log_date_text")).select(
+            "partition", "offset", "ip_address", "log_date_text"
+        )
+    )
+    days = (
+        incidents.select("ip_address", logs.log_date(incidents).alias("day"))
+        .where(F.col("day").isNotNull())
+        .distinct()
+    )
+    run = F.date_sub(F.col("day"), F.row_number().over(Window.partitionBy("ip_address").orderBy("day")))
+    runs = days.withColumn("_run", run).groupBy("ip_address", "_run").agg(
+        F.count(F.lit(1)).alias("streak_days"), F.min("day").alias("first_day"), F.max("day").alias("last_day")
+    )
+    best = runs.groupBy("ip_address").agg(
+        F.max_by(
+            F.struct("streak_days", "first_day", "last_day"),
+            F.struct(F.col("streak_days"), -F.unix_date("first_day")),
+        ).alias("_best")
+    )
+    return best.select("ip_address", "_best.streak_days", "_best.first_day", "_best.last_day")
+
+
 def incident_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident details with every run of ASCII digits masked as ``#``, counted per level."""
     incidents = _incidents(spark, data_dir)
@@ -432,6 +463,15 @@ DEDUP_LOG_RECORDS_SQL = """
 SELECT DISTINCT topic, partition, "offset", key, value, ts FROM log_records
 """
 
+ADDRESS_INCIDENT_STREAKS_SQL = _LOG_PIECES_SQL + """,
+d AS (SELECT DISTINCT ip_address, log_date AS day FROM parsed WHERE is_incident AND log_date IS NOT NULL),
+r AS (SELECT ip_address, day, day - CAST(row_number() OVER (PARTITION BY ip_address ORDER BY day) AS INTEGER) AS run FROM d),
+g AS (SELECT ip_address, count(*)::BIGINT AS streak_days, min(day) AS first_day, max(day) AS last_day
+      FROM r GROUP BY ip_address, run)
+SELECT ip_address, streak_days, first_day, last_day FROM g
+QUALIFY row_number() OVER (PARTITION BY ip_address ORDER BY streak_days DESC, first_day) = 1
+"""
+
 REDELIVERED_RECORDS_SQL = """
 SELECT topic, partition, "offset", count(*)::BIGINT AS copies FROM (
   SELECT topic, partition, "offset" FROM log_records

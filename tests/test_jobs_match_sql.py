@@ -84,6 +84,7 @@ CASES = {
     "db_heavy_usage": (reports.db_heavy_usage, reports.DB_HEAVY_USAGE_SQL),
     "land_log_topic": (streams.land_log_topic, streams.LAND_LOG_TOPIC_SQL),
     "web_stat_revision_log": (ingest.web_stat_revision_log, ingest.WEB_STAT_REVISION_LOG_SQL),
+    "address_incident_streaks": (logs.address_incident_streaks, logs.ADDRESS_INCIDENT_STREAKS_SQL),
     "domain_case_variants": (reports.domain_case_variants, reports.DOMAIN_CASE_VARIANTS_SQL),
     "symbol_quote_coverage": (quotes.symbol_quote_coverage, quotes.SYMBOL_QUOTE_COVERAGE_SQL),
 }

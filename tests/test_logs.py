@@ -135,3 +135,12 @@ def test_late_records_and_negative_lag(spark, table_dir):
         TOPIC_ARROW,
     )
     assert rows(logs.late_log_records(spark, table_dir.dir), "offset", "lag_seconds") == [(0, 7200.0)]
+
+
+def test_incident_streaks_pick_the_longest_run_and_the_earliest_on_ties(spark, table_dir):
+    dates = ["2026-03-01", "2026-03-02", "2026-03-04", "2026-03-05", "2026-03-07"]
+    rows = [record(i, line("8.8.8.8", "ERROR", "x", date=d)) for i, d in enumerate(dates)]
+    rows.append(record(9, line("8.8.8.8", "INFO", "x", date="2026-03-03")))  # not an incident
+    table_dir("log_records", rows, TOPIC_ARROW)
+    got = [tuple(r) for r in logs.address_incident_streaks(spark, table_dir.dir).collect()]
+    assert got == [("8.8.8.8", 2, dt.date(2026, 3, 1), dt.date(2026, 3, 2))]
