@@ -36,7 +36,7 @@ def words(text: Column) -> Column:
 
 def word_total(text: Column) -> Column:
     """Number of words in ``text``; null and blank text count 0."""
-    return F.coalesce(F.size(words(text)), F.lit(0))
+    return F.coalesce(F.array_size(words(text)), F.lit(0))
 
 
 def split_words(rows: DataFrame, text_col: str, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:

@@ -56,7 +56,7 @@ def log_rejects(records: DataFrame, value_col: str = "value", keep: tuple[str, .
 
     ``missing``: null value or no non-empty piece; ``too_few_fields``: one to four pieces.
     """
-    n = F.coalesce(F.size(log_pieces(F.col(value_col))), F.lit(0))
+    n = F.coalesce(F.array_size(log_pieces(F.col(value_col))), F.lit(0))
     reason = F.when(n == 0, F.lit("missing")).when(n < MIN_PIECES, F.lit("too_few_fields"))
     return records.select(*keep, reason.alias("reason"), F.col(value_col).alias("raw")).where(
         F.col("reason").isNotNull()

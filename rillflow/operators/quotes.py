@@ -37,7 +37,7 @@ def with_returns(bars: DataFrame) -> DataFrame:
     """Add ``prev_close`` (previous bar's close; missing days skipped) and ``daily_return``."""
     prev = F.lag("close").over(by_symbol())
     return bars.withColumn("prev_close", prev).withColumn(
-        "daily_return", F.col("close").cast("double") / F.col("prev_close").cast("double") - F.lit(1.0)
+        "daily_return", F.try_divide(F.col("close").cast("double"), F.col("prev_close").cast("double")) - F.lit(1.0)
     )
 
 
@@ -88,16 +88,19 @@ def _block_gram(pdf: pd.DataFrame, min_common: int) -> pd.DataFrame:
         corr = cov / np.sqrt(var_x * var_y)
     corr = np.clip(corr, -1.0, 1.0)
     a_idx, b_idx = np.nonzero(n >= min_common)
-    rows = []
-    for a, b in zip(a_idx, b_idx):
-        sa, sb = left[a], right[b]
-        if not sa < sb:
-            continue
-        value = None if (flat_x[a, b] or flat_y[a, b]) else float(corr[a, b])
-        rows.append((sa, sb, int(n[a, b]), value))
-    if not rows:
-        return empty
-    return pd.DataFrame(rows, columns=["symbol_a", "symbol_b", "common_days", "correlation"])
+    first, second = np.array(left, object)[a_idx], np.array(right, object)[b_idx]
+    flat = flat_x[a_idx, b_idx] | flat_y[a_idx, b_idx]
+    pairs = pd.DataFrame(
+        {
+            "symbol_a": np.minimum(first, second),
+            "symbol_b": np.maximum(first, second),
+            "common_days": n[a_idx, b_idx].astype("int64"),
+            "correlation": np.where(flat, np.nan, corr[a_idx, b_idx]),
+        }
+    )
+    # Within one block each pair comes up in both orders, and each symbol with itself.
+    pairs = pairs[first < second] if bi == bj else pairs
+    return pairs.astype({"correlation": object}).where(pairs.notna(), None)
 
 
 def pairwise_correlation(returns: DataFrame, min_common: int = 60, block_size: int = 256) -> DataFrame:
@@ -130,7 +133,7 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
     upto = by_symbol().rowsBetween(Window.unboundedPreceding, 0)
     with_peak = bars.withColumn("_peak", F.max("close").over(upto))
     with_dd = with_peak.withColumn(
-        "_dd", F.lit(1.0) - F.col("close").cast("double") / F.col("_peak").cast("double")
+        "_dd", F.coalesce(F.lit(1.0) - F.try_divide(F.col("close").cast("double"), F.col("_peak").cast("double")), F.lit(0.0))
     ).withColumn("_peak_since", F.min("trade_date").over(Window.partitionBy("symbol", "_peak")))
     worst = with_dd.groupBy("symbol").agg(
         F.max("_dd").alias("max_drawdown"),

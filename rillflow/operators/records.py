@@ -13,34 +13,21 @@ def distinct_records(records: DataFrame, record_id: tuple[str, ...] = ("partitio
     so the shuffle carries only those. In batch, copies are whole-row equal, so a plain
     ``distinct`` plans as a hash aggregate with a map-side pass that drops local copies
     before the shuffle (dropping by id alone would sort and carry ``first`` of every
-    text column). A stream goes through :func:`distinct_stream_records`, which needs
-    the broker time ``ts`` among the columns.
+    text column). A stream goes through :func:`distinct_stream_records`.
     """
     if records.isStreaming:
         return distinct_stream_records(records, record_id)
     return records.distinct()
 
 
-# How far behind the newest broker time a record that is not a redelivered copy may
-# still arrive on a stream, for example across topic partitions read at different paces.
-REDELIVERY_HORIZON = "1 day"
+def distinct_stream_records(records: DataFrame, record_id: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Streaming records with redelivered copies removed.
 
-
-def distinct_stream_records(
-    records: DataFrame,
-    record_id: tuple[str, ...] = ("partition", "offset"),
-    time_col: str = "ts",
-    horizon: str = REDELIVERY_HORIZON,
-) -> DataFrame:
-    """Streaming records with redelivered copies removed, keeping ids as state for only
-    ``horizon`` of broker time instead of for the life of the topic.
-
-    A copy carries its original's broker time, so a copy arriving within the horizon
-    meets the original's id in the state store, and one arriving later is older than
-    the watermark and is dropped as late: either way it counts once. The horizon only
-    has to cover how far behind the newest broker time a new record can arrive.
+    The state store keeps the id of every record seen, so a new record counts however far
+    its partition lags behind the others, and a copy never does. Filter the stream before
+    calling this, so that only ids of records that matter are kept.
     """
-    return records.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark(list(record_id))
+    return records.dropDuplicates(list(record_id))
 
 
 def redelivered(records: DataFrame, record_id: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:

@@ -97,13 +97,15 @@ def incidents_by_day_level(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _incident_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address of each distinct incident; the shuffle carries no message text."""
+    found = logs.filter_incidents(_parsed(spark, data_dir), keep=("partition", "offset"))
+    return distinct_records(found.select("partition", "offset", "ip_address"))
+
+
 def top_incident_addresses(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` addresses with the most incidents, ties by address."""
-    counts = (
-        _incidents(spark, data_dir)
-        .groupBy("ip_address")
-        .agg(F.count(F.lit(1)).alias("incidents"))
-    )
+    counts = _incident_addresses(spark, data_dir).groupBy("ip_address").agg(F.count(F.lit(1)).alias("incidents"))
     # orderBy + limit plans as a per-partition top-k merged once, never a global sort.
     top = counts.orderBy(F.col("incidents").desc(), F.col("ip_address").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("incidents").desc(), F.col("ip_address").asc()))
@@ -144,7 +146,7 @@ def address_first_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
 def address_prefix_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents rolled up by the first and the first two dotted parts of the address."""
     ip = F.col("ip_address")
-    incidents = _incidents(spark, data_dir).select(
+    incidents = _incident_addresses(spark, data_dir).select(
         F.substring_index(ip, ".", 1).alias("p1"),
         F.when(F.size(F.split(ip, r"\.")) >= 3, F.substring_index(ip, ".", 2)).alias("p2"),
     )

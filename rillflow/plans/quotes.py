@@ -221,27 +221,30 @@ def orphan_quote_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_return_forecast(spark: SparkSession, data_dir: str, min_days: int = 20) -> DataFrame:
-    """Next-day return forecast per symbol from a least-squares AR(1) model
+    """Next-day return forecast of every quoted symbol from a least-squares AR(1) model
     ``r[t] = intercept + slope * r[t-1]`` fitted on all of the symbol's past returns.
+    Symbols with fewer than ``min_days`` pairs of returns take the model fitted on all
+    symbols together; one without any return yet counts as having a last return of 0.
 
     The fit needs only five sums per symbol, combined map-side, so training is one
     aggregation; the last known return comes from the same pass via ``max_by``.
     """
-    rets = _returns(spark, data_dir).where(F.col("daily_return").isNotNull())
-    pairs = rets.withColumn("_x", F.lag("daily_return").over(ops.by_symbol())).where(F.col("_x").isNotNull())
-    sums = pairs.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("training_days"),
-        F.sum("_x").alias("_sx"),
-        F.sum("daily_return").alias("_sy"),
-        F.sum(F.col("_x") * F.col("_x")).alias("_sxx"),
-        F.sum(F.col("_x") * F.col("daily_return")).alias("_sxy"),
-        F.max_by(F.struct("trade_date", "daily_return"), "trade_date").alias("_last"),
+    rets = _returns(spark, data_dir).withColumn("_before", F.lag("daily_return").over(ops.by_symbol()))
+    paired = F.col("_before").isNotNull() & F.col("daily_return").isNotNull()
+    x, y = (F.when(paired, F.col(c)) for c in ("_before", "daily_return"))
+    terms = {"training_days": F.count(x), "_sx": F.sum(x), "_sy": F.sum(y), "_sxx": F.sum(x * x), "_sxy": F.sum(x * y)}
+    sums = rets.groupBy("symbol").agg(
+        *(F.coalesce(term, F.lit(0)).alias(name) for name, term in terms.items()),
+        F.max_by(F.struct("trade_date", F.coalesce("daily_return", F.lit(0.0)).alias("daily_return")), "trade_date").alias("_last"),
+    )
+    sums = sums.crossJoin(F.broadcast(sums.agg(*(F.sum(name).alias(f"_all{name}") for name in terms))))  # one row
+    n, sx, sy, sxx, sxy = (
+        F.when(F.col("training_days") >= min_days, F.col(name)).otherwise(F.col(f"_all{name}")).cast("double") for name in terms
     )
-    n = F.col("training_days").cast("double")
-    denom = n * F.col("_sxx") - F.col("_sx") * F.col("_sx")
-    slope = F.when(denom > 0, (n * F.col("_sxy") - F.col("_sx") * F.col("_sy")) / denom).otherwise(F.lit(0.0))
-    fitted = sums.where(F.col("training_days") >= min_days).withColumn("slope", slope).withColumn(
-        "intercept", (F.col("_sy") - F.col("slope") * F.col("_sx")) / n
+    denom = n * sxx - sx * sx
+    slope = F.when(denom > 0, (n * sxy - sx * sy) / denom).otherwise(F.lit(0.0))
+    fitted = sums.withColumn("slope", slope).withColumn(
+        "intercept", F.coalesce(F.try_divide(sy - F.col("slope") * sx, n), F.lit(0.0))
     )
     last = F.col("_last.trade_date")
     next_day = F.when(F.dayofweek(last) == 6, F.date_add(last, 3)).when(

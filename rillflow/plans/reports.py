@@ -138,14 +138,16 @@ def usage_percentiles_approx(spark: SparkSession, data_dir: str, accuracy: int =
 
 
 def core_db_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pearson correlation of CPU and database usage per domain over rows with both."""
-    rows = _usage(spark, data_dir, ("core", "db")).where(F.col("core").isNotNull() & F.col("db").isNotNull())
-    agg = rows.groupBy("domain").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.corr(F.col("core").cast("double"), F.col("db").cast("double")).alias("_r"),
-    )
-    r = F.col("_r")
-    return agg.select("domain", "pairs", F.when((F.col("pairs") >= 2) & ~F.isnan(r), r).alias("correlation"))
+    """Pearson correlation of CPU and database usage per domain over rows with both; null
+    where there are fewer than two such rows or one of the two never varies."""
+    return usage_correlation(_usage(spark, data_dir, ("core", "db")))
+
+
+def usage_correlation(usage: DataFrame) -> DataFrame:
+    both = F.col("core").isNotNull() & F.col("db").isNotNull()
+    core, db = (F.when(both, F.col(c).cast("double")) for c in ("core", "db"))
+    r = F.try_divide(F.covar_pop(core, db), F.stddev_pop(core) * F.stddev_pop(db))
+    return usage.groupBy("domain").agg(F.count_if(both).alias("pairs"), r.alias("correlation"))
 
 
 def usage_outliers(spark: SparkSession, data_dir: str, sigmas: float = 3.0) -> DataFrame:
@@ -207,8 +209,9 @@ QUALIFY row_number() OVER (PARTITION BY domain, day ORDER BY total_core DESC NUL
 """
 
 CORE_DB_CORRELATION_SQL = _USAGE_SQL + """,
-c AS (SELECT domain, count(*)::BIGINT AS pairs, corr(core, db) AS r, var_pop(core) AS vx, var_pop(db) AS vy
-      FROM u WHERE core IS NOT NULL AND db IS NOT NULL GROUP BY domain)
+b AS (SELECT domain, CASE WHEN db IS NOT NULL THEN core END AS core, CASE WHEN core IS NOT NULL THEN db END AS db FROM u),
+c AS (SELECT domain, count(core)::BIGINT AS pairs, corr(core, db) AS r, var_pop(core) AS vx, var_pop(db) AS vy
+      FROM b GROUP BY domain)
 SELECT domain, pairs, CASE WHEN pairs >= 2 AND vx > 0 AND vy > 0 THEN r END AS correlation FROM c
 """
 

@@ -93,9 +93,11 @@ def windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def log_incident_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log topic as a stream into the incident table and the outgoing feed; returns the table."""
+    """Log topic as a stream into the incident table, the outgoing feed and a folder of
+    rejects; returns the table."""
     records = topic_file_stream(spark, table_path(data_dir, "log_records"))
-    sink = jobs.log_incident_stream(records, _run(spark, "incident_table"), _run(spark, "incident_feed"))
+    runs = (_run(spark, name) for name in ("incident_table", "incident_feed", "log_rejects"))
+    sink = jobs.log_incident_stream(records, *runs)
     return sink.current(spark)
 
 

@@ -88,10 +88,15 @@ def running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("partition", "offset", F.col("pos").cast("int"), "word", "count")
 
 
+def _lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each distinct sentence record, counted before the shuffle that removes copies."""
+    records = read_table(spark, data_dir, SENTENCE_TABLE)
+    return distinct_records(records.select("partition", "offset", "ts", word_total(F.col("value")).alias("_n")))
+
+
 def sentence_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day of arrival: records, words, mean and longest record length in words."""
-    recs = _records(spark, data_dir, ("partition", "offset", "ts", "value"))
-    per = recs.select(utc_date(F.col("ts")).alias("day"), word_total(F.col("value")).alias("_n"))
+    per = _lengths(spark, data_dir).select(utc_date(F.col("ts")).alias("day"), "_n")
     return per.groupBy("day").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum("_n").cast("long").alias("words"),
@@ -102,7 +107,7 @@ def sentence_stats_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def words_per_record_quantiles_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile of words per record (rank error 1/accuracy)."""
-    per = _records(spark, data_dir).select(word_total(F.col("value")).alias("n"))
+    per = _lengths(spark, data_dir).select(F.col("_n").alias("n"))
     q = F.percentile_approx("n", [0.5, 0.9, 0.99], accuracy)
     return per.agg(q.alias("_q")).select(
         F.col("_q")[0].cast("int").alias("p50"),

@@ -23,8 +23,7 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Redelivery state is evicted as the broker-time watermark moves; on a live stream
-    # new data moves it, so batches that only advance the watermark are not run.
+    # No job drops state by time, so batches without new data would have nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 

@@ -23,7 +23,11 @@ def parse_documents(docs: DataFrame, body_col: str = "body", field: str = "users
     """Add ``_doc`` (the parsed document) and ``_status``: ``unparsable`` when the body is
     not one valid JSON document, ``no_users`` when it is not an object with a ``field``
     array, else ``ok`` (an empty array included)."""
-    doc = F.try_parse_json(F.col(body_col))
+    # The parser stops at the end of the first value. Inside both kinds of bracket, anything
+    # that follows it is an error.
+    body = F.col(body_col)
+    in_object, in_array = (F.try_parse_json(F.concat(F.lit(a), body, F.lit(b))) for a, b in (('{"a":', "}"), ("[", "]")))
+    doc = F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.a", "variant"))
     members = F.try_variant_get(F.col("_doc"), f"$.{field}", "variant")
     status = (
         F.when(F.col("_doc").isNull(), F.lit("unparsable"))

@@ -2,10 +2,10 @@
 
 Each job takes a streaming DataFrame of topic records, a checkpoint folder and output
 folders. Runs are bounded with ``trigger(availableNow=True)`` here; a live deployment
-passes a processing-time trigger instead. Redelivered copies are dropped by record id
-with a watermark on broker time, so the id state covers a bounded horizon (see
+passes a processing-time trigger instead. Redelivered copies are dropped by record id,
+with every id kept as state (see
 :func:`rillflow.operators.records.distinct_stream_records`). Aggregations set no
-watermark of their own on event time: every record counts however late its line's
+watermark on event time: every record counts however late its line's
 time is, so their state is kept for every key (the RocksDB state store holds it).
 """
 
@@ -113,19 +113,32 @@ def running_count_stream(records: DataFrame, run: StreamRun) -> DataFrame:
 
 
 def _incidents(records: DataFrame) -> DataFrame:
-    parsed = logs.parse_logs(_distinct_records(records, ["value"]))
-    return logs.filter_incidents(parsed, keep=("ts", "partition", "offset"))
+    """Distinct incidents; copies are removed last, so only incidents enter the state."""
+    parsed = logs.parse_logs(records.select("partition", "offset", "ts", "value"))
+    return distinct_stream_records(logs.filter_incidents(parsed, keep=("ts", "partition", "offset")))
 
 
-def log_incident_stream(records: DataFrame, table_run: StreamRun, feed_run: StreamRun) -> KeyedSnapshotSink:
-    """The whole log job: parse, keep WARN and ERROR, keep the incident table per address
-    and publish every incident to the outgoing feed.
+def log_reject_stream(records: DataFrame, run: StreamRun) -> None:
+    """Append records that do not parse, with their reason, to Parquet files at ``run.output``."""
+    rejects = distinct_stream_records(logs.log_rejects(records.select("partition", "offset", "value")))
+    writer = rejects.writeStream.outputMode("append").format("parquet").option("path", run.output)
+    query = run.trigger(writer.option("checkpointLocation", run.checkpoint)).queryName("log_rejects").start()
+    if run.available_now:
+        query.awaitTermination()
+
+
+def log_incident_stream(
+    records: DataFrame, table_run: StreamRun, feed_run: StreamRun, reject_run: StreamRun
+) -> KeyedSnapshotSink:
+    """The whole log job: parse, set rejects aside, keep WARN and ERROR, keep the incident
+    table per address and publish every incident to the outgoing feed.
 
-    Two queries with separate checkpoints read the same source: the table branch
+    Three queries with separate checkpoints read the same source: the table branch
     aggregates (one shuffle on address), the feed branch appends formatted records to
     a Parquet folder with the columns of a topic record (no shuffle beyond the
     de-duplication). Returns the incident table's sink.
     """
+    log_reject_stream(records, reject_run)
     incidents = _incidents(records)
     feed = logs.format_incidents(incidents, keep=("partition", "offset"))
     feed_writer = (
@@ -145,10 +158,11 @@ def log_incident_stream(records: DataFrame, table_run: StreamRun, feed_run: Stre
 def hourly_incident_stream(records: DataFrame, run: StreamRun, width: str = "1 hour") -> KeyedSnapshotSink:
     """Incidents per level in ``width`` event-time windows (zone-free, end exclusive);
     late records are counted into their own window."""
-    parsed = logs.parse_logs(_distinct_records(records, ["value"]))
+    parsed = logs.parse_logs(records.select("partition", "offset", "value"))
     incidents = parsed.select(
         "partition", "offset", logs.event_time(parsed).alias("event_time"), F.col("message_type").alias("type")
     ).where(logs.is_incident(F.col("type")) & F.col("event_time").isNotNull())
+    incidents = distinct_stream_records(incidents)
     agg = incidents.groupBy(F.window("event_time", width).alias("w"), "type").agg(
         F.count(F.lit(1)).alias("incidents")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "type", "incidents")

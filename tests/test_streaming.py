@@ -68,13 +68,15 @@ def test_incident_job_table_and_feed(spark, tmp_path):
     src = str(tmp_path / "src")
     write_file(src, "1.parquet", [log(0, "1.1.1.1", "ERROR", "boom", 0), log(1, "2.2.2.2", "INFO", "fine", 1)])
     write_file(src, "2.parquet", [log(2, "1.1.1.1", "WARN", "slow", 2), log(3, "1.1.1.1", "INFO", "ok", 3)])
-    table_run, feed_run = run(tmp_path, "table"), run(tmp_path, "feed")
+    broken = {**log(9, "", "", "", 3), "value": "no fields"}
+    write_file(src, "2b.parquet", [broken, {**broken, "offset": 10, "value": None}, broken])
+    table_run, feed_run, reject_run = (run(tmp_path, name) for name in ("table", "feed", "rejects"))
     stream = topic_file_stream(spark, src, max_files_per_trigger=1)
-    sink = jobs.log_incident_stream(stream, table_run, feed_run)
+    sink = jobs.log_incident_stream(stream, table_run, feed_run, reject_run)
     assert [tuple(x) for x in sink.current(spark).collect()] == [("1.1.1.1", "WARN", "slow", 2)]
     # Restart with a replayed incident and a new one.
     write_file(src, "3.parquet", [log(2, "1.1.1.1", "WARN", "slow", 2), log(4, "3.3.3.3", "ERROR", "down", 4)])
-    sink = jobs.log_incident_stream(topic_file_stream(spark, src, max_files_per_trigger=1), table_run, feed_run)
+    sink = jobs.log_incident_stream(topic_file_stream(spark, src, max_files_per_trigger=1), table_run, feed_run, reject_run)
     assert sorted(tuple(x) for x in sink.current(spark).collect()) == [
         ("1.1.1.1", "WARN", "slow", 2),
         ("3.3.3.3", "ERROR", "down", 1),
@@ -85,6 +87,8 @@ def test_incident_job_table_and_feed(spark, tmp_path):
         (2, "1.1.1.1", "1.1.1.1\tWARN\tslow"),
         (4, "3.3.3.3", "3.3.3.3\tERROR\tdown"),
     ]
+    rejects = sorted((x.offset, x.reason) for x in spark.read.parquet(reject_run.output).collect())
+    assert rejects == [(9, "too_few_fields"), (10, "missing")]
 
 
 def test_hourly_windows_count_late_records(spark, tmp_path):
@@ -99,15 +103,16 @@ def test_hourly_windows_count_late_records(spark, tmp_path):
     assert got == [(dt.datetime(2026, 3, 1, 12), "ERROR", 2), (dt.datetime(2026, 3, 1, 12), "WARN", 1)]
 
 
-def test_copy_arriving_after_the_horizon_still_counts_once(spark, tmp_path):
+def test_lagging_partition_and_late_copies(spark, tmp_path):
     src = str(tmp_path / "src")
+    days = 24 * 60
     write_file(src, "1.parquet", [sentence(0, "a")])
-    # Two days later the broker time has moved past the one-day horizon.
-    write_file(src, "2.parquet", [sentence(1, "b", minutes=2 * 24 * 60)])
-    # A copy of the first record arrives last; it carries the original's broker time.
-    write_file(src, "3.parquet", [sentence(0, "a"), sentence(2, "c", minutes=2 * 24 * 60 + 1)])
+    write_file(src, "2.parquet", [sentence(1, "b", minutes=9 * days)])
+    # A new record that is days older than the newest one counts; copies never do.
+    write_file(src, "3.parquet", [sentence(2, "c", minutes=days), sentence(0, "a")])
+    write_file(src, "4.parquet", [sentence(3, "b", minutes=2), sentence(1, "b", minutes=9 * days)])
     sink = jobs.word_count_stream(topic_file_stream(spark, src, max_files_per_trigger=1), run(tmp_path, "late"))
-    assert sorted(tuple(x) for x in sink.current(spark).collect()) == [("a", 1), ("b", 1), ("c", 1)]
+    assert sorted(tuple(x) for x in sink.current(spark).collect()) == [("a", 1), ("b", 2), ("c", 1)]
 
 
 def test_snapshot_sink_compacts_without_changing_the_table(spark, tmp_path):
