@@ -207,6 +207,16 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     return sorted_pieces.mapInArrow(search, ", ".join(f"{n} long" for n in names))
 
 
+def merged(spans: pa.ListScalar) -> tuple[list[int], list[int]]:
+    """Begins and ends of the runs that sorted spans (start, length) cover together."""
+    if not spans.is_valid or not len(spans.values):
+        return [], []
+    start, length = (part.to_numpy(zero_copy_only=False) for part in spans.values.flatten())
+    reach = np.maximum.accumulate(start + length)
+    first = np.flatnonzero(np.append(True, start[1:] > reach[:-1]))
+    return start[first].tolist(), reach[np.append(first[1:], len(start)) - 1].tolist()
+
+
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``doc_id``, ``kept`` (binary: the text's bytes outside repeated passages), ``n_bytes``,
     ``n_removed`` and ``n_spans`` of each row; see :func:`repeated_passages`."""
@@ -216,14 +226,14 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
         for doc_id, text, found in zip(*(batch.column(c) for c in ("doc_id", "text", "spans"))):
-            data, kept, at, n_spans = (text.as_py() or "").encode(), [], 0, 0
-            for span in found.as_py() or []:
-                if span["start"] > at or not n_spans:
-                    kept.append(data[at : span["start"]])
-                    n_spans += 1
-                at = max(at, span["start"] + span["length"])
+            data, kept, at = (text.as_py() or "").encode(), [], 0
+            begins, ends = merged(found)
+            for begin, end in zip(begins, ends):
+                kept.append(data[at:begin])
+                at = end
             rest = b"".join([*kept, data[at:]])
-            yield {"doc_id": pa.array([doc_id.as_py()], pa.int64()), "kept": [rest], "n_bytes": [len(data)], "n_removed": [len(data) - len(rest)], "n_spans": [n_spans]}
+            counts = {"n_bytes": [len(data)], "n_removed": [len(data) - len(rest)], "n_spans": [len(begins)]}
+            yield {"doc_id": pa.array([doc_id.as_py()], pa.int64()), "kept": [rest]} | counts
 
     joined = texts.join(spans, texts.doc_id == spans._id, "left").select("doc_id", "text", "spans")
     return map_arrow(joined, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long", cut)
