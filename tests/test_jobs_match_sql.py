@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from rillflow.plans import ingest, logs, quotes, reports, streams, words
+from rillflow.plans import ingest, logs, monitoring, quotes, reports, streams, words
 from tests.duckdb_check import differences, duckdb_over
 
 CASES = {
@@ -87,6 +87,12 @@ CASES = {
     "address_incident_streaks": (logs.address_incident_streaks, logs.ADDRESS_INCIDENT_STREAKS_SQL),
     "domain_case_variants": (reports.domain_case_variants, reports.DOMAIN_CASE_VARIANTS_SQL),
     "symbol_quote_coverage": (quotes.symbol_quote_coverage, quotes.SYMBOL_QUOTE_COVERAGE_SQL),
+    "daily_operations_report": (monitoring.daily_operations_report, monitoring.DAILY_OPERATIONS_REPORT_SQL),
+    "feed_round_trip_audit": (monitoring.feed_round_trip_audit, monitoring.FEED_ROUND_TRIP_AUDIT_SQL),
+    "warnings_before_errors": (monitoring.warnings_before_errors, monitoring.WARNINGS_BEFORE_ERRORS_SQL),
+    "trending_words_daily": (monitoring.trending_words_daily, monitoring.TRENDING_WORDS_DAILY_SQL),
+    "quote_company_as_of": (monitoring.quote_company_as_of, monitoring.QUOTE_COMPANY_AS_OF_SQL),
+    "quote_index_daily": (monitoring.quote_index_daily, monitoring.QUOTE_INDEX_DAILY_SQL),
 }
 
 
