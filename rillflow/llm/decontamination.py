@@ -36,21 +36,30 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def word_bits(words: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    """Running number of ones per hash bit before each word; row ``i`` covers ``i`` words."""
-    for w in set(words).difference(known):
-        known[w] = xxhash.xxh64_intdigest(w)
+class WordHashes(dict[bytes, int]):
+    """Hash of each word, worked out when the word is first met."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = found = xxhash.xxh64_intdigest(word)
+        return found
+
+
+def word_bits(words: list[bytes], known: WordHashes, longest: int) -> np.ndarray:
+    """Running number of ones per hash bit before each word; row ``i`` covers ``i`` words.
+
+    The numbers may wrap around: differences over up to ``longest`` words stay right."""
+    kind = np.uint16 if longest < 2**16 else np.uint32
     hashes = np.fromiter(map(known.__getitem__, words), "<u8", len(words))
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    sums = np.zeros((len(words) + 1, 64), np.int32)
-    np.cumsum(bits, axis=0, dtype=np.int32, out=sums[1:])
+    sums = np.zeros((len(words) + 1, 64), kind)
+    np.cumsum(bits, axis=0, dtype=kind, out=sums[1:])
     return sums
 
 
 def window_prints(sums: np.ndarray, size: int) -> np.ndarray:
     """SimHash of each ``size`` neighbouring words."""
     ones = sums[size:] - sums[:-size]
-    return np.packbits(2 * ones > size, axis=1, bitorder="little").view("<u8").ravel()
+    return np.packbits(ones > size // 2, axis=1, bitorder="little").view("<u8").ravel()
 
 
 def similarity(a: list[bytes], b: list[bytes]) -> float:
@@ -77,7 +86,7 @@ class ItemIndex:
         for i, (_, words) in enumerate(self.items):
             if words:
                 size = len(words) if len(words) < 15 else 15 * 2 ** int(np.log2(len(words) / 15))
-                prints = window_prints(word_bits(words, {}), size)
+                prints = window_prints(word_bits(words, WordHashes(), size), size)
                 for start in {0, len(words) - size}:
                     members.setdefault(size, []).append((int(prints[start]), Window(i, start)))
         for size, found in members.items():
@@ -89,11 +98,11 @@ class ItemIndex:
                 tables.append(table)
             self.classes[size] = prints, [w for _, w in found], tables
 
-    def search(self, text: str | None, known: dict[bytes, int]) -> list[dict[str, object]]:
+    def search(self, text: str | None, known: WordHashes) -> list[dict[str, object]]:
         """Items of which the text holds a passage that is similar enough, each at its best place."""
         words = words_of(text)
         best: dict[int, tuple[float, int]] = {}
-        sums = word_bits(words, known)
+        sums = word_bits(words, known, max(self.classes, default=0))
         for size, (prints, windows, tables) in self.classes.items():
             if len(words) < size:
                 continue
@@ -134,7 +143,7 @@ def search_with(index: ItemIndex) -> Callable[[Column], Column]:
 
     @F.arrow_udf(FOUND)
     def search(texts: pa.Array) -> pa.Array:
-        known: dict[bytes, int] = {}
+        known = WordHashes()
         return pa.array([index.search(t.as_py(), known) for t in texts], kind)
 
     return search
