@@ -66,5 +66,14 @@ def test_language_scores_equal_plain_counts(spark):
         return round(sum(parts) / len(parts), 9) if parts else None
 
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = {r.doc_id: None if r.score is None else round(r.score, 9) for r in language_model.backoff_scores(docs).collect()}
-    assert found == {k: score(ws) for k, ws in words.items()}
+    for block_words in (1, 4, 1000):
+        rows = language_model.backoff_scores(docs, block_words=block_words).collect()
+        assert {r.doc_id: None if r.score is None else round(r.score, 9) for r in rows} == {k: score(ws) for k, ws in words.items()}
+        assert {r.doc_id: r.n_words for r in rows} == {k: len(ws) for k, ws in words.items()}
+
+
+def test_language_scores_of_odd_rows(spark):
+    assert language_model.backoff_scores(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    docs = spark.createDataFrame([(1, "a b", 0), (1, "a b", 1), (None, "a b", 2), (None, None, 3)], "doc_id long, text string, block int")
+    found = {r.doc_id: (r.n_words, r.n_seen) for r in language_model.backoff_scores(docs).collect()}
+    assert found == {1: (4, 2), None: (2, 1)}
