@@ -5,7 +5,9 @@ A deployment passes a live source and a processing-time trigger instead."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rillflow.operators.logs import is_incident
 from rillflow.operators.tables import KeyedTable
 from rillflow.plans import ingest
 from rillflow.plans import logs as log_plans
@@ -101,6 +103,25 @@ def log_incident_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.current(spark)
 
 
+def archive_account(archive: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Per ``day``: ``records``, of these ``parsed`` and ``rejected``, and the ``incidents`` among the parsed."""
+    parsed = archive.select("day", F.lit(1).alias("parsed"), is_incident(F.col("message_type")).cast("int").alias("incident"))
+    rejected = quarantine.select("day", F.lit(0).alias("parsed"), F.lit(0).alias("incident"))
+    return parsed.unionByName(rejected).groupBy("day").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.sum("parsed").alias("parsed"),
+        F.sum(1 - F.col("parsed")).alias("rejected"),
+        F.sum("incident").alias("incidents"),
+    )
+
+
+def log_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log topic as a stream into an archive of parsed records and a quarantine, both
+    divided by day; returns the daily account of all records from the two tables."""
+    records = topic_file_stream(spark, table_path(data_dir, "log_records"))
+    return archive_account(*jobs.log_archive_stream(records, _run(spark, "log_archive"), _run(spark, "log_quarantine")))
+
+
 def hourly_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming incidents per level in one-hour event-time windows."""
     records = topic_file_stream(spark, table_path(data_dir, "log_records"))
@@ -116,6 +137,17 @@ SELECT topic, partition, "offset", key, value, ts FROM log_records
 
 LOG_INCIDENT_JOB_SQL = log_plans.INCIDENT_SUMMARY_SQL
 
+LOG_ARCHIVE_JOB_SQL = """
+WITH r AS (
+  SELECT DISTINCT topic, partition, "offset", ts, list_filter(string_split(value, chr(9)), lambda x: x <> '') AS pieces FROM log_records
+)
+SELECT (ts AT TIME ZONE 'UTC')::DATE AS day, count(*)::BIGINT AS records,
+       count(*) FILTER (len(pieces) >= 5)::BIGINT AS parsed,
+       count(*) FILTER (coalesce(len(pieces), 0) < 5)::BIGINT AS rejected,
+       count(*) FILTER (len(pieces) >= 5 AND pieces[4] IN ('WARN', 'ERROR'))::BIGINT AS incidents
+FROM r GROUP BY ALL
+"""
+
 HOURLY_INCIDENT_WINDOWS_SQL = log_plans._LOG_PIECES_SQL + """
 SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
        message_type AS type, count(*)::BIGINT AS incidents

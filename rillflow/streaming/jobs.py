@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillflow.functions.text import words
+from rillflow.functions.time import utc_date
 from rillflow.operators import logs
 from rillflow.operators.records import distinct_stream_records
 from rillflow.streaming.running_counts import running_counts
@@ -49,6 +50,15 @@ WINDOWED_WORDS_SCHEMA = T.StructType(
     ]
 )
 
+RECORD_ID = ("topic", "partition", "offset")
+ARCHIVE_SCHEMA = (
+    "topic string, partition int, offset bigint, ts timestamp, log_date_text string, log_time_text string, "
+    "ip_address string, message_type string, message_details string, day date"
+)
+QUARANTINE_SCHEMA = (
+    "topic string, partition int, offset bigint, ts timestamp, reason string, raw string, day date"
+)
+
 
 @dataclass
 class StreamRun:
@@ -155,6 +165,28 @@ def log_incident_stream(
     return sink
 
 
+def log_archive_stream(records: DataFrame, archive_run: StreamRun, quarantine_run: StreamRun) -> tuple[DataFrame, DataFrame]:
+    """Every log record once, either parsed in the archive or with a reason in the
+    quarantine; both are Parquet tables divided by ``day``, the UTC date of arrival.
+
+    Each table has a query with a checkpoint of its own. The file sink commits a batch once,
+    so a stop and restart neither loses nor repeats records. Returns both tables; they
+    hold what was committed so far.
+    """
+    parsed = logs.parse_logs(records.select(*RECORD_ID, "ts", "value"))
+    rejects = logs.log_rejects(records, keep=(*RECORD_ID, "ts"))
+    queries = []
+    for rows, run, name in ((parsed, archive_run, "log_archive"), (rejects, quarantine_run, "log_quarantine")):
+        rows = distinct_stream_records(rows, RECORD_ID).withColumn("day", utc_date(F.col("ts")))
+        writer = rows.writeStream.outputMode("append").format("parquet").partitionBy("day").option("path", run.output)
+        queries.append(run.trigger(writer.option("checkpointLocation", run.checkpoint)).queryName(name).start())
+    for query, run in zip(queries, (archive_run, quarantine_run)):
+        if run.available_now:
+            query.awaitTermination()
+    read = records.sparkSession.read
+    return read.schema(ARCHIVE_SCHEMA).parquet(archive_run.output), read.schema(QUARANTINE_SCHEMA).parquet(quarantine_run.output)
+
+
 def hourly_incident_stream(records: DataFrame, run: StreamRun, width: str = "1 hour") -> KeyedSnapshotSink:
     """Incidents per level in ``width`` event-time windows (zone-free, end exclusive);
     late records are counted into their own window."""

@@ -76,6 +76,7 @@ CASES = {
     "orphan_quote_symbols": (quotes.orphan_quote_symbols, quotes.ORPHAN_QUOTE_SYMBOLS_SQL),
     "log_incident_job": (streams.log_incident_job, streams.LOG_INCIDENT_JOB_SQL),
     "hourly_incident_windows": (streams.hourly_incident_windows, streams.HOURLY_INCIDENT_WINDOWS_SQL),
+    "log_archive_job": (streams.log_archive_job, streams.LOG_ARCHIVE_JOB_SQL),
     "word_count_job": (streams.word_count_job, streams.WORD_COUNT_JOB_SQL),
     "stream_running_counts": (streams.stream_running_counts, streams.STREAM_RUNNING_COUNTS_SQL),
     "windowed_word_counts": (streams.windowed_word_counts, streams.WINDOWED_WORD_COUNTS_SQL),

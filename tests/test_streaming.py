@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import words
+from rillflow.plans.streams import archive_account
 from rillflow.sources.topic import topic_file_stream
 from rillflow.streaming import jobs
 from tests.conftest import TOPIC_ARROW
@@ -145,3 +146,20 @@ def test_stream_reads_a_table_stored_as_a_folder_of_part_files(spark, tmp_path):
     stream = topic_file_stream(spark, str(tmp_path / "data" / "sentence_records.parquet"))
     sink = jobs.word_count_stream(stream, run(tmp_path, "folder"))
     assert sorted(tuple(x) for x in sink.current(spark).collect()) == [("a", 3), ("b", 3)]
+
+
+def test_log_archive_accounts_for_every_record_after_a_restart(spark, tmp_path):
+    src = str(tmp_path / "src")
+    first = log(0, "10.0.0.1", "WARN", "disk")
+    late = log(1, "10.0.0.2", "INFO", "up") | {"ts": T0 - dt.timedelta(days=3)}
+    short = first | {"offset": 2, "value": "only\tthree\tpieces"}
+    write_file(src, "1.parquet", [first, first | {"offset": 3, "value": None}])
+    runs = run(tmp_path, "archive"), run(tmp_path, "quarantine")
+    jobs.log_archive_stream(topic_file_stream(spark, src, max_files_per_trigger=1), *runs)
+    # After a stop: a redelivered record, a record of an earlier day and one that does not parse.
+    write_file(src, "2.parquet", [first, short])
+    write_file(src, "3.parquet", [late])
+    archive, quarantine = jobs.log_archive_stream(topic_file_stream(spark, src, max_files_per_trigger=1), *runs)
+    assert sorted((r.offset, r.reason) for r in quarantine.collect()) == [(2, "too_few_fields"), (3, "missing")]
+    days = sorted(tuple(r) for r in archive_account(archive, quarantine).collect())
+    assert days == [(dt.date(2026, 2, 26), 1, 1, 0, 0), (dt.date(2026, 3, 1), 3, 1, 2, 1)]
