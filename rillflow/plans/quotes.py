@@ -94,8 +94,8 @@ VALIDATION_RULES = (
 
 
 def quote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rule a bar breaks, with the number of rows carrying the bar, written to a
-    quarantine table."""
+    """Each rule a bar breaks, with the number of rows carrying the bar. The quarantine
+    table that this is read from also holds the bar's prices and volume."""
     quotes = read_table(spark, data_dir, QUOTES)
     bars = quotes.groupBy("symbol", "trade_date").agg(
         F.count(F.lit(1)).alias("copies"),
@@ -104,10 +104,10 @@ def quote_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     broken = F.array_compact(
         F.array(*[F.when(F.coalesce(F.expr(rule), F.lit(False)), F.lit(name)) for name, rule in VALIDATION_RULES])
     )
-    failing = bars.select("symbol", "trade_date", F.explode(broken).alias("rule"), "copies")
+    failing = bars.withColumn("rule", F.explode(broken))
     path = run_dir(spark, "quote_quarantine")
     failing.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(failing.schema).parquet(path).select("symbol", "trade_date", "rule", "copies")
 
 
 def quote_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
