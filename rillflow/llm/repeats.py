@@ -17,6 +17,8 @@ from rillflow.sources.tables import read_table
 GRAM = 32
 #: Most bytes of a text, and most window starts of one piece, handled at once.
 CHUNK, MAX_STARTS = 1 << 20, 512
+#: Most different pieces with one key that are searched together.
+MAX_PIECES = 10_000
 
 
 def rolling_hash(data: np.ndarray, length: int) -> np.ndarray:
@@ -159,7 +161,39 @@ def passage_id(text: bytes) -> int:
     return int.from_bytes(hashlib.blake2b(text, digest_size=8).digest(), "little", signed=True)
 
 
-def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
+def digest(text: bytes) -> bytes:
+    return hashlib.blake2b(text, digest_size=16).digest()
+
+
+def crowded_keys(places: DataFrame, max_pieces: int) -> DataFrame:
+    """Each ``key`` that more than ``max_pieces`` different pieces share."""
+    return places.select("key", "piece_id").distinct().groupBy("key").count().where(F.col("count") > max_pieces).select("key")
+
+
+def different_pieces(places: DataFrame, crowded: DataFrame) -> DataFrame:
+    """``piece_id``, ``key``, ``piece`` and ``many`` (it stands in several places) of each
+    different piece whose key isn't crowded."""
+    kept = places.join(crowded, "key", "left_anti").groupBy("piece_id")
+    return kept.agg(F.first("key").alias("key"), F.first("piece").alias("piece"), (F.count(F.lit(1)) > 1).alias("many"))
+
+
+def repeated_windows(places: DataFrame, crowded: DataFrame, length: int) -> DataFrame:
+    """The repeats in pieces with crowded keys, as single strings of ``length`` bytes."""
+
+    def convert(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
+        for doc_id, start, piece in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "piece"))):
+            n = len(piece) - length + 1
+            ids = [digest(piece[i : i + length]) for i in range(n)]
+            yield {"window": ids, "doc_id": np.full(n, doc_id), "start": np.arange(start, start + n)}
+
+    chosen = places.join(crowded, "key", "left_semi").select("doc_id", "start", "piece")
+    windows = stored(map_arrow(chosen, "window binary, doc_id long, start long", convert), "windows")
+    repeated = windows.groupBy("window").count().where("count > 1").select("window")
+    size, parent = F.lit(length).cast("long").alias("length"), F.lit(0).cast("long").alias("parent_id")
+    return windows.join(repeated, "window").select("doc_id", "start", size, F.xxhash64("window").alias("repeat_id"), parent)
+
+
+def repeated_passages(docs: DataFrame, length: int = 200, max_pieces: int = MAX_PIECES) -> DataFrame:
     """``doc_id``, ``start``, ``length`` (bytes), ``repeat_id`` and ``parent_id`` of the
     occurrences of each maximal repeat of at least ``length`` bytes.
 
@@ -168,7 +202,10 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
     own and those of the repeats below it. A long repeat is listed as overlapping parts,
     which together cover just the bytes in strings of ``length`` bytes that also start
     elsewhere, in the same text or another. Texts are gathered by keys that equal strings
-    share; only pieces whose key occurs more than once are ever moved. Null and short texts
+    share; only pieces whose key occurs more than once are ever moved. Equal pieces are
+    searched once, however many texts hold them. At the ends of a common passage pieces
+    run on into different texts; where more than ``max_pieces`` different ones share a key,
+    their strings of ``length`` bytes are counted one by one instead. Null and short texts
     have no repeats, a repeated row counts as one more text, and rows without ``doc_id``
     are left out.
     """
@@ -188,23 +225,33 @@ def repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         for doc_id, text, chosen in zip(*(batch.column(c) for c in ("doc_id", "text", "pieces"))):
             if rows := chosen.as_py():
                 data, ends = text.as_py().encode(), [r["start"] + r["n"] + length - 1 for r in rows]
-                own = {k: [r[k] for r in rows] for k in ("key", "start", "n")}
-                yield own | {"doc_id": [doc_id.as_py()] * len(rows), "piece": [data[s:e] for s, e in zip(own["start"], ends)]}
+                found = [data[r["start"] : end] for r, end in zip(rows, ends)]
+                own = {k: [r[k] for r in rows] for k in ("key", "start")}
+                yield own | {"doc_id": [doc_id.as_py()] * len(rows), "piece_id": list(map(digest, found)), "piece": found}
 
     joined = texts.join(wanted, texts.doc_id == wanted._id, "left").select("doc_id", "text", "pieces")
-    moved = map_arrow(joined, "key long, doc_id long, start long, n long, piece binary", extract)
+    places = map_arrow(joined, "key long, doc_id long, start long, piece_id binary, piece binary", extract)
+    places = stored(places, "shared_pieces")
+    crowded = stored(crowded_keys(places, max_pieces), "crowded_keys")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups_in_order(batches, "key", 10_000):
-            ids, starts = (table[c].to_numpy() for c in ("doc_id", "start"))
-            rows = list(repeats_in(table["piece"].to_pylist(), table["n"].to_numpy(), length))
-            piece, offset, size, own, parent = np.array(rows, np.int64).reshape(-1, 5).T
-            columns = [ids[piece], starts[piece] + offset, size, own, parent]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
-
-    names = ["doc_id", "start", "length", "repeat_id", "parent_id"]
-    sorted_pieces = moved.repartition("key").sortWithinPartitions("key")
-    return sorted_pieces.mapInArrow(search, ", ".join(f"{n} long" for n in names))
+            # Two copies stand for any number of them: they have the same repeats.
+            own = np.repeat(np.arange(len(table)), 1 + table["many"].to_numpy())
+            texts = table["piece"].to_pylist()
+            starts = np.array([len(t) - length + 1 for t in texts])
+            rows = list(repeats_in([texts[i] for i in own], starts[own], length))
+            piece, *columns = np.array(rows, np.int64).reshape(-1, 5).T
+            first = np.append(True, own[1:] != own[:-1])[piece]
+            columns = [table["piece_id"].combine_chunks().take(pa.array(own[piece[first]])), *(pa.array(c[first]) for c in columns)]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    names = ["piece_id", "offset", "length", "repeat_id", "parent_id"]
+    pieces_in_order = different_pieces(places, crowded).repartition("key").sortWithinPartitions("key")
+    inside = pieces_in_order.mapInArrow(search, "piece_id binary, " + ", ".join(f"{n} long" for n in names[1:]))
+    start = (F.col("start") + F.col("offset")).alias("start")
+    passages = places.select("piece_id", "doc_id", "start").join(inside, "piece_id").select("doc_id", start, *names[2:])
+    return passages.unionByName(repeated_windows(places, crowded, length))
 
 
 def merged(spans: pa.ListScalar) -> tuple[list[int], list[int]]:

@@ -45,5 +45,24 @@ def test_occurrences_of_one_repeat_share_its_id(spark):
     assert set(found.groupby("repeat_id").doc_id.nunique()) == {3}
 
 
+def test_common_passage_is_searched_in_few_pieces(spark):
+    rng = random.Random(4)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = some(900)
+    texts = {i: some(300) + passage + some(300) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    # Made-up places: a piece that all texts hold, and a key that as many different pieces share.
+    places = [(1, i, 0, b"same", b"same") for i in range(60)] + [(2, i, 9, b"%d" % i, b"%d" % i) for i in range(60)]
+    places = spark.createDataFrame(places, "key long, doc_id long, start long, piece_id binary, piece binary")
+    crowded = repeats.crowded_keys(places, 5)
+    assert [(r.key, bytes(r.piece), r.many) for r in repeats.different_pieces(places, crowded).collect()] == [(1, b"same", True)]
+    found = [repeats.repeated_passages(docs, 200, most).select("doc_id", "start", "length").collect() for most in (5, 10_000)]
+    for rows in found:
+        covered = {(r.doc_id, at) for r in rows for at in range(r.start, r.start + r.length)}
+        sizes = Counter(doc_id for doc_id, _ in covered)
+        removed = {key: n for key, _, n, _, _ in expected(texts, 200)}
+        assert sizes == removed and min(removed.values()) >= 900
+
+
 def test_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
