@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from rillflow.llm import decontamination, line_dedup, mixing, simhash
 from rillflow.llm.components import connected_components
@@ -71,6 +72,22 @@ def test_repeated_lines(spark):
     assert kept[2] == "short line\nsomething else that is only here" and kept[3] == "" and kept[6] is None
 
 
+def test_every_small_edit_of_a_line_shares_a_variant(spark):
+    rows = []
+    for n in (*range(5, 42), 64, 101, 250):
+        line = [f"w{i}" for i in range(n)]
+        most = n // 5
+        for at in range(n + 1):
+            for old, new in {(most, most), (most, 0), (0, most), (1, 1), (most, most // 2), (most // 2, most)}:
+                if at + old <= n:
+                    rows.append((line, line[:at] + [f"x{i}" for i in range(new)] + line[at + old :]))
+    pairs = spark.createDataFrame(rows, "a array<string>, b array<string>")
+    a, b = (line_dedup.variant_keys(pairs[name]) for name in "ab")
+    near = pairs.where(5 * line_dedup.edited_words(pairs.a, pairs.b) <= F.size("a"))
+    assert near.count() == len(rows)
+    assert near.where(~F.coalesce(F.arrays_overlap(a, b), F.lit(False))).count() == 0
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(800)]
