@@ -67,9 +67,9 @@ def test_repeated_lines(spark):
     ]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     gone = {(r.doc_id, r.line) for r in line_dedup.repeated_lines(docs).collect()}
-    assert gone == {(2, 1), (3, 0), (4, 0), (7, 0)}
+    assert gone == {(2, 0), (2, 1), (3, 0), (4, 0), (7, 0)}
     kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark, docs, "").collect()}
-    assert kept[2] == "short line\nsomething else that is only here" and kept[3] == "" and kept[6] is None
+    assert kept[2] == "something else that is only here" and kept[3] == "" and kept[6] is None
 
 
 def test_every_small_edit_of_a_line_shares_a_variant(spark):
