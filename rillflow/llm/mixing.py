@@ -72,9 +72,15 @@ def cube_flight(chance: np.ndarray, size: np.ndarray, seed: int, land: bool) ->
 
 
 def mixture(
-    docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: int = 2, block_rows: int = BLOCK_ROWS
+    docs: DataFrame,
+    weights: Sequence[float] = (3, 1, 2),
+    share: float = 1.5,
+    most: int = 2,
+    block_rows: int = BLOCK_ROWS,
+    keys: Sequence[str] = (),
 ) -> DataFrame:
-    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` of each row.
+    """``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` of each row,
+    and its columns named in ``keys``.
 
     ``size`` counts words (null text: none), ``target`` is what the source should give, and
     ``copies`` how often the mix takes the document, at most ``most`` times. Each document
@@ -83,7 +89,7 @@ def mixture(
     by a hash of the id; the few documents each leaves open meet in the next round. Reruns
     agree. Null sources form one source; repeated rows are drawn one by one.
     """
-    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
+    sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *keys)
     sized = stored(sized, "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")).collect()  # a row per source
     sizes = {r["source"]: r["size"] for r in totals}
@@ -93,7 +99,7 @@ def mixture(
     rates = spark.createDataFrame(plan, "_source string, source_size long, target double, rate double")
     joined = sized.join(F.broadcast(rates), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     whole = F.floor("rate")
-    rows = joined.select("doc_id", "source", "size", "source_size", "target", whole.alias("copies"), (F.col("rate") - whole).alias("chance"))
+    rows = joined.select("doc_id", "source", "size", "source_size", "target", whole.alias("copies"), (F.col("rate") - whole).alias("chance"), *keys)
 
     settled = rows.where("chance = 0")
     pending = rows.where("chance > 0")
@@ -133,7 +139,12 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the mix, with ``copies``: how often each is taken."""
-    taken = mixture(docs).where("copies > 0")
-    taken = taken.select(F.col("doc_id").alias("_id"), "copies", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
-    return docs.join(taken, F.col("doc_id") == F.col("_id")).drop("_id")
+    """The documents in the mix, with ``copies``: how often each is taken.
+
+    Rows are told apart by a number that is written with them first, so rows without
+    ``doc_id`` and repeated rows are taken as often as the mix says, like any other."""
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    drawn_by = F.coalesce("doc_id", F.xxhash64("source", "text"))
+    taken = mixture(numbered.withColumn("doc_id", drawn_by), keys=["_row"]).where("copies > 0")
+    taken = taken.select("_row", "copies", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return numbered.join(taken, "_row").drop("_row")

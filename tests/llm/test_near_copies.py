@@ -115,5 +115,15 @@ def test_mixture_meets_targets_and_repeats_itself(spark):
     assert (taken - found.groupby(found.source.fillna("-")).target.first()).abs().max() < 50
 
 
+def test_mix_keeps_rows_without_id_and_repeated_rows_apart(spark):
+    rows = [(i, "a", "w " * 20) for i in range(40)] + [(7, "a", "w " * 20)] * 3 + [(None, "b", f"x{i} " * 10) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mixed = mixing.mix_sources(spark, docs, "").toPandas()
+    expected = mixing.mixture(docs).where("copies > 0").toPandas()
+    assert len(mixed) == len(expected) and mixed.doc_id.isna().any()
+    taken = mixed.groupby("source").taken.sum()
+    assert (taken - mixed.groupby("source").target.first()).abs().max() <= 20
+
+
 def test_targets_share_out_what_small_sources_cannot_take():
     assert mixing.targets({"a": 10, "b": 100, None: 100}, (3, 1, 2), 1.0, 2) == {"a": 20, "b": 190 / 3, None: 380 / 3}
