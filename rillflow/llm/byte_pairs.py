@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,8 +33,7 @@ class Vocabulary:
     itself, as a negative seed."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.size = len(ranks)
-        self.longest = max(map(len, ranks), default=0)
+        self.size, self.ranks = len(ranks), ranks
         self.seeds, self.keys, self.ids = [0] * self.size, [b""] * self.size, [-1] * self.size
         groups: dict[int, list[bytes]] = {}
         for token in ranks:
@@ -54,7 +54,7 @@ class Vocabulary:
                 self.keys[slot], self.ids[slot] = token, ranks[token]
 
     def get(self, token: bytes) -> int | None:
-        if not self.size or len(token) > self.longest:
+        if not self.size:
             return None
         seed = self.seeds[xxhash.xxh64_intdigest(token) % self.size]
         slot = -seed - 1 if seed < 0 else xxhash.xxh64_intdigest(token, seed) % self.size
@@ -70,37 +70,30 @@ def read_vocabulary(folder: str | None = None) -> Vocabulary:
         return Vocabulary({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
 
-def merged_parts(piece: bytes, vocabulary: Vocabulary) -> list[int]:
+def merged_parts(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of a pre-token that isn't in the vocabulary as a whole.
 
     Its bytes are linked parts at first. The neighbours that form the token of the lowest
     id are joined, the leftmost first, until no two neighbours form a token. A heap holds
     the candidates; one whose parts have changed since is passed over."""
-    n = len(piece)
-    stop, before = list(range(1, n + 1)), list(range(-1, n))
-    heap: list[tuple[int, int, int]] = []
-
-    def offer(start: int) -> None:
-        if start >= 0 and stop[start] < n:
-            end = stop[stop[start]]
-            if end - start <= vocabulary.longest and (rank := vocabulary.get(piece[start:end])) is not None:
-                heapq.heappush(heap, (rank, start, end))
-
-    for start in range(n):
-        offer(start)
+    n, rank_of = len(piece), ranks.get
+    before = list(range(-1, n))
+    stop = [*range(1, n + 1), -1]  # a part that was joined to another stops at n, where none begins
+    heap = [(rank, i, i + 2) for i in range(n - 1) if (rank := rank_of(piece[i : i + 2])) is not None]
+    heapq.heapify(heap)
     while heap:
         _, start, end = heapq.heappop(heap)
         middle = stop[start]
-        if middle in (0, n) or stop[middle] != end:
+        if stop[middle] != end:
             continue
-        stop[start], stop[middle], before[end] = end, 0, start
-        offer(before[start])
-        offer(start)
+        stop[start], stop[middle], before[end] = end, n, start
+        if start and (rank := rank_of(piece[before[start] : end])) is not None:
+            heapq.heappush(heap, (rank, before[start], end))
+        if end < n and (rank := rank_of(piece[start : stop[end]])) is not None:
+            heapq.heappush(heap, (rank, start, stop[end]))
     ids, start = [], 0
     while start < n:
-        if (token := vocabulary.get(piece[start : stop[start]])) is None:
-            raise ValueError(f"the vocabulary lacks the byte {piece[start]}")
-        ids.append(token)
+        ids.append(ranks[piece[start : stop[start]]])
         start = stop[start]
     return ids
 
@@ -114,8 +107,8 @@ class KnownIds(dict):
     def __missing__(self, pre_token: str) -> bytes:
         piece = pre_token.encode()
         whole = self.vocabulary.get(piece)
-        ids = merged_parts(piece, self.vocabulary) if whole is None else [whole]
-        packed = self[pre_token] = np.array(ids, np.int32).tobytes()
+        ids = merged_parts(piece, self.vocabulary.ranks) if whole is None else [whole]
+        packed = self[pre_token] = struct.pack(f"{len(ids)}i", *ids)
         return packed
 
 

@@ -55,7 +55,7 @@ def test_every_token_has_a_slot_of_its_own():
     assert sorted(vocabulary.ids) == list(range(258))
     assert all(vocabulary.get(token) == rank for token, rank in ranks.items())
     assert vocabulary.get(b"ba") is None and byte_pairs.Vocabulary({}).get(b"a") is None
-    assert byte_pairs.merged_parts(b"ababcc", vocabulary) == [256, 257, 99]
+    assert byte_pairs.merged_parts(b"ababcc", ranks) == [256, 257, 99]
 
 
 def test_rows_without_id_repeated_rows_and_empty_tables(spark):
