@@ -13,23 +13,11 @@ def distinct_records(records: DataFrame, record_id: tuple[str, ...] = ("partitio
     so the shuffle carries only those. In batch, copies are whole-row equal, so a plain
     ``distinct`` plans as a hash aggregate with a map-side pass that drops local copies
     before the shuffle (dropping by id alone would sort and carry ``first`` of every
-    text column). A stream goes through :func:`distinct_stream_records`.
+    text column). Streams drop copies with :class:`rillflow.streaming.sinks.SeenRecords`.
     """
-    if records.isStreaming:
-        return distinct_stream_records(records, record_id)
     return records.distinct()
 
 
-def distinct_stream_records(records: DataFrame, record_id: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Streaming records with redelivered copies removed.
-
-    The state store keeps the id of every record seen, so a new record counts however far
-    its partition lags behind the others, and a copy never does. Filter the stream before
-    calling this, so that only ids of records that matter are kept.
-    """
-    return records.dropDuplicates(list(record_id))
-
-
 def redelivered(records: DataFrame, record_id: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """Records carried by more than one row, with ``copies`` (at least 2).
 

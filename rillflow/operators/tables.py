@@ -39,7 +39,18 @@ def committed_attempt(spark: SparkSession, folder: str) -> str | None:
     return None
 
 
-def write_once(rows: DataFrame, folder: str) -> str:
+def committed_writes(spark: SparkSession, root: str, label: str) -> dict[int, str]:
+    """The first committed attempt in each folder ``{label}=<number>`` below ``root``, by number."""
+    markers, fs = _hadoop_path(spark, f"{root.rstrip('/')}/{label}=*/attempt=*/_SUCCESS")
+    found: dict[int, str] = {}
+    for path in sorted(str(status.getPath().getParent()) for status in fs.globStatus(markers) or []):
+        folder, attempt = path.split("/")[-2:]
+        if _ATTEMPT_DIR.fullmatch(attempt):
+            found.setdefault(int(folder.partition("=")[2]), path)
+    return found
+
+
+def write_once(rows: DataFrame, folder: str, partition_by: str | None = None) -> str:
     """Write ``rows`` below ``folder`` unless a committed write is already there, and
     return the committed attempt's path.
 
@@ -51,7 +62,7 @@ def write_once(rows: DataFrame, folder: str) -> str:
     if existing:
         return existing
     path = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return committed_attempt(rows.sparkSession, folder) or path
 
 

@@ -17,6 +17,7 @@ from rillflow.session import run_dir
 from rillflow.sources import delimited, json_docs
 from rillflow.sources.key_value import split_key_value
 from rillflow.sources.tables import read_table, table_scan
+from rillflow.streaming.sinks import BatchTable
 
 SYMBOL_SCHEMA = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("company", T.StringType())])
 BLOCK_SCHEMA = T.StructType(
@@ -24,6 +25,7 @@ BLOCK_SCHEMA = T.StructType(
 )
 # White space trimmed from titles: the same set that separates words.
 _WS = WORD_PATTERN[2:-2]
+WEB_STAT_REJECT_SCHEMA = "file_name string, reason string, raw string"
 
 
 def _table_name(prefix: str) -> str:
@@ -71,35 +73,25 @@ def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def web_stat_table(spark: SparkSession, root: str, stored: DataFrame, name: str | None = None) -> KeyedTable:
-    """The keyed web-usage table below ``root``, created from ``stored`` (repeated keys
-    once) if it has no version yet; an existing table keeps its rows."""
-    table = KeyedTable(spark, root, delimited.WEB_STAT_SCHEMA, list(WEB_STAT_KEYS), name)
-    return table.create(distinct_usage(stored, ("core", "db", "active_visitor")))
+def web_stat_table(path: str, stored: DataFrame, seq_type: str = "bigint") -> BatchTable:
+    """The web-usage table below ``path``: the latest row per key by ``seq``, which is null for
+    rows that were ``stored`` before any load. An existing table keeps its rows."""
+    schema = T.StructType([*delimited.WEB_STAT_SCHEMA.fields, *T.StructType.fromDDL(f"seq {seq_type}").fields])
 
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_per_key(rows.withColumn("_order", F.struct("seq")), list(WEB_STAT_KEYS), "_order").drop("_order")
 
-def load_web_stat(
-    table: KeyedTable, lines: DataFrame, rejects_path: str, seq_col: str = "seq", version: int | None = None
-) -> DataFrame:
-    """One load: validate incoming CSV lines (``seq_col``, ``file_name``, ``line``), write
-    the rejected ones with their reason to ``rejects_path``, and upsert the valid rows
-    into ``table`` (highest ``seq_col`` per key wins, whole rows) as a new version.
+    table = BatchTable(path, schema, latest)
+    table.add(distinct_usage(stored, ("core", "db", "active_visitor")).withColumn("seq", F.lit(None).cast(seq_type)), -1)
+    return table
 
-    The rejects are written once per ``rejects_path`` and a committed ``version`` is
-    never rewritten, so repeating the same load changes nothing. Returns the table's
-    new version.
-    """
-    checked = delimited.web_stat_fields(lines).withColumn(
-        "reason", F.when(~F.col("_blank"), delimited.web_stat_reject_reason())
-    )
-    write_once(
-        checked.where(F.col("reason").isNotNull()).select(seq_col, "file_name", "reason", F.col("line").alias("raw")),
-        rejects_path,
-    )
-    valid = checked.where(~F.col("_blank") & F.col("reason").isNull()).select(
-        seq_col, *delimited.WEB_STAT_SCHEMA.fieldNames()
-    )
-    return table.upsert(valid, seq_col, version)
+
+def checked_web_stat(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed rows of valid incoming CSV lines (``seq``, ``file_name``, ``line``), and the
+    other lines with their reason."""
+    checked = delimited.web_stat_fields(lines).withColumn("reason", F.when(~F.col("_blank"), delimited.web_stat_reject_reason()))
+    valid = checked.where(~F.col("_blank") & F.col("reason").isNull()).select("seq", *delimited.WEB_STAT_SCHEMA.fieldNames())
+    return valid, checked.where(F.col("reason").isNotNull()).select("file_name", "reason", F.col("line").alias("raw"))
 
 
 def web_stat_revision_log(spark: SparkSession, data_dir: str) -> DataFrame:

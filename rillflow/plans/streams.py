@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.operators.logs import is_incident
-from rillflow.operators.tables import KeyedTable
+from rillflow.operators.tables import latest_per_key
 from rillflow.plans import ingest
 from rillflow.plans import logs as log_plans
 from rillflow.plans import words as word_plans
+from rillflow.plans.reports import WEB_STAT_KEYS
 from rillflow.session import run_dir
+from rillflow.sources import delimited
 from rillflow.sources.delimited import LINE_SCHEMA
 from rillflow.sources.tables import read_table, table_path, table_stream
 from rillflow.sources.topic import TOPIC_SCHEMA, topic_file_stream
 from rillflow.streaming import jobs
+from rillflow.streaming.sinks import BatchTable
 
 
 def _run(spark: SparkSession, name: str) -> jobs.StreamRun:
@@ -42,38 +45,31 @@ def land_log_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(TOPIC_SCHEMA).parquet(run.output)
 
 
-def load_web_stat_stream(
-    lines: DataFrame, table: KeyedTable, rejects_root: str, run: jobs.StreamRun
-) -> KeyedTable:
-    """Run the web-usage load over a stream of CSV lines (``seq``, ``file_name``,
-    ``line``): micro-batch ``n`` writes its rejects to ``rejects_root/batch_id=n`` and
-    commits table version ``n + 1``. A batch replayed after a failure finds its
-    version committed and changes nothing, and a restart resumes from the checkpoint,
-    so files already loaded are not read again.
+def load_web_stat_stream(lines: DataFrame, table: BatchTable, run: jobs.StreamRun) -> BatchTable:
+    """Load a stream of CSV lines (``seq``, ``file_name``, ``line``) into the web-usage
+    ``table``; returns the table of rejects.
 
-    The table and the checkpoint belong together; start a new table with a new one.
-    Each batch rewrites the table as a new version, so choose a trigger interval that
-    keeps batches large relative to the table.
-    """
+    A batch adds only its own rows: the stored table is never rewritten for it, and the
+    latest line per key is found when the table is read. A restart resumes from the
+    checkpoint, so files already loaded are not read again."""
+    rejects = BatchTable(f"{run.output}/rejects", ingest.WEB_STAT_REJECT_SCHEMA)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        ingest.load_web_stat(table, batch, f"{rejects_root}/batch_id={batch_id}", version=batch_id + 1)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        valid, rejected = ingest.checked_web_stat(delimited.in_file_order(batch))
+        rejects.add(rejected, batch_id)
+        table.add(latest_per_key(valid, list(WEB_STAT_KEYS), "seq"), batch_id)
 
-    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", run.checkpoint)
-    query = run.trigger(writer).queryName("web_stat_load").start()
-    if run.available_now:
-        query.awaitTermination()
-    return table
+    run.start(lines, add, "web_stat_load")
+    return rejects
 
 
 def web_stat_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incoming CSV lines, read as a stream, validated and upserted into the stored
-    web-usage table; returns the table's newest version."""
-    root = run_dir(spark, "web_stat_load")
-    table = ingest.web_stat_table(spark, f"{root}/table", read_table(spark, data_dir, "web_stat"))
-    lines = table_stream(spark, data_dir, "web_stat_csv", LINE_SCHEMA)
-    run = jobs.StreamRun(checkpoint=f"{root}/_checkpoint", output=f"{root}/table")
-    return load_web_stat_stream(lines, table, f"{root}/rejects", run).current()
+    web-usage table; returns the table."""
+    run = _run(spark, "web_stat_load")
+    table = ingest.web_stat_table(f"{run.output}/web_stat", read_table(spark, data_dir, "web_stat"))
+    load_web_stat_stream(table_stream(spark, data_dir, "web_stat_csv", LINE_SCHEMA), table, run)
+    return table.current(spark).drop("seq")
 
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +81,7 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming counter emitting the word's updated count on every occurrence."""
     records = topic_file_stream(spark, table_path(data_dir, "sentence_records"))
-    return jobs.running_count_stream(records, _run(spark, "stream_running_counts"))
+    return jobs.running_count_stream(records, _run(spark, "stream_running_counts")).current(spark)
 
 
 def windowed_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +94,8 @@ def log_incident_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log topic as a stream into the incident table, the outgoing feed and a folder of
     rejects; returns the table."""
     records = topic_file_stream(spark, table_path(data_dir, "log_records"))
-    runs = (_run(spark, name) for name in ("incident_table", "incident_feed", "log_rejects"))
-    sink = jobs.log_incident_stream(records, *runs)
-    return sink.current(spark)
+    tables = jobs.log_incident_stream(records, _run(spark, "log_incidents"))
+    return tables.incidents.current(spark).drop("latest")
 
 
 def archive_account(archive: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -119,7 +114,7 @@ def log_archive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log topic as a stream into an archive of parsed records and a quarantine, both
     divided by day; returns the daily account of all records from the two tables."""
     records = topic_file_stream(spark, table_path(data_dir, "log_records"))
-    return archive_account(*jobs.log_archive_stream(records, _run(spark, "log_archive"), _run(spark, "log_quarantine")))
+    return archive_account(*(table.current(spark) for table in jobs.log_archive_stream(records, _run(spark, "log_archive"))))
 
 
 def hourly_incident_windows(spark: SparkSession, data_dir: str) -> DataFrame:

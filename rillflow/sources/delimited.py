@@ -59,27 +59,35 @@ LINE_SCHEMA = T.StructType(
 )
 
 
+#: Where a line of a file stands: files by time and name, then parts of a file, then lines.
+FILE_ORDER = "struct<time:bigint,file_name:string,part:bigint,line:bigint>"
+
+
 def csv_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Text files arriving under ``path`` as a stream of ``seq, file_name, line``.
+    """Lines of the text files arriving under ``path`` as a stream of ``seq, file_name, line``.
 
-    Each file is read whole so every line keeps its position; ``seq`` orders lines by
-    file modification time, then file name, then position, which is arrival order for
-    files written once. A file must fit in one row (under 2 GB).
-    """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    A large file is read by several tasks, each from its own place. ``seq`` holds the file's
+    modification time, its name and the place; a stream can't number the lines, so each of
+    its batches goes through :func:`in_file_order`."""
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(path).select(
+    place = F.struct(
+        F.unix_micros(F.col("_metadata.file_modification_time")).alias("time"),
         F.col("_metadata.file_name").alias("file_name"),
-        F.unix_micros(F.col("_metadata.file_modification_time")).alias("_mtime"),
-        F.col("value"),
-    )
-    lines = files.select(
-        "file_name",
-        "_mtime",
-        F.posexplode(F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n")).alias("_pos", "line"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.lit(0).cast("long").alias("line"),
     )
-    return lines.select(F.struct("_mtime", "file_name", "_pos").alias("seq"), "file_name", "line")
+    line = F.regexp_replace("value", "\r$", "").alias("line")
+    return reader.load(path).select(place.alias("seq"), F.col("_metadata.file_name").alias("file_name"), line)
+
+
+def in_file_order(lines: DataFrame) -> DataFrame:
+    """A batch of :func:`csv_file_stream` with the lines of each part numbered, straight after
+    reading, while they are in order. Lines with a ``seq`` of another kind stay as they are."""
+    if not isinstance(lines.schema["seq"].dataType, T.StructType):
+        return lines
+    return lines.withColumn("seq", F.col("seq").withField("line", F.monotonically_increasing_id()))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,63 +1,39 @@
 """Streaming jobs over topic records.
 
-Each job takes a streaming DataFrame of topic records, a checkpoint folder and output
-folders. Runs are bounded with ``trigger(availableNow=True)`` here; a live deployment
-passes a processing-time trigger instead. Redelivered copies are dropped by record id,
-with every id kept as state (see
-:func:`rillflow.operators.records.distinct_stream_records`). Aggregations set no
-watermark on event time: every record counts however late its line's
-time is, so their state is kept for every key (the RocksDB state store holds it).
+Each job takes a streaming DataFrame of topic records and the folders of a run. One query
+reads the topic once: it drops what earlier batches have seen, and each batch adds its share
+to the job's tables (see :mod:`rillflow.streaming.sinks`). Totals are combined from these
+shares when read, so a stream holds no state per word, address or record, and every record
+counts however late it comes. Runs are bounded with ``trigger(availableNow=True)`` here; a
+live deployment passes a processing-time trigger instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rillflow.functions.text import words
 from rillflow.functions.time import utc_date
 from rillflow.operators import logs
-from rillflow.operators.records import distinct_stream_records
-from rillflow.streaming.running_counts import running_counts
-from rillflow.streaming.sinks import KeyedSnapshotSink
-
-WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-INCIDENT_SCHEMA = T.StructType(
-    [
-        T.StructField("ip_address", T.StringType()),
-        T.StructField("type", T.StringType()),
-        T.StructField("details", T.StringType()),
-        T.StructField("total", T.LongType()),
-    ]
-)
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("type", T.StringType()),
-        T.StructField("incidents", T.LongType()),
-    ]
-)
-WINDOWED_WORDS_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("count", T.LongType()),
-    ]
-)
-
-RECORD_ID = ("topic", "partition", "offset")
+from rillflow.streaming.running_counts import count_ranges, numbered
+from rillflow.streaming.sinks import BatchTable, SeenRecords
+
+WORD_COUNT_SCHEMA = "word string, count bigint"
+INCIDENT_SCHEMA = "ip_address string, type string, details string, total bigint, latest struct<ts:timestamp,partition:int,offset:bigint>"
+FEED_SCHEMA = "partition int, offset bigint, topic string, key string, value string"
+REJECT_SCHEMA = "partition int, offset bigint, reason string, raw string"
+HOURLY_SCHEMA = "window_start timestamp_ntz, window_end timestamp_ntz, type string, incidents bigint"
+WINDOWED_WORDS_SCHEMA = "window_start timestamp, window_end timestamp, word string, count bigint"
 ARCHIVE_SCHEMA = (
     "topic string, partition int, offset bigint, ts timestamp, log_date_text string, log_time_text string, "
     "ip_address string, message_type string, message_details string, day date"
 )
-QUARANTINE_SCHEMA = (
-    "topic string, partition int, offset bigint, ts timestamp, reason string, raw string, day date"
-)
+QUARANTINE_SCHEMA = "topic string, partition int, offset bigint, ts timestamp, reason string, raw string, day date"
+RECORD_ID = ("topic", "partition", "offset")
 
 
 @dataclass
@@ -71,134 +47,145 @@ class StreamRun:
     def trigger(self, writer):
         return writer.trigger(availableNow=True) if self.available_now else writer.trigger(processingTime="10 seconds")
 
+    def start(self, rows: DataFrame, apply: Callable[[DataFrame, int], None], name: str) -> None:
+        """Run ``apply(batch, batch_id)`` for each micro-batch; a batch may come again after a failure."""
+        writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", self.checkpoint)
+        query = self.trigger(writer).queryName(name).start()
+        if self.available_now:
+            query.awaitTermination()
+
 
-def _distinct_records(records: DataFrame, cols: list[str]) -> DataFrame:
-    return distinct_stream_records(records.select(*dict.fromkeys(["partition", "offset", "ts", *cols])))
+def each_new_record(records: DataFrame, run: StreamRun, apply: Callable[[DataFrame, int], None], name: str) -> None:
+    """Run ``apply(new, batch_id)`` with the records of each micro-batch that no earlier one held.
 
+    They are read once and cached while ``apply`` writes its tables. What was seen is noted
+    last, so a batch that comes again after a failure finds the same new records."""
+    seen = SeenRecords(f"{run.output}/seen")
 
-def _run_keyed(agg: DataFrame, run: StreamRun, keys: list[str], schema: T.StructType, name: str) -> KeyedSnapshotSink:
-    sink = KeyedSnapshotSink(run.output, keys, schema)
-    writer = agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", run.checkpoint)
-    query = run.trigger(writer).queryName(name).start()
-    if run.available_now:
-        query.awaitTermination()
-    return sink
+    def one(batch: DataFrame, batch_id: int) -> None:
+        new = seen.new(batch, batch_id).persist()
+        try:
+            apply(new, batch_id)
+            seen.add(new, batch_id)
+        finally:
+            new.unpersist()
 
+    run.start(records, one, name)
 
-def word_count_stream(records: DataFrame, run: StreamRun) -> KeyedSnapshotSink:
-    """Running total per word over the sentence topic; each micro-batch writes the
-    updated totals. Returns the sink whose ``current`` is the word-count table."""
-    recs = _distinct_records(records, ["value"])
-    occ = recs.select(F.explode(words(F.col("value"))).alias("word"))
-    agg = occ.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _run_keyed(agg, run, ["word"], WORD_COUNT_SCHEMA, "word_counts")
 
+def summed(*keys: str, total: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(total).alias(total))
 
-def windowed_word_count_stream(records: DataFrame, run: StreamRun, width: str = "10 minutes") -> KeyedSnapshotSink:
+
+def word_count_stream(records: DataFrame, run: StreamRun) -> BatchTable:
+    """Running total per word over the sentence topic, as the returned table."""
+    counts = BatchTable(f"{run.output}/counts", WORD_COUNT_SCHEMA, summed("word", total="count"))
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        counts.add(new.select(F.explode(words(F.col("value"))).alias("word")).groupBy("word").count(), batch_id)
+
+    each_new_record(records.select(*RECORD_ID, "value"), run, add, "word_counts")
+    return counts
+
+
+def windowed_word_count_stream(records: DataFrame, run: StreamRun, width: str = "10 minutes") -> BatchTable:
     """Word counts per ``width`` window of arrival time (UTC, aligned to the epoch)."""
-    recs = _distinct_records(records, ["ts", "value"])
-    occ = recs.select("ts", F.explode(words(F.col("value"))).alias("word"))
-    agg = occ.groupBy(F.window("ts", width).alias("w"), "word").agg(F.count(F.lit(1)).alias("count")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"
-    )
-    return _run_keyed(agg, run, ["window_start", "word"], WINDOWED_WORDS_SCHEMA, "windowed_word_counts")
-
-
-def running_count_stream(records: DataFrame, run: StreamRun) -> DataFrame:
-    """One ``word, count`` row per occurrence, appended to Parquet files at ``run.output``
-    (the file sink commits each batch exactly once)."""
-    recs = _distinct_records(records, ["value"])
-    occ = recs.select(F.explode(words(F.col("value"))).alias("word"))
-    writer = (
-        running_counts(occ)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", run.output)
-        .option("checkpointLocation", run.checkpoint)
-    )
-    query = run.trigger(writer).queryName("running_word_counts").start()
-    if run.available_now:
-        query.awaitTermination()
-    return records.sparkSession.read.schema(WORD_COUNT_SCHEMA).parquet(run.output)
+    merge = summed("window_start", "window_end", "word", total="count")
+    counts = BatchTable(f"{run.output}/counts", WINDOWED_WORDS_SCHEMA, merge)
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        found = new.select("ts", F.explode(words(F.col("value"))).alias("word")).groupBy(F.window("ts", width).alias("w"), "word").count()
+        counts.add(found.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"), batch_id)
 
+    each_new_record(records.select(*RECORD_ID, "ts", "value"), run, add, "windowed_word_counts")
+    return counts
 
-def _incidents(records: DataFrame) -> DataFrame:
-    """Distinct incidents; copies are removed last, so only incidents enter the state."""
-    parsed = logs.parse_logs(records.select("partition", "offset", "ts", "value"))
-    return distinct_stream_records(logs.filter_incidents(parsed, keep=("ts", "partition", "offset")))
 
+def running_count_stream(records: DataFrame, run: StreamRun) -> BatchTable:
+    """One ``word, count`` row per occurrence, its count being that word's uses so far.
 
-def log_reject_stream(records: DataFrame, run: StreamRun) -> None:
-    """Append records that do not parse, with their reason, to Parquet files at ``run.output``."""
-    rejects = distinct_stream_records(logs.log_rejects(records.select("partition", "offset", "value")))
-    writer = rejects.writeStream.outputMode("append").format("parquet").option("path", run.output)
-    query = run.trigger(writer.option("checkpointLocation", run.checkpoint)).queryName("log_rejects").start()
-    if run.available_now:
-        query.awaitTermination()
+    A batch's uses are counted per word, each word gets the range of numbers that follows
+    its total before the batch, and the ranges are dealt out in parts of bounded length."""
+    totals = BatchTable(f"{run.output}/totals", WORD_COUNT_SCHEMA, summed("word", total="count"))
+    uses = BatchTable(f"{run.output}/uses", WORD_COUNT_SCHEMA)
 
+    def add(new: DataFrame, batch_id: int) -> None:
+        counted = new.select(F.explode(words(F.col("value"))).alias("word")).groupBy("word").count()
+        added = totals.add(counted, batch_id)
+        uses.add(numbered(count_ranges(added, totals.current(new.sparkSession, batch_id))), batch_id)
 
-def log_incident_stream(
-    records: DataFrame, table_run: StreamRun, feed_run: StreamRun, reject_run: StreamRun
-) -> KeyedSnapshotSink:
+    each_new_record(records.select(*RECORD_ID, "value"), run, add, "running_word_counts")
+    return uses
+
+
+def latest_incidents(rows: DataFrame) -> DataFrame:
+    """Per address the incident that arrived last, and the total."""
+    last = F.max_by(F.struct("type", "details", "latest"), "latest").alias("last")
+    rows = rows.groupBy("ip_address").agg(last, F.sum("total").alias("total"))
+    return rows.select("ip_address", "last.type", "last.details", "total", "last.latest")
+
+
+@dataclass
+class IncidentTables:
+    """What the log job writes: the incident table, the outgoing feed and the rejects."""
+
+    incidents: BatchTable
+    feed: BatchTable
+    rejects: BatchTable
+
+
+def log_incident_stream(records: DataFrame, run: StreamRun) -> IncidentTables:
     """The whole log job: parse, set rejects aside, keep WARN and ERROR, keep the incident
-    table per address and publish every incident to the outgoing feed.
-
-    Three queries with separate checkpoints read the same source: the table branch
-    aggregates (one shuffle on address), the feed branch appends formatted records to
-    a Parquet folder with the columns of a topic record (no shuffle beyond the
-    de-duplication). Returns the incident table's sink.
-    """
-    log_reject_stream(records, reject_run)
-    incidents = _incidents(records)
-    feed = logs.format_incidents(incidents, keep=("partition", "offset"))
-    feed_writer = (
-        feed.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", feed_run.output)
-        .option("checkpointLocation", feed_run.checkpoint)
+    table per address and publish every incident to the outgoing feed."""
+    tables = IncidentTables(
+        BatchTable(f"{run.output}/incidents", INCIDENT_SCHEMA, latest_incidents),
+        BatchTable(f"{run.output}/feed", FEED_SCHEMA),
+        BatchTable(f"{run.output}/rejects", REJECT_SCHEMA),
     )
-    feed_query = feed_run.trigger(feed_writer).queryName("incident_feed").start()
-    table = logs.incident_table(incidents)
-    sink = _run_keyed(table, table_run, ["ip_address"], INCIDENT_SCHEMA, "incident_table")
-    if feed_run.available_now:
-        feed_query.awaitTermination()
-    return sink
 
+    def add(new: DataFrame, batch_id: int) -> None:
+        tables.rejects.add(logs.log_rejects(new), batch_id)
+        incidents = logs.filter_incidents(logs.parse_logs(new), keep=("ts", "partition", "offset"))
+        tables.feed.add(logs.format_incidents(incidents, keep=("partition", "offset")), batch_id)
+        partial = latest_incidents(incidents.withColumn("latest", F.struct("ts", "partition", "offset")))
+        tables.incidents.add(partial, batch_id)
+
+    each_new_record(records.select(*RECORD_ID, "ts", "value"), run, add, "log_incidents")
+    return tables
 
-def log_archive_stream(records: DataFrame, archive_run: StreamRun, quarantine_run: StreamRun) -> tuple[DataFrame, DataFrame]:
+
+def log_archive_stream(records: DataFrame, run: StreamRun) -> tuple[BatchTable, BatchTable]:
     """Every log record once, either parsed in the archive or with a reason in the
-    quarantine; both are Parquet tables divided by ``day``, the UTC date of arrival.
-
-    Each table has a query with a checkpoint of its own. The file sink commits a batch once,
-    so a stop and restart neither loses nor repeats records. Returns both tables; they
-    hold what was committed so far.
-    """
-    parsed = logs.parse_logs(records.select(*RECORD_ID, "ts", "value"))
-    rejects = logs.log_rejects(records, keep=(*RECORD_ID, "ts"))
-    queries = []
-    for rows, run, name in ((parsed, archive_run, "log_archive"), (rejects, quarantine_run, "log_quarantine")):
-        rows = distinct_stream_records(rows, RECORD_ID).withColumn("day", utc_date(F.col("ts")))
-        writer = rows.writeStream.outputMode("append").format("parquet").partitionBy("day").option("path", run.output)
-        queries.append(run.trigger(writer.option("checkpointLocation", run.checkpoint)).queryName(name).start())
-    for query, run in zip(queries, (archive_run, quarantine_run)):
-        if run.available_now:
-            query.awaitTermination()
-    read = records.sparkSession.read
-    return read.schema(ARCHIVE_SCHEMA).parquet(archive_run.output), read.schema(QUARANTINE_SCHEMA).parquet(quarantine_run.output)
+    quarantine; both are stored by ``day``, the UTC date of arrival.
+
+    Before writing, rows are brought together by day, so that a batch adds few files to a
+    day; a day with very many rows is still written by several tasks."""
+    archive = BatchTable(f"{run.output}/archive", ARCHIVE_SCHEMA, partition_by="day")
+    quarantine = BatchTable(f"{run.output}/quarantine", QUARANTINE_SCHEMA, partition_by="day")
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        for table, rows in ((archive, logs.parse_logs(new)), (quarantine, logs.log_rejects(new, keep=(*RECORD_ID, "ts")))):
+            table.add(rows.withColumn("day", utc_date(F.col("ts"))).hint("rebalance", "day"), batch_id)
 
+    each_new_record(records.select(*RECORD_ID, "ts", "value"), run, add, "log_archive")
+    return archive, quarantine
 
-def hourly_incident_stream(records: DataFrame, run: StreamRun, width: str = "1 hour") -> KeyedSnapshotSink:
+
+def hourly_incident_stream(records: DataFrame, run: StreamRun, width: str = "1 hour") -> BatchTable:
     """Incidents per level in ``width`` event-time windows (zone-free, end exclusive);
     late records are counted into their own window."""
-    parsed = logs.parse_logs(records.select("partition", "offset", "value"))
-    incidents = parsed.select(
-        "partition", "offset", logs.event_time(parsed).alias("event_time"), F.col("message_type").alias("type")
-    ).where(logs.is_incident(F.col("type")) & F.col("event_time").isNotNull())
-    incidents = distinct_stream_records(incidents)
-    agg = incidents.groupBy(F.window("event_time", width).alias("w"), "type").agg(
-        F.count(F.lit(1)).alias("incidents")
-    ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "type", "incidents")
-    return _run_keyed(agg, run, ["window_start", "type"], HOURLY_SCHEMA, "hourly_incidents")
+    merge = summed("window_start", "window_end", "type", total="incidents")
+    table = BatchTable(f"{run.output}/incidents", HOURLY_SCHEMA, merge)
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        parsed = logs.parse_logs(new)
+        rows = parsed.select(logs.event_time(parsed).alias("event_time"), F.col("message_type").alias("type"))
+        rows = rows.where(logs.is_incident(F.col("type")) & F.col("event_time").isNotNull())
+        rows = rows.groupBy(F.window("event_time", width).alias("w"), "type").agg(F.count(F.lit(1)).alias("incidents"))
+        table.add(rows.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "type", "incidents"), batch_id)
+
+    each_new_record(records.select(*RECORD_ID, "ts", "value"), run, add, "hourly_incidents")
+    return table
 
 
 def publish_stream(feed: DataFrame, servers: str, checkpoint: str, topic: str = logs.FEED_TOPIC):
@@ -212,4 +199,3 @@ def publish_stream(feed: DataFrame, servers: str, checkpoint: str, topic: str =
         .option("checkpointLocation", checkpoint)
         .start()
     )
-

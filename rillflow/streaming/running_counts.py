@@ -1,54 +1,31 @@
-"""Per-occurrence running counter over a stream of words."""
+"""Numbers for every use of a word, dealt out from totals."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# Ship this module's Python code with the tasks that run it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-RANGE_SCHEMA = "word string, first long, last long"
-# Most counts one output row carries before it is expanded to one row per occurrence.
-MAX_RANGE = 1 << 20
-STATE_SCHEMA = "seen long"
-
-
-def _count_occurrences(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """With ``n`` occurrences seen before and ``m`` in this micro-batch, return the range
-    ``n+1 .. n+m``, cut into rows of at most ``MAX_RANGE`` counts so that no expanded
-    array grows with a hot word. Input arrives in Arrow batches and only its length is
-    used, so a hot word never has to fit in memory at once."""
-    seen = state.get[0] if state.exists else 0
-    m = sum(len(pdf) for pdf in batches)
-    if m:
-        state.update((seen + m,))
-        firsts = list(range(seen + 1, seen + m + 1, MAX_RANGE))
-        lasts = [min(first + MAX_RANGE - 1, seen + m) for first in firsts]
-        yield pd.DataFrame({"word": [key[0]] * len(firsts), "first": firsts, "last": lasts})
-
-
-def running_counts(words: DataFrame, word_col: str = "word") -> DataFrame:
-    """Streaming ``word, count`` with one row per occurrence; counts survive restarts in
-    the checkpointed state store. Which occurrence gets which number inside one
-    micro-batch is not defined; over the whole stream each word gets 1..n exactly once.
-
-    The Python state function returns one count range per word and micro-batch; the
-    ranges are expanded to one row per occurrence in the JVM.
-    """
-    ranges = words.select(word_col).groupBy(word_col).applyInPandasWithState(
-        _count_occurrences,
-        outputStructType=RANGE_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    return ranges.select(
-        F.col("word").alias(word_col), F.explode(F.sequence("first", "last")).alias("count")
-    )
+
+#: Most numbers in one range, so that a very common word is written by many tasks.
+MAX_RANGE = 1 << 16
+
+
+def count_ranges(counts: DataFrame, totals: DataFrame, max_range: int = MAX_RANGE) -> DataFrame:
+    """``word``, ``first`` and ``last`` number of its new uses, which follow those in ``totals``.
+
+    Both inputs hold one ``count`` per word. A long range comes in parts of at most
+    ``max_range`` numbers."""
+    joined = counts.join(totals.withColumnRenamed("count", "before"), "word", "left")
+    before = F.coalesce("before", F.lit(0))
+    starts = F.explode(F.sequence(before + 1, before + F.col("count"), F.lit(max_range).cast("long"))).alias("first")
+    ranges = joined.select("word", (before + F.col("count")).alias("total"), starts)
+    return ranges.select("word", "first", F.least("total", F.col("first") + max_range - 1).alias("last"))
+
+
+def numbered(ranges: DataFrame) -> DataFrame:
+    """One ``word``, ``count`` row per number of each range.
+
+    The few ranges are dealt out evenly first, since their rows take all the time; a fixed
+    number of partitions keeps them from being drawn together for being small."""
+    partitions = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = ranges.repartition(partitions, "word", "first")
+    return dealt.select("word", F.explode(F.sequence("first", "last")).alias("count"))

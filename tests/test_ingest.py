@@ -6,12 +6,12 @@ import datetime as dt
 
 import pyarrow as pa
 
-from rillflow.operators.tables import KeyedTable, committed_attempt, upsert, write_once
+from rillflow.operators.tables import KeyedTable, committed_attempt, committed_writes, upsert, write_once
 from rillflow.plans import ingest
 from rillflow.plans.ingest import web_stat_table
 from rillflow.plans.streams import load_web_stat_stream
 from rillflow.session import run_dir
-from rillflow.sources.delimited import WEB_STAT_SCHEMA, csv_file_stream
+from rillflow.sources.delimited import FILE_ORDER, WEB_STAT_SCHEMA, csv_file_stream
 from rillflow.streaming.jobs import StreamRun
 
 LINES_ARROW = pa.schema([("seq", pa.int64()), ("file_name", pa.string()), ("line", pa.string())])
@@ -91,24 +91,41 @@ def test_web_stat_load_picks_up_new_files_and_reruns_change_nothing(spark, tmp_p
     stored_row = ("NA", "a.example", "Login", dt.datetime(2026, 3, 1, 10), 1, 1, 1)
     stored = spark.createDataFrame([stored_row], WEB_STAT_SCHEMA)
     root = str(tmp_path / "load")
-    table = web_stat_table(spark, f"{root}/table", stored)
+    table = web_stat_table(f"{root}/table", stored, FILE_ORDER)
+    rows = lambda: [tuple(r)[:7] for r in table.current(spark).collect()]
     run = StreamRun(checkpoint=f"{root}/checkpoint", output=f"{root}/table")
     # Made-up CSV deliveries: a revision of the stored key, a reject, then a later revision.
     (src / "a.csv").write_text("NA,a.example,Login,2026-03-01 10:00:00,5,6,7\nXYZ,a.example,Login,2026-03-01 10:00:00,1,1,1\n")
-    load_web_stat_stream(csv_file_stream(spark, str(src)), table, f"{root}/rejects", run)
-    assert [tuple(r)[4:] for r in table.current().collect()] == [(5, 6, 7)]
+    load_web_stat_stream(csv_file_stream(spark, str(src)), table, run)
+    assert [r[4:] for r in rows()] == [(5, 6, 7)]
     (src / "b.csv").write_text("NA,a.example,Login,2026-03-01 10:00:00,8,9,10\nEU,b.example,Search,2026-03-02 00:00:00,,2,\n")
-    load_web_stat_stream(csv_file_stream(spark, str(src)), table, f"{root}/rejects", run)
-    got = sorted(tuple(r) for r in table.current().collect())
+    load_web_stat_stream(csv_file_stream(spark, str(src)), table, run)
+    got = sorted(rows())
     assert got == [
         ("EU", "b.example", "Search", dt.datetime(2026, 3, 2), None, 2, None),
         ("NA", "a.example", "Login", dt.datetime(2026, 3, 1, 10), 8, 9, 10),
     ]
-    versions = table.versions()
-    load_web_stat_stream(csv_file_stream(spark, str(src)), table, f"{root}/rejects", run)
-    assert table.versions() == versions
-    rejects = [(r.file_name, r.reason) for r in spark.read.parquet(f"{root}/rejects").collect()]
-    assert rejects == [("a.csv", "host_too_long")]
+    written = committed_writes(spark, f"{table.path}/batches", "batch_id")
+    rejects = load_web_stat_stream(csv_file_stream(spark, str(src)), table, run)
+    assert committed_writes(spark, f"{table.path}/batches", "batch_id") == written
+    assert [spark.read.parquet(written[k]).count() for k in sorted(written)] == [1, 1, 2]  # a batch writes its own rows only
+    assert [(r.file_name, r.reason) for r in rejects.current(spark).collect()] == [("a.csv", "host_too_long")]
+
+
+def test_file_that_is_read_in_parts_keeps_its_order(spark, tmp_path):
+    src = tmp_path / "incoming"
+    src.mkdir()
+    # Made-up lines: one key revised over and over, so that only the order tells the last one.
+    (src / "a.csv").write_bytes(b"".join(b"NA,a.example,Login,2026-03-01 10:00:00,%d,1,1\r\n" % i for i in range(3000)))
+    table = web_stat_table(str(tmp_path / "table"), spark.createDataFrame([], WEB_STAT_SCHEMA), FILE_ORDER)
+    saved = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        load_web_stat_stream(csv_file_stream(spark, str(src)), table, StreamRun(str(tmp_path / "checkpoint"), str(tmp_path / "out")))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", saved)
+    (row,) = table.current(spark).collect()
+    assert row.core == 2999 and row.seq.part > 0
 
 
 def test_typed_bulk_load_and_store(spark, table_dir):

@@ -10,12 +10,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from pyspark.sql import functions as F
-
-from rillflow.functions.text import words
+from rillflow.operators.tables import committed_writes
 from rillflow.plans.streams import archive_account
 from rillflow.sources.topic import topic_file_stream
 from rillflow.streaming import jobs
+from rillflow.streaming.running_counts import count_ranges, numbered
+from rillflow.streaming.sinks import BatchTable, SeenRecords
 from tests.conftest import TOPIC_ARROW
 
 T0 = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
@@ -58,10 +58,10 @@ def test_running_counts_emit_each_number_once(spark, tmp_path):
     write_file(src, "1.parquet", [sentence(0, "a b a")])
     write_file(src, "2.parquet", [sentence(1, "a c")])
     r = run(tmp_path, "rc")
-    out = jobs.running_count_stream(topic_file_stream(spark, src, max_files_per_trigger=1), r)
+    out = jobs.running_count_stream(topic_file_stream(spark, src, max_files_per_trigger=1), r).current(spark)
     assert sorted(tuple(x) for x in out.collect()) == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("c", 1)]
     write_file(src, "3.parquet", [sentence(1, "a c"), sentence(2, "a")])
-    out = jobs.running_count_stream(topic_file_stream(spark, src, max_files_per_trigger=1), r)
+    out = jobs.running_count_stream(topic_file_stream(spark, src, max_files_per_trigger=1), r).current(spark)
     assert sorted(tuple(x) for x in out.collect()) == [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 1), ("c", 1)]
 
 
@@ -71,24 +71,23 @@ def test_incident_job_table_and_feed(spark, tmp_path):
     write_file(src, "2.parquet", [log(2, "1.1.1.1", "WARN", "slow", 2), log(3, "1.1.1.1", "INFO", "ok", 3)])
     broken = {**log(9, "", "", "", 3), "value": "no fields"}
     write_file(src, "2b.parquet", [broken, {**broken, "offset": 10, "value": None}, broken])
-    table_run, feed_run, reject_run = (run(tmp_path, name) for name in ("table", "feed", "rejects"))
-    stream = topic_file_stream(spark, src, max_files_per_trigger=1)
-    sink = jobs.log_incident_stream(stream, table_run, feed_run, reject_run)
-    assert [tuple(x) for x in sink.current(spark).collect()] == [("1.1.1.1", "WARN", "slow", 2)]
+    r = run(tmp_path, "incidents")
+    tables = jobs.log_incident_stream(topic_file_stream(spark, src, max_files_per_trigger=1), r)
+    assert [tuple(x)[:4] for x in tables.incidents.current(spark).collect()] == [("1.1.1.1", "WARN", "slow", 2)]
     # Restart with a replayed incident and a new one.
     write_file(src, "3.parquet", [log(2, "1.1.1.1", "WARN", "slow", 2), log(4, "3.3.3.3", "ERROR", "down", 4)])
-    sink = jobs.log_incident_stream(topic_file_stream(spark, src, max_files_per_trigger=1), table_run, feed_run, reject_run)
-    assert sorted(tuple(x) for x in sink.current(spark).collect()) == [
+    tables = jobs.log_incident_stream(topic_file_stream(spark, src, max_files_per_trigger=1), r)
+    assert sorted(tuple(x)[:4] for x in tables.incidents.current(spark).collect()) == [
         ("1.1.1.1", "WARN", "slow", 2),
         ("3.3.3.3", "ERROR", "down", 1),
     ]
-    feed = sorted((x.offset, x.key, x.value) for x in spark.read.parquet(feed_run.output).collect())
+    feed = sorted((x.offset, x.key, x.value) for x in tables.feed.current(spark).collect())
     assert feed == [
         (0, "1.1.1.1", "1.1.1.1\tERROR\tboom"),
         (2, "1.1.1.1", "1.1.1.1\tWARN\tslow"),
         (4, "3.3.3.3", "3.3.3.3\tERROR\tdown"),
     ]
-    rejects = sorted((x.offset, x.reason) for x in spark.read.parquet(reject_run.output).collect())
+    rejects = sorted((x.offset, x.reason) for x in tables.rejects.current(spark).collect())
     assert rejects == [(9, "too_few_fields"), (10, "missing")]
 
 
@@ -116,26 +115,60 @@ def test_lagging_partition_and_late_copies(spark, tmp_path):
     assert sorted(tuple(x) for x in sink.current(spark).collect()) == [("a", 1), ("b", 2), ("c", 1)]
 
 
-def test_snapshot_sink_compacts_without_changing_the_table(spark, tmp_path):
-    from rillflow.streaming.sinks import KeyedSnapshotSink
+def test_stored_totals_do_not_change_a_table(spark, tmp_path):
+    table = BatchTable(str(tmp_path / "counts"), jobs.WORD_COUNT_SCHEMA, jobs.summed("word", total="count"), merge_every=2)
+    for i, text in enumerate(["a b", "a", "c a", "b", "d"]):
+        counted = spark.createDataFrame([(w, 1) for w in text.split()], jobs.WORD_COUNT_SCHEMA)
+        table.add(counted, i)
+        table.add(counted, i)  # as after a failure
+    assert len(committed_writes(spark, table.path + "/merged", "batch_id")) == 2
+    assert sorted(tuple(x) for x in table.current(spark).collect()) == [("a", 3), ("b", 2), ("c", 1), ("d", 1)]
+    assert sorted(tuple(x) for x in table.current(spark, before=3).collect()) == [("a", 3), ("b", 1), ("c", 1)]
+
 
+def test_batch_that_failed_half_way_gives_the_same_tables(spark, tmp_path, monkeypatch):
     src = str(tmp_path / "src")
-    for i, text in enumerate(["a b", "a", "c a", "b", "d"]):
-        write_file(src, f"{i}.parquet", [sentence(i, text, minutes=i)])
-    r = run(tmp_path, "compact")
-    stream = topic_file_stream(spark, src, max_files_per_trigger=1)
-    recs = jobs._distinct_records(stream, ["value"])
-    occ = recs.select(F.explode(words(F.col("value"))).alias("word"))
-    agg = occ.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    sink = KeyedSnapshotSink(r.output, ["word"], jobs.WORD_COUNT_SCHEMA, compact_every=2)
-    agg.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", r.checkpoint).trigger(
-        availableNow=True
-    ).start().awaitTermination()
-    # A base is committed after every second batch (Spark may add a batch that only
-    # advances the watermark); the table read over base plus deltas is unchanged.
-    versions = sink._base(spark).versions()
-    assert len(versions) >= 2 and all(v % 2 == 0 for v in versions)
-    assert sorted(tuple(x) for x in sink.current(spark).collect()) == [("a", 3), ("b", 2), ("c", 1), ("d", 1)]
+    write_file(src, "1.parquet", [log(0, "1.1.1.1", "ERROR", "boom", 0), log(1, "2.2.2.2", "WARN", "full", 1)])
+    write_file(src, "2.parquet", [log(0, "1.1.1.1", "ERROR", "boom", 0), log(2, "1.1.1.1", "WARN", "slow", 2), {**log(3, "", "", ""), "value": None}])
+    add, writes = BatchTable.add, []
+
+    def failing(self, rows, batch_id):
+        writes.append(batch_id)
+        if len(writes) in failures:
+            raise OSError("made up for the test")
+        return add(self, rows, batch_id)
+
+    monkeypatch.setattr(BatchTable, "add", failing)
+    found = []
+    for name, failures in (("whole", ()), ("broken", (2, 7, 12))):
+        writes.clear()
+        while True:
+            try:
+                tables = jobs.log_incident_stream(topic_file_stream(spark, src, max_files_per_trigger=1), run(tmp_path, name))
+                break
+            except Exception as error:
+                assert "made up for the test" in str(error)
+        found.append([sorted(map(str, t.current(spark).collect())) for t in (tables.incidents, tables.feed, tables.rejects)])
+    assert found[0] == found[1] and list(map(len, found[0])) == [2, 3, 1]
+
+
+def test_seen_records_stay_small(spark, tmp_path):
+    seen = SeenRecords(str(tmp_path / "seen"))
+    ids = "'t' as topic", "cast(id % 3 as int) as partition", "id div 3 as offset"
+    first, all_ids = (spark.range(n).selectExpr(*ids) for n in (900_000, 1_000_000))
+    seen.add(first, 0)
+    assert seen.new(all_ids.union(all_ids), 1).count() == 100_000
+    assert seen.new(all_ids, 0).count() == 1_000_000
+    seen.add(all_ids, 1)
+    stored = [f for f in (tmp_path / "seen").rglob("*.parquet")]
+    assert seen.new(all_ids, 2).count() == 0 and sum(f.stat().st_size for f in stored) < 1_000_000
+
+
+def test_common_word_is_numbered_in_parts(spark):
+    counts = spark.createDataFrame([("a", 10), ("b", 1)], jobs.WORD_COUNT_SCHEMA)
+    ranges = count_ranges(counts, spark.createDataFrame([("a", 3)], jobs.WORD_COUNT_SCHEMA), max_range=4)
+    assert sorted(tuple(r) for r in ranges.collect()) == [("a", 4, 7), ("a", 8, 11), ("a", 12, 13), ("b", 1, 1)]
+    assert sorted(tuple(r) for r in numbered(ranges).collect()) == [("a", n) for n in range(4, 14)] + [("b", 1)]
 
 
 def test_stream_reads_a_table_stored_as_a_folder_of_part_files(spark, tmp_path):
@@ -154,12 +187,13 @@ def test_log_archive_accounts_for_every_record_after_a_restart(spark, tmp_path):
     late = log(1, "10.0.0.2", "INFO", "up") | {"ts": T0 - dt.timedelta(days=3)}
     short = first | {"offset": 2, "value": "only\tthree\tpieces"}
     write_file(src, "1.parquet", [first, first | {"offset": 3, "value": None}])
-    runs = run(tmp_path, "archive"), run(tmp_path, "quarantine")
-    jobs.log_archive_stream(topic_file_stream(spark, src, max_files_per_trigger=1), *runs)
+    r = run(tmp_path, "archive")
+    jobs.log_archive_stream(topic_file_stream(spark, src, max_files_per_trigger=1), r)
     # After a stop: a redelivered record, a record of an earlier day and one that does not parse.
     write_file(src, "2.parquet", [first, short])
     write_file(src, "3.parquet", [late])
-    archive, quarantine = jobs.log_archive_stream(topic_file_stream(spark, src, max_files_per_trigger=1), *runs)
+    tables = jobs.log_archive_stream(topic_file_stream(spark, src, max_files_per_trigger=1), r)
+    archive, quarantine = (table.current(spark) for table in tables)
     assert sorted((r.offset, r.reason) for r in quarantine.collect()) == [(2, "too_few_fields"), (3, "missing")]
     days = sorted(tuple(r) for r in archive_account(archive, quarantine).collect())
     assert days == [(dt.date(2026, 2, 26), 1, 1, 0, 0), (dt.date(2026, 3, 1), 3, 1, 2, 1)]
