@@ -10,13 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.storage import groups_in_order, map_arrow, stored
+from rillflow.llm.storage import discard, groups_in_order, map_arrow, stored
 from rillflow.sources.tables import read_table
 
 #: Bytes of the short strings by whose smallest hash passages are gathered.
 GRAM = 32
 #: Most bytes of a text, and most window starts of one piece, handled at once.
 CHUNK, MAX_STARTS = 1 << 20, 512
+#: What tells the rows of a table apart. Rows that share both have the same repeats.
+ROW = ("doc_id", "text_hash")
 #: Most different pieces with one key that are searched together.
 MAX_PIECES = 10_000
 
@@ -181,21 +183,33 @@ def repeated_windows(places: DataFrame, crowded: DataFrame, length: int) -> Data
     """The repeats in pieces with crowded keys, as single strings of ``length`` bytes."""
 
     def convert(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
-        for doc_id, start, piece in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "piece"))):
+        for *row, start, piece in zip(*(batch.column(c).to_pylist() for c in (*ROW, "start", "piece"))):
             n = len(piece) - length + 1
             ids = [digest(piece[i : i + length]) for i in range(n)]
-            yield {"window": ids, "doc_id": np.full(n, doc_id), "start": np.arange(start, start + n)}
+            yield {"window": ids, "start": np.arange(start, start + n)} | {c: pa.array([x] * n, pa.int64()) for c, x in zip(ROW, row)}
 
-    chosen = places.join(crowded, "key", "left_semi").select("doc_id", "start", "piece")
-    windows = stored(map_arrow(chosen, "window binary, doc_id long, start long", convert), "windows")
+    chosen = places.join(crowded, "key", "left_semi").select(*ROW, "start", "piece")
+    windows = stored(map_arrow(chosen, "window binary, doc_id long, text_hash long, start long", convert), "windows")
     repeated = windows.groupBy("window").count().where("count > 1").select("window")
     size, parent = F.lit(length).cast("long").alias("length"), F.lit(0).cast("long").alias("parent_id")
-    return windows.join(repeated, "window").select("doc_id", "start", size, F.xxhash64("window").alias("repeat_id"), parent)
+    return windows.join(repeated, "window").select(*ROW, "start", size, F.xxhash64("window").alias("repeat_id"), parent)
+
+
+def row_texts(docs: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+
+
+def with_row_data(texts: DataFrame, data: DataFrame, how: str) -> DataFrame:
+    """``texts`` with the columns of ``data`` for the same row, rows without id included."""
+    other = data.withColumnsRenamed({c: f"_{c}" for c in ROW})
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ROW]
+    return texts.join(other, same, how).drop(*(f"_{c}" for c in ROW))
 
 
 def repeated_passages(docs: DataFrame, length: int = 200, max_pieces: int = MAX_PIECES) -> DataFrame:
-    """``doc_id``, ``start``, ``length`` (bytes), ``repeat_id`` and ``parent_id`` of the
-    occurrences of each maximal repeat of at least ``length`` bytes.
+    """``doc_id``, ``text_hash``, ``start``, ``length`` (bytes), ``repeat_id`` and ``parent_id`` of
+    the occurrences of each maximal repeat of at least ``length`` bytes.
 
     A place is listed with the longest repeat that begins there. ``parent_id`` names the
     shorter repeat that this one begins with, or is 0: all occurrences of a repeat are its
@@ -206,32 +220,45 @@ def repeated_passages(docs: DataFrame, length: int = 200, max_pieces: int = MAX_
     searched once, however many texts hold them. At the ends of a common passage pieces
     run on into different texts; where more than ``max_pieces`` different ones share a key,
     their strings of ``length`` bytes are counted one by one instead. Null and short texts
-    have no repeats, a repeated row counts as one more text, and rows without ``doc_id``
-    are left out.
+    have no repeats. A repeated row counts as one more text, and so do rows that share a
+    ``doc_id`` or have none; ``text_hash`` tells them apart.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+    return passages_in(shared_places(docs, length), length, max_pieces)
+
+
+def shared_places(docs: DataFrame, length: int) -> DataFrame:
+    """Each place (``doc_id``, ``text_hash``, ``start``) of a ``piece`` whose key occurs again."""
+    texts = row_texts(docs)
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            key, start, n, times = pieces((text.as_py() or "").encode(), length)
+        for doc_id, text_hash, text in zip(*(batch.column(c) for c in (*ROW, "text"))):
+            key, start, n, times = pieces(text.as_py().encode(), length)
             if len(key):
-                yield {"key": key.view(np.int64), "_id": np.full(len(key), doc_id), "start": start, "n": n, "times": times}
+                row = {c: pa.array([x.as_py()] * len(key), pa.int64()) for c, x in zip(ROW, (doc_id, text_hash))}
+                yield row | {"key": key.view(np.int64), "start": start, "n": n, "times": times}
 
-    found = stored(map_arrow(texts, "key long, _id long, start long, n long, times long", cut), "pieces")
+    schema = "key long, doc_id long, text_hash long, start long, n long, times long"
+    found = stored(map_arrow(texts, schema, cut), "pieces")
     shared = found.groupBy("key").agg(F.sum("times").alias("times")).where("times > 1").select("key")
-    wanted = found.join(shared, "key").groupBy("_id").agg(F.collect_set(F.struct("start", "n", "key")).alias("pieces"))
+    wanted = found.join(shared, "key").groupBy(*ROW).agg(F.collect_set(F.struct("start", "n", "key")).alias("pieces"))
 
     def extract(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
-        for doc_id, text, chosen in zip(*(batch.column(c) for c in ("doc_id", "text", "pieces"))):
-            if rows := chosen.as_py():
-                data, ends = text.as_py().encode(), [r["start"] + r["n"] + length - 1 for r in rows]
-                found = [data[r["start"] : end] for r, end in zip(rows, ends)]
-                own = {k: [r[k] for r in rows] for k in ("key", "start")}
-                yield own | {"doc_id": [doc_id.as_py()] * len(rows), "piece_id": list(map(digest, found)), "piece": found}
-
-    joined = texts.join(wanted, texts.doc_id == wanted._id, "left").select("doc_id", "text", "pieces")
-    places = map_arrow(joined, "key long, doc_id long, start long, piece_id binary, piece binary", extract)
-    places = stored(places, "shared_pieces")
+        for doc_id, text_hash, text, chosen in zip(*(batch.column(c) for c in (*ROW, "text", "pieces"))):
+            rows, data = chosen.as_py(), text.as_py().encode()
+            found = [data[r["start"] : r["start"] + r["n"] + length - 1] for r in rows]
+            own = {k: [r[k] for r in rows] for k in ("key", "start")}
+            own |= {c: pa.array([x.as_py()] * len(rows), pa.int64()) for c, x in zip(ROW, (doc_id, text_hash))}
+            yield own | {"piece_id": list(map(digest, found)), "piece": found}
+
+    joined = with_row_data(texts, wanted, "inner").select(*ROW, "text", "pieces")
+    schema = "key long, doc_id long, text_hash long, start long, piece_id binary, piece binary"
+    places = stored(map_arrow(joined, schema, extract), "shared_pieces")
+    discard(docs.sparkSession, found)
+    return places
+
+
+def passages_in(places: DataFrame, length: int, max_pieces: int) -> DataFrame:
+    """The maximal repeats within the pieces of :func:`shared_places`."""
     crowded = stored(crowded_keys(places, max_pieces), "crowded_keys")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +277,7 @@ def repeated_passages(docs: DataFrame, length: int = 200, max_pieces: int = MAX_
     pieces_in_order = different_pieces(places, crowded).repartition("key").sortWithinPartitions("key")
     inside = pieces_in_order.mapInArrow(search, "piece_id binary, " + ", ".join(f"{n} long" for n in names[1:]))
     start = (F.col("start") + F.col("offset")).alias("start")
-    passages = places.select("piece_id", "doc_id", "start").join(inside, "piece_id").select("doc_id", start, *names[2:])
+    passages = places.select("piece_id", *ROW, "start").join(inside, "piece_id").select(*ROW, start, *names[2:])
     return passages.unionByName(repeated_windows(places, crowded, length))
 
 
@@ -267,13 +294,14 @@ def merged(spans: pa.ListScalar) -> tuple[list[int], list[int]]:
 def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     """``doc_id``, ``kept`` (binary: the text's bytes outside repeated passages), ``n_bytes``,
     ``n_removed`` and ``n_spans`` of each row; see :func:`repeated_passages`."""
-    spans = stored(repeated_passages(docs, length).select("doc_id", "start", "length").distinct(), "repeats")
-    spans = spans.groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("spans"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    places = shared_places(docs, length)
+    spans = stored(passages_in(places, length, MAX_PIECES).select(*ROW, "start", "length").distinct(), "repeats")
+    discard(docs.sparkSession, places)
+    spans = spans.groupBy(*ROW).agg(F.array_sort(F.collect_list(F.struct("start", "length"))).alias("spans"))
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict[str, object]]:
         for doc_id, text, found in zip(*(batch.column(c) for c in ("doc_id", "text", "spans"))):
-            data, kept, at = (text.as_py() or "").encode(), [], 0
+            data, kept, at = text.as_py().encode(), [], 0
             begins, ends = merged(found)
             for begin, end in zip(begins, ends):
                 kept.append(data[at:begin])
@@ -282,7 +310,7 @@ def without_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             counts = {"n_bytes": [len(data)], "n_removed": [len(data) - len(rest)], "n_spans": [len(begins)]}
             yield {"doc_id": pa.array([doc_id.as_py()], pa.int64()), "kept": [rest]} | counts
 
-    joined = texts.join(spans, texts.doc_id == spans._id, "left").select("doc_id", "text", "spans")
+    joined = with_row_data(row_texts(docs), spans, "left").select("doc_id", "text", "spans")
     return map_arrow(joined, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long", cut)
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import gc
 from collections.abc import Callable, Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rillflow.session import run_dir
 
 
+#: Folders that :func:`stored` has made in this process, by the table it returned.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written as Parquet below the shared work folder and read back.
 
@@ -18,7 +23,21 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     executor is lost."""
     path = run_dir(rows.sparkSession, name)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(spark: SparkSession, *tables: DataFrame) -> None:
+    """Free the disk that finished steps hold: the files of ``tables`` returned by
+    :func:`stored`, and shuffle files, which Spark deletes once the JVM has collected the
+    plans that wrote them."""
+    jvm = spark.sparkContext._jvm
+    for table in tables:
+        folder = jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    gc.collect()
+    jvm.System.gc()
 
 
 def map_arrow(

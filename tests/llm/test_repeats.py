@@ -66,3 +66,13 @@ def test_common_passage_is_searched_in_few_pieces(spark):
 
 def test_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    rng = random.Random(7)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = some(400)
+    rows = [(1, some(90) + passage), (1, None), (1, some(500)), (None, passage + some(50)), (None, "x"), (2, same := some(300)), (2, same)]
+    found = repeats.without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).toPandas()
+    got = Counter((None if r.doc_id != r.doc_id else int(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in found.itertuples())
+    assert got == Counter((rows[i][0], *rest) for i, *rest in expected({i: text for i, (_, text) in enumerate(rows)}, 200))
