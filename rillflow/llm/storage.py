@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Callable, Iterator
 from weakref import WeakKeyDictionary
 
@@ -31,13 +32,16 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
 def discard(spark: SparkSession, *tables: DataFrame) -> None:
     """Free the disk that finished steps hold: the files of ``tables`` returned by
     :func:`stored`, and shuffle files, which Spark deletes once the JVM has collected the
-    plans that wrote them."""
+    plans that wrote them. What Python or a job just ended still refers to goes in a second
+    collection, shortly after the first."""
     jvm = spark.sparkContext._jvm
     for table in tables:
         folder = jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-    gc.collect()
-    jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        jvm.System.gc()
+        time.sleep(0.5)
 
 
 def map_arrow(
