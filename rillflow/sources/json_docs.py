@@ -10,6 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Characters of a body from which its elements are read one by one.
+LARGE = 1 << 24
+
+
 def _json_type(value: Column) -> Column:
     return F.schema_of_variant(value)
 
@@ -19,22 +23,33 @@ def _typed_member(element: Column, name: str, json_type: str, spark_type: str) -
     return F.when(_json_type(member) == json_type, F.try_variant_get(member, "$", spark_type))
 
 
-def parse_documents(docs: DataFrame, body_col: str = "body", field: str = "users") -> DataFrame:
-    """Add ``_doc`` (the parsed document) and ``_status``: ``unparsable`` when the body is
-    not one valid JSON document, ``no_users`` when it is not an object with a ``field``
-    array, else ``ok`` (an empty array included)."""
-    # The parser stops at the end of the first value. Inside both kinds of bracket, anything
-    # that follows it is an error.
+def _in_brackets(body: Column) -> tuple[Column, Column]:
+    """The body as the member of an object and as the element of an array. A parser stops at
+    the end of the first value; inside both kinds of bracket, anything after it is an error."""
+    return F.concat(F.lit('{"a":'), body, F.lit("}")), F.concat(F.lit("["), body, F.lit("]"))
+
+
+def parse_documents(docs: DataFrame, body_col: str = "body", field: str = "users", large: int = LARGE) -> DataFrame:
+    """Add ``_elements`` (the elements of the ``field`` array) and ``_status``: ``unparsable``
+    when the body is not one valid JSON document, ``no_users`` when it is not an object with
+    such an array, else ``ok`` (an empty array included).
+
+    A body of over ``large`` characters may be more than one VARIANT holds. It is read with
+    the array in its schema instead, so that only each element has to fit."""
     body = F.col(body_col)
-    in_object, in_array = (F.try_parse_json(F.concat(F.lit(a), body, F.lit(b))) for a, b in (('{"a":', "}"), ("[", "]")))
-    doc = F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.a", "variant"))
+    in_object, in_array = _in_brackets(body)
+    is_large = F.coalesce(F.length(body) > large, F.lit(False))
+    doc = F.when(~is_large & F.try_parse_json(in_array).isNotNull(), F.try_variant_get(F.try_parse_json(in_object), "$.a", "variant"))
     members = F.try_variant_get(F.col("_doc"), f"$.{field}", "variant")
-    status = (
-        F.when(F.col("_doc").isNull(), F.lit("unparsable"))
-        .when(F.coalesce(_json_type(members).startswith("ARRAY"), F.lit(False)), F.lit("ok"))
-        .otherwise(F.lit("no_users"))
-    )
-    return docs.withColumn("_doc", doc).withColumn("_status", status)
+    is_array = F.coalesce(_json_type(members).startswith("ARRAY"), F.lit(False))
+    small = F.when(is_array, F.try_variant_get(F.col("_doc"), f"$.{field}", "array<variant>"))
+
+    read = F.from_json(in_object, f"a struct<`{field}`:array<variant>>")["a"][field]
+    valid = F.from_json(in_object, "a string")["a"].isNotNull() & (F.size(F.from_json(in_array, "array<string>")) == 1)
+    found = docs.withColumn("_doc", doc).withColumn("_elements", F.when(is_large & valid, read).otherwise(small))
+    unparsable = F.when(is_large, ~F.coalesce(valid, F.lit(False))).otherwise(F.col("_doc").isNull())
+    status = F.when(F.col("_elements").isNotNull(), "ok").when(unparsable, "unparsable").otherwise("no_users")
+    return found.withColumn("_status", status).drop("_doc")
 
 
 def user_rows(docs: DataFrame, body_col: str = "body", keep: tuple[str, ...] = ("seq",), field: str = "users") -> DataFrame:
@@ -42,10 +57,7 @@ def user_rows(docs: DataFrame, body_col: str = "body", keep: tuple[str, ...] = (
     ``id`` (a JSON integer within 64 bits, else null), ``name`` and ``title`` (JSON
     strings as given, else null). Elements that are not objects give all three null."""
     parsed = parse_documents(docs, body_col, field).where(F.col("_status") == "ok")
-    elements = parsed.select(
-        *keep,
-        F.posexplode(F.try_variant_get(F.col("_doc"), f"$.{field}", "array<variant>")).alias("pos", "_e"),
-    )
+    elements = parsed.select(*keep, F.posexplode("_elements").alias("pos", "_e"))
     e = F.col("_e")
     return elements.select(
         *keep,

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from rillflow.operators.tables import KeyedTable, committed_attempt, committed_writes, upsert, write_once
 from rillflow.plans import ingest
 from rillflow.plans.ingest import web_stat_table
 from rillflow.plans.streams import load_web_stat_stream
 from rillflow.session import run_dir
+from rillflow.sources import json_docs
 from rillflow.sources.delimited import FILE_ORDER, WEB_STAT_SCHEMA, csv_file_stream
 from rillflow.streaming.jobs import StreamRun
 
@@ -224,3 +226,20 @@ def test_write_once_never_overwrites_and_ignores_uncommitted_attempts(spark, tmp
     assert first == second == committed_attempt(spark, folder)
     assert [r.x for r in spark.read.parquet(first).collect()] == [1]
     assert (debris / "part-0.parquet").exists()
+
+
+def test_large_documents_are_read_like_small_ones(spark):
+    # Made-up documents: members of several kinds, text after the end, broken and missing arrays.
+    bodies = [
+        '{"users":[{"id":1,"name":"a","title":"t"},{"id":"17"},"x",null,[]]}',
+        '{"users":[]}',
+        '{"users":[1]} x',
+        '{"users":[1]}],[{"a":1}',
+        '{"users":[{"id":2},{"id":',
+        '{"users":{"id":3}}',
+        '{"team":"z"}',
+        "[1]",
+    ]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "seq int, body string")
+    view = lambda large: sorted((r.seq, r._status, str(r.e)) for r in json_docs.parse_documents(docs, large=large).selectExpr("seq", "_status", "to_json(_elements) e").collect())
+    assert view(0) == view(json_docs.LARGE) and len(view(0)) == len(bodies)
