@@ -46,3 +46,27 @@ def split_words(rows: DataFrame, text_col: str, keep: list[str] | tuple[str, ...
     give no rows. Runs inside the scan stage; no shuffle.
     """
     return rows.select(*keep, F.posexplode(words(F.col(text_col))).alias("pos", "word"))
+
+
+def words_with_positions(rows: DataFrame, text_col: str, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """One row per text and different word: ``keep`` columns, ``word`` and ``positions``, the
+    ascending 0-based places of the word in the text.
+
+    Each text's words are sorted beside their places, so that equal words form runs, and
+    each run is cut out as one array. Runs inside the scan stage; no shuffle.
+    """
+    placed = F.transform(words(F.col(text_col)), lambda word, i: F.struct(word.alias("word"), i.alias("pos")))
+    rows = rows.select(*keep, F.sort_array(placed).alias("_placed"))
+    rows = rows.select(*keep, F.col("_placed.word").alias("_words"), F.col("_placed.pos").alias("_pos"))
+    changes = F.zip_with("_words", F.slice("_words", 2, F.greatest(F.size("_words") - 1, F.lit(0))), lambda a, b: a.eqNullSafe(b))
+    last = F.filter(F.transform(changes, lambda same, i: F.when(~same, i)), lambda i: i.isNotNull())
+    rows = rows.select(*keep, "_words", "_pos", last.alias("_last"))
+    runs = F.transform(
+        "_last",
+        lambda end, i: F.struct(F.when(i > 0, F.get("_last", i - 1) + 1).otherwise(0).alias("start"), end.alias("end")),
+    )
+    rows = rows.select(*keep, "_words", "_pos", F.explode(runs).alias("_run"))
+    start, end = F.col("_run.start"), F.col("_run.end")
+    return rows.select(
+        *keep, F.get("_words", start).alias("word"), F.slice("_pos", start + 1, end - start + 1).alias("positions")
+    )

@@ -100,15 +100,22 @@ def id_buckets(id_col: Column) -> list[Column]:
 
 
 def exclusive_prefix_sum(
-    rows: DataFrame, order_col: str, value_col: str, out_col: str, buckets: list[Column] | None = None
+    rows: DataFrame,
+    order_col: str,
+    value_col: str,
+    out_col: str,
+    buckets: list[Column] | None = None,
+    key: str | None = None,
 ) -> DataFrame:
     """Add ``out_col``: the sum of ``value_col`` over all rows before this one in
-    ``order_col`` order (unique). ``buckets`` (see :func:`running_count`) cut that order
-    into bounded nested ranges; without them rows are first ranked by a
-    range-partitioned sort. Either way no task ever holds the whole table."""
-    rows = rows.withColumn("_all", F.lit(0))
+    ``order_col`` order (unique), or over those with the same ``key`` if one is given.
+    ``buckets`` (see :func:`running_count`) cut that order into bounded nested ranges;
+    without them rows are first ranked by a range-partitioned sort. Either way no task
+    ever holds the whole table."""
+    if key is None:
+        rows = rows.withColumn("_all", F.lit(0))
     if buckets is None:
         rows = with_rank(rows, [order_col])
         buckets = rank_buckets(F.col("_rank"))
-    summed = running_count(rows, "_all", [order_col], buckets, weight=value_col)
+    summed = running_count(rows, key or "_all", [order_col], buckets, weight=value_col)
     return summed.withColumn(out_col, F.col("count") - F.col(value_col)).drop("count", "_all", "_rank")

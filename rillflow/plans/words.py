@@ -6,17 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.functions.text import split_words as explode_words
-from rillflow.functions.text import word_total, words
+from rillflow.functions.text import word_total, words, words_with_positions
 from rillflow.functions.time import utc_date
 from rillflow.operators import words as ops
 from rillflow.operators.ordering import exclusive_prefix_sum, id_buckets, rank_buckets, running_count, with_rank
 from rillflow.operators.records import distinct_records
-from rillflow.session import work_root
+from rillflow.session import run_dir, work_root
 from rillflow.sources.tables import read_table
 
 SENTENCE_TABLE = "sentence_records"
-# Nested ranges of global word positions (as bit shifts) when numbering document words.
-GLOBAL_POSITION_SHIFTS = (30, 16)
 
 
 def _records(spark: SparkSession, data_dir: str, cols: tuple[str, ...] = ("partition", "offset", "value")) -> DataFrame:
@@ -140,24 +138,20 @@ def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_running_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per word over ``documents`` in (doc_id, position) order.
 
-    Each document's first word gets its global position, the number of words in all
-    documents before it (a prefix sum over one row per document, bucketed by the bits
-    of doc_id). A word's
-    global position then cuts the order into nested ranges of 2**30 and 2**16
-    consecutive words, so a finest bucket never holds more than 65,536 occurrences and
-    a coarse range at most 16,384 finest buckets, however long a document is or however
-    a word is spread.
+    A document gives one row per different word, with the word's positions. What a word
+    counts before a document is a prefix sum over these rows, bucketed by the bits of
+    doc_id, so that no task holds more than 65,536 of them for one word. Each position
+    then counts by its place in the row. Texts are read once and never shuffled; the
+    rows are written to the shared work folder, as both the sums and the result need them.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    lengths = docs.select("doc_id", word_total(F.col("text")).cast("long").alias("_len"))
-    starts = exclusive_prefix_sum(lengths, "doc_id", "_len", "_start", id_buckets(F.col("doc_id")))
-    starts = starts.select("doc_id", "_start")
-    occ = explode_words(docs.join(starts, "doc_id"), "text", keep=("doc_id", "_start"))
-    position = F.col("_start") + F.col("pos")
-    counted = running_count(
-        occ, "word", ["doc_id", "pos"], [F.shiftright(position, s) for s in GLOBAL_POSITION_SHIFTS]
-    )
-    return counted.select("doc_id", F.col("pos").cast("int"), "word", "count")
+    docs = read_table(spark, data_dir, "documents")
+    found = words_with_positions(docs, "text", keep=("doc_id",)).withColumn("_n", F.size("positions"))
+    path = run_dir(spark, "document_words")
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    summed = exclusive_prefix_sum(found, "doc_id", "_n", "_before", id_buckets(F.col("doc_id")), key="word")
+    each = summed.select("doc_id", "word", "_before", F.posexplode("positions").alias("_place", "pos"))
+    return each.select("doc_id", "pos", "word", (F.col("_before") + F.col("_place") + 1).alias("count"))
 
 
 # Expected-result SQL (DuckDB dialect) stating what each job above returns, over views named

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from rillflow.functions.text import words_with_positions
 from rillflow.operators.words import casefold_word
 from rillflow.plans import words
 from tests.conftest import TOPIC_ARROW
@@ -90,3 +91,14 @@ def test_top_words_tie_break_by_code_point(spark, table_dir):
     table_dir("sentence_records", [record(0, "b a B c c")], TOPIC_ARROW)
     got = [tuple(r) for r in words.top_words(spark, table_dir.dir, k=3).orderBy("rank").collect()]
     assert got == [(1, "c", 2), (2, "B", 1), (3, "a", 1)]
+
+
+def test_positions_of_each_different_word(spark):
+    texts = {1: "b a b  c\na", 2: "one", 3: "", 4: None, 5: " \t", 6: "A a A"}
+    rows = words_with_positions(spark.createDataFrame(list(texts.items()), "id int, text string"), "text", keep=("id",))
+    expected = {}
+    for key, text in texts.items():
+        for i, word in enumerate((text or "").split()):
+            expected.setdefault((key, word), []).append(i)
+    assert {(r.id, r.word): r.positions for r in rows.collect()} == expected
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
