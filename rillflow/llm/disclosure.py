@@ -1,4 +1,4 @@
-"""Personal data in texts, and the words around it that give away whose it is."""
+"""Personal data in texts, and the words that give away whose it is."""
 
 from __future__ import annotations
 
@@ -20,6 +20,8 @@ PATTERNS = {
 KINDS = tuple(PATTERNS)
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 WORD = r"\p{L}{3,}"
+#: What personal data is cut out at to find the words around it; numbers count as cards by length.
+ENTITY = "|".join([PATTERNS["email"], PATTERNS["ip"], PATTERNS["phone"], r"[0-9](?:[\x20-]?[0-9]){15,18}+"])
 
 
 def digits(match: Column) -> Column:
@@ -42,108 +44,123 @@ VALID = {
 }
 
 
-def personal_data(docs: DataFrame, reach: int) -> DataFrame:
-    """``doc_id``, the array ``found`` of personal data, and for each its ``context``: the
-    text within ``reach`` code points before and after it."""
-    rows = with_matches(
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "text", {f"_{k}": p for k, p in PATTERNS.items()}
-    )
+def personal_data(docs: DataFrame) -> DataFrame:
+    """``row`` (a number for each row), ``doc_id``, ``text`` and ``found``, the array of
+    personal data in the text."""
+    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_matches(rows, "text", {f"_{k}": p for k, p in PATTERNS.items()})
     found = F.concat(*(located(F.col("text"), F.col(f"_{k}"), k, PATTERNS[k], VALID[k]) for k in KINDS))
-    rows = rows.select("doc_id", "text", found.alias("found"))
-
-    def around(span: Column) -> Column:
-        first = F.greatest(span["start"] - reach, F.lit(0))
-        return span.withField("first", first).withField(
-            "before", F.substring(F.col("text"), first + 1, span["start"] - first)
-        ).withField("after", F.substring(F.col("text"), span["stop"] + 1, F.lit(reach)))
-
-    return rows.select("doc_id", F.transform("found", around).alias("found"))
+    plain = F.transform(found, lambda s: s.dropFields("value"))
+    return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", plain.alias("found"))
 
 
 def nearby_words(found: DataFrame) -> DataFrame:
-    """``doc_id``, ``entity``, ``word``, ``start``, ``stop`` and ``setting`` (a hash of the
-    context) for each word near personal data."""
-    one = found.select("doc_id", F.explode("found").alias("span")).select("doc_id", "span.*")
-    one = one.select(
-        "doc_id",
-        F.xxhash64("kind", F.lower("value")).alias("entity"),
-        F.xxhash64("before", "after").alias("setting"),
-        F.explode(F.array(F.struct("first", F.col("before").alias("text")), F.struct(F.col("stop").alias("first"), F.col("after").alias("text")))).alias("side"),
-    ).select("doc_id", "entity", "setting", "side.*")
-    words = with_matches(one, "text", {"_words": WORD})
-    words = words.withColumn("word", F.explode(located(F.col("text"), F.col("_words"), "word", WORD, lambda m: F.lit(True))))
-    start, stop = (F.col("first") + F.col(f"word.{end}") for end in ("start", "stop"))
-    return words.select(
-        "doc_id", "entity", F.xxhash64(F.lower("word.value")).alias("word"), start.alias("start"), stop.alias("stop"), "setting"
-    )
-
-
-def revealing_words(docs: DataFrame, near: DataFrame, min_share: float, min_settings: int) -> DataFrame:
-    """``entity``, ``word`` and ``bits`` for words that give an entity away.
-
-    ``share`` is how often the word, wherever it stands in the corpus, stands near this
-    entity. The word reveals it if that share reaches ``min_share`` and rests on at least
-    ``min_settings`` different contexts, so that copies of one text prove nothing. ``bits``
-    is the information that the word gives about the entity.
+    """``entity``, ``word``, ``setting`` and ``n``: how often a word stands between the same
+    two neighbours (``setting``) in the text around an entity.
+
+    The text around an entity reaches to the personal data before and after it, or to the
+    ends of the document. So each word belongs to two entities at most, however many the
+    document names."""
+    texts = with_matches(found.where(F.size("found") > 0).select("text"), "text", {"names": ENTITY})
+    gaps = texts.select("names", F.posexplode(F.split("text", ENTITY, -1)).alias("i", "gap"))
+    ends = F.array(F.get("names", F.col("i") - 1), F.get("names", F.col("i")))
+    ends = F.array_distinct(F.transform(F.array_compact(ends), lambda name: F.xxhash64(F.lower(name))))
+    gaps = gaps.select(ends.alias("entities"), F.regexp_extract_all(F.lower("gap"), F.lit(WORD), F.lit(0)).alias("words"))
+    placed = F.transform("words", lambda w, i: F.struct(
+        F.xxhash64(w).alias("word"), F.xxhash64(F.get("words", i - 1), F.get("words", i + 1)).alias("setting")
+    ))
+    each = gaps.select("entities", F.explode(placed).alias("at")).select(F.explode("entities").alias("entity"), "at.*")
+    return each.groupBy("entity", "word", "setting").agg(F.count(F.lit(1)).alias("n"))
+
+
+def revealing_words(found: DataFrame, near: DataFrame, min_share: float, min_settings: int, min_bits: float) -> DataFrame:
+    """``word`` (a hash) and ``share`` of the words that give an entity away.
+
+    ``share`` estimates how likely the entity is, given the word: the part of the word's
+    uses in the corpus that stand around the entity. The word reveals it if that part is at
+    least ``min_share``, if it rests on ``min_settings`` different settings, so that copies
+    of one text prove nothing, and if the word tells at least ``min_bits`` about the entity
+    beyond how common that is anyway.
     """
-    places = near.select("entity", "word", "doc_id", "start", "setting").distinct()
-    pairs = places.groupBy("entity", "word", "setting").agg(F.count(F.lit(1)).alias("n"))
-    pairs = pairs.groupBy("entity", "word").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("settings"))
+    pairs = near.groupBy("entity", "word").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("settings"))
     pairs = pairs.where(F.col("settings") >= min_settings)
-    every = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word"))
-    every = every.groupBy(F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("n_word"))
-    entities = places.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    total = entities.agg(F.sum("n_entity").alias("n_all"))
+    every = found.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0))).alias("word"))
+    every = stored(every.groupBy(F.xxhash64("word").alias("word")).agg(F.count(F.lit(1)).alias("n_word")), "word_totals")
+    entities = near.groupBy("entity").agg(F.sum("n").alias("n_entity"))
+    total = every.agg(F.sum("n_word").alias("n_all"))
     known = pairs.join(every, "word").join(entities, "entity").join(F.broadcast(total))
     share = F.least(F.col("together") / F.col("n_word"), F.lit(1.0))
-    known = known.select("entity", "word", share.alias("share"), F.log2(share * F.col("n_all") / F.col("n_entity")).alias("bits"))
-    return known.where(F.col("share") >= min_share)
+    known = known.select("word", share.alias("share"), F.log2(share * F.col("n_all") / F.col("n_entity")).alias("bits"))
+    known = known.where((F.col("share") >= min_share) & (F.col("bits") >= min_bits))
+    return known.groupBy("word").agg(F.max("share").alias("share"))
 
 
 def find_personal_data(
-    docs: DataFrame, reach: int = 60, min_share: float = 0.5, min_settings: int = 3
+    docs: DataFrame, min_share: float = 0.5, min_settings: int = 3, min_bits: float = 3.0
 ) -> DataFrame:
-    """``doc_id``, ``found`` (personal data) and ``revealing`` (words near it that give it away).
-
-    A revealing word has a ``remove`` flag: true where nearly every use of the word lies
-    near the entity, so that even a general term in its place would tell. Null and empty
-    texts have none; repeated rows get equal results; rows without ``doc_id`` get no
-    revealing words.
+    """``doc_id``, ``found`` (personal data), ``revealing`` (words that give it away, wherever
+    they stand) and ``clean``, the text without either.
+
+    Co-occurrence over the whole corpus tells which words are revealing. Personal data is
+    replaced by its kind, a revealing word by a general term, or by nothing where nearly
+    every use of it lies around the entity, so that even the gap's term would tell. Null
+    texts count as empty, which have no personal data; repeated rows get equal results; an
+    empty table gives no rows.
     """
-    found = stored(personal_data(docs, reach), "personal_data")
+    found = stored(personal_data(docs), "personal_data")
     near = stored(nearby_words(found), "nearby_words")
-    words = revealing_words(docs, near, min_share, min_settings)
-    spans = near.join(words, ["entity", "word"]).where("doc_id is not null")
-    spans = spans.groupBy(F.col("doc_id").alias("_id"), "start", "stop").agg(F.max("share").alias("share"))
-    span = F.struct(F.lit("word").alias("kind"), "start", "stop", (F.col("share") >= 0.9).alias("remove"))
-    spans = spans.groupBy("_id").agg(F.array_sort(F.collect_list(span)).alias("revealing"))
+    words = stored(revealing_words(found, near, min_share, min_settings, min_bits), "revealing_words")
+    used = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
+    used = found.select("row", F.explode(used).alias("word")).select("row", F.xxhash64("word").alias("word"))
+    kept = F.collect_list(F.when(F.col("share") < 0.9, F.col("word"))).alias("general")
+    listed_words = used.join(words, "word").groupBy("row").agg(F.collect_list("word").alias("all"), kept)
+
+    marked = with_matches(found.select("row", "text").join(listed_words, "row"), "text", {"_words": WORD})
+    hashed = lambda word: F.xxhash64(F.lower(word))
+    spans = located(F.col("text"), F.col("_words"), "word", WORD, lambda w: F.array_contains("all", hashed(w)))
+    plain = F.transform(spans, lambda s: F.struct(
+        s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"),
+        (~F.array_contains("general", hashed(s["value"]))).alias("remove"),
+    ))
     none = F.array().cast("array<struct<kind:string,start:int,stop:int,remove:boolean>>")
-    base = F.transform("found", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop")))
-    joined = found.select("doc_id", base.alias("found")).join(spans, F.col("doc_id") == F.col("_id"), "left")
-    return joined.select("doc_id", "found", F.coalesce("revealing", none).alias("revealing"))
-
-
-def sanitised(text: Column, found: Column, revealing: Column) -> Column:
-    """``text`` with personal data replaced by its kind in brackets, revealing words by
-    ``[word]``, and those with a ``remove`` flag left out."""
-    flagged = F.transform(found, lambda s: s.withField("remove", F.lit(False)))
-    spans = F.array_sort(F.transform(F.concat(flagged, revealing), lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"), s["remove"].alias("remove"))))
-
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        mark = F.when(s["remove"] | (s["start"] < state["at"]), "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
-        return F.struct(F.greatest(state["at"], s["stop"]).alias("at"), F.concat(state["out"], gap, mark).alias("out"))
-
-    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    return F.aggregate(spans, first, step, lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text))))
+    joined = found.join(marked.select("row", plain.alias("revealing")), "row", "left")
+    joined = joined.select("doc_id", "text", "found", F.coalesce("revealing", none).alias("revealing"))
+    return with_clean_text(joined).select("doc_id", "found", "revealing", "clean")
+
+
+def with_clean_text(rows: DataFrame) -> DataFrame:
+    """Add ``clean``: ``text`` with personal data (``found``) replaced by its kind in brackets,
+    ``revealing`` words by ``[word]``, and those with a ``remove`` flag left out. What
+    overlaps an earlier span is left out with it."""
+    flagged = F.transform("found", lambda s: s.withField("remove", F.lit(False)))
+    spans = F.array_sort(F.transform(F.concat(flagged, "revealing"), lambda s: F.struct(
+        s["start"].alias("start"), s["stop"].alias("stop"), s["kind"].alias("kind"), s["remove"].alias("remove")
+    )))
+    # How far the spans up to each one reach.
+    furthest = lambda reach, s: F.concat(reach, F.array(F.greatest(F.get(reach, F.size(reach) - 1), s["stop"])))
+    rows = rows.withColumn("_spans", spans)
+    rows = rows.withColumn("_reach", F.aggregate("_spans", F.array().cast("array<int>"), furthest))
+
+    def piece(s: Column, i: Column) -> Column:
+        at = F.coalesce(F.get("_reach", i - 1), F.lit(0))
+        gap = F.substring("text", at + 1, F.greatest(s["start"] - at, F.lit(0)))
+        mark = F.when(s["remove"] | (s["start"] < at), "").otherwise(F.concat(F.lit("["), s["kind"], F.lit("]")))
+        return F.concat(gap, mark)
+
+    rest = F.substring("text", F.array_max("_reach") + 1, F.length("text"))
+    clean = F.concat(F.array_join(F.transform("_spans", piece), ""), rest)
+    return rows.withColumn("clean", F.when(F.size("_spans") > 0, clean).otherwise(F.col("text"))).drop("_spans", "_reach")
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number, digest and places of the personal data in every document."""
+    """Number, digest and places of the personal data in every document, and the digest of
+    its text without personal data and revealing words."""
     rows = find_personal_data(read_table(spark, data_dir, "documents"))
     return rows.select(
         "doc_id",
         *(of_kind(F.col("found"), kind).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(listed(by_kind(F.col("found"), KINDS)), 256).alias("base_sha256"),
         listed(by_kind(F.concat("found", F.transform("revealing", lambda s: s.dropFields("remove"))), (*KINDS, "word"))).alias("spans"),
+        F.size("revealing").cast("long").alias("n_revealing"),
+        F.sha2("clean", 256).alias("clean_sha256"),
     )

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillflow.llm.storage import stored
+from rillflow.llm.storage import free_name, quoted, stored, with_row_numbers
 from rillflow.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -139,12 +139,18 @@ def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the mix, with ``copies``: how often each is taken.
+    """The documents in the mix, with ``copies``: how often each is taken, and its ``size``,
+    ``source_size``, ``target`` and ``taken`` words. A column of ``docs`` with one of these
+    names gives way.
 
     Rows are told apart by a number that is written with them first, so rows without
-    ``doc_id`` and repeated rows are taken as often as the mix says, like any other."""
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    ``doc_id`` and repeated rows are taken as often as the mix says, like any other. An
+    empty table gives no rows."""
+    added = ("copies", "size", "source_size", "target", "taken")
+    docs = docs.select(*(quoted(name) for name in docs.columns if name.lower() not in added))
+    row = free_name(docs, "row")
+    numbered = with_row_numbers(docs, row)
     drawn_by = F.coalesce("doc_id", F.xxhash64("source", "text"))
-    taken = mixture(numbered.withColumn("doc_id", drawn_by), keys=["_row"]).where("copies > 0")
-    taken = taken.select("_row", "copies", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
-    return numbered.join(taken, "_row").drop("_row")
+    taken = mixture(numbered.withColumn("doc_id", drawn_by), keys=[row]).where("copies > 0")
+    taken = taken.select(row, "copies", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return numbered.join(taken, row).drop(row)

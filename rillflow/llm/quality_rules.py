@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillflow.llm.storage import free_name
 from rillflow.llm.text_stats import labelled_sample, ratios, text_stats
 from rillflow.sources.tables import read_table
 
@@ -79,20 +80,37 @@ def thresholds(values: np.ndarray, bad: np.ndarray, n_bounds: int) -> np.ndarray
     return (distinct[at - 1] + distinct[at]) / 2
 
 
-def learn_rules(stats: np.ndarray, bad: np.ndarray, min_precision: float = 0.95, n_bounds: int = 32) -> list[Rule]:
+def surprise(inside: np.ndarray, rate: float) -> float:
+    """How unlikely (in nats) it is to draw documents with this share of bad ones by chance,
+    where ``rate`` of all are bad."""
+    share, n = inside.mean(), len(inside)
+    parts = [(share, rate), (1 - share, 1 - rate)]
+    return n * sum(p * np.log(p / q) for p, q in parts if p > 0) if share > rate else 0.0
+
+
+def learn_rules(
+    stats: np.ndarray, bad: np.ndarray, min_precision: float = 0.95, n_bounds: int = 32, max_chance: float = 0.01
+) -> list[Rule]:
     """Sequential covering: grow a rule on two thirds of the rows, prune it on the rest,
-    set aside what it covers, and go on while rules catch bad documents precisely enough."""
+    set aside what it covers, and go on while rules catch bad documents precisely enough.
+
+    A rule counts if ``min_precision`` of what it covers is bad, and if the best of all
+    conditions tried would do as well by chance with odds of ``max_chance`` at most. So a
+    few labels are enough for a clear rule, and many don't prove a vague one."""
     rules: list[Rule] = []
     stats, bad = np.asarray(stats, float), np.asarray(bad, bool)
     held = np.arange(len(bad)) % 3 == 2
-    while (bad & ~held).any() and (bad & held).any():
+    while (bad & ~held).any() and (bad & held).any() and not bad.all():
         bounds = [thresholds(s, bad[~held], n_bounds) for s in stats[~held].T]
         rule = grow(stats[~held], bad[~held], bounds)
         if not rule:
             break
         rule = prune(rule, stats[held], bad[held])
         inside = covered(rule, stats)
-        if precision(bad[inside]) < min_precision or not bad[inside].any():
+        tried = 2 * sum(map(len, bounds)) * len(rule)
+        if not bad[inside].any() or bad[inside].mean() < min_precision:
+            break
+        if surprise(bad[inside], bad.mean()) < np.log(tried / max_chance):
             break
         rules.append(rule)
         stats, bad, held = stats[~inside], bad[~inside], held[~inside]
@@ -108,21 +126,28 @@ def verdict(rules: list[Rule], stats: list[Column]) -> Column:
     return result.otherwise(True) if rules else F.lit(True)
 
 
-def judged(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``docs`` with a struct ``_judged`` of the text's counts, ``base_failed`` and ``kept``.
+def base_failed(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
+
+
+def judged(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, name: str = "_judged") -> DataFrame:
+    """``docs`` with a struct ``name`` of the text's counts, ``base_failed`` and ``kept``.
 
     Texts of under ``MIN_WORDS`` words, or with over ``MAX_REPEAT_PERCENT`` percent of
     words in repeated three-word windows, fail at once; null and empty texts are among
-    them. Learned rules decide on the others; without labels of both kinds there are no
-    rules and these are kept. Repeated rows get equal results.
+    them. Rules learned from labelled texts that don't fail decide on the others; without
+    labels of both kinds there are no rules and these are kept. Repeated rows get equal
+    results; an empty table gives no rows.
     """
-    stats, quality = labelled_sample(docs, labels, max_labelled)
+    stats, quality = labelled_sample(
+        docs, labels, max_labelled, lambda counts: ~base_failed(counts["n_words"], counts["n_repeat_words"])
+    )
     rules = learn_rules(stats, quality == 0)
-    counts = F.col("_judged")
-    failed = (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
+    counts = F.col(name)
+    failed = base_failed(counts["n_words"], counts["n_repeat_words"])
     kept = ~failed & verdict(rules, list(ratios(counts).values()))
-    found = docs.withColumn("_judged", text_stats("text"))
-    return found.withColumn("_judged", counts.withField("base_failed", failed).withField("kept", kept))
+    found = docs.withColumn(name, text_stats("text"))
+    return found.withColumn(name, counts.withField("base_failed", failed).withField("kept", kept))
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,4 +159,5 @@ def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that pass the quality rules."""
-    return judged(docs, read_table(spark, data_dir, "labels")).where("_judged.kept").drop("_judged")
+    name = free_name(docs, "judged")
+    return judged(docs, read_table(spark, data_dir, "labels"), name=name).where(F.col(name)["kept"]).drop(name)

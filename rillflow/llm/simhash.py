@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.components import connected_components
-from rillflow.llm.storage import groups_in_order, map_arrow, stored
+from rillflow.llm.storage import free_name, groups_in_order, map_arrow, quoted, stored, with_row_numbers
 from rillflow.sources.tables import read_table
 
 FANOUT = 16
@@ -169,6 +169,13 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate class."""
-    classes = near_duplicates(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(classes, F.col("doc_id") == F.col("_id"), "left_anti")
+    """One document of each near-duplicate class: the one with the smallest id, or any of
+    them if none has an id. Of repeated rows one stays."""
+    row = free_name(docs, "row")
+    numbered = with_row_numbers(docs, row)
+    texts = numbered.select("text", F.col(row).alias("doc_id"))
+    ids = numbered.select(F.col(row).alias("_row"), F.col("doc_id").cast("long").alias("_id"))
+    classes = near_duplicates(texts).select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row")
+    first = F.min_by("_row", F.struct(F.col("_id").isNull(), "_id", "_row"))
+    kept = classes.groupBy("component_id").agg(first.alias(row)).select(row)
+    return numbered.join(kept, row, "left_semi").select(*map(quoted, docs.columns))

@@ -9,6 +9,7 @@ from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillflow.session import run_dir
 
@@ -29,6 +30,25 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return table
 
 
+def quoted(name: str) -> str:
+    """``name`` as a reference to the column of exactly this name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name`` behind as many underscores as it takes to differ from all columns of ``rows``."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def with_row_numbers(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with a number of its own for each in the new column ``name``, written so that
+    every later reader finds the same numbers."""
+    return stored(rows.withColumn(name, F.monotonically_increasing_id()), "numbered_rows")
+
+
 def discard(spark: SparkSession, *tables: DataFrame) -> None:
     """Free the disk that finished steps hold: the files of ``tables`` returned by
     :func:`stored`, and shuffle files, which Spark deletes once the JVM has collected the

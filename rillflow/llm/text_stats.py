@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -88,14 +89,18 @@ def ratios(counts: Column) -> dict[str, Column]:
     }
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ratios and ``quality`` of at most ``max_rows`` labelled documents, always the same ones.
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, wanted: Callable[[Column], Column] = lambda counts: F.lit(True)
+) -> tuple[np.ndarray, np.ndarray]:
+    """Ratios and ``quality`` of at most ``max_rows`` labelled documents, always the same ones,
+    without those whose counts are not ``wanted``.
 
     Only the chosen labels are sent to the scan of the texts, so their number is bounded."""
     known = labels.where("doc_id is not null and quality in (0, 1)").select(F.col("doc_id").alias("_id"), "quality")
     chosen = known.orderBy(F.xxhash64("_id"), "_id", "quality").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
     counted = texts.select("doc_id", F.col("quality").cast("double"), text_stats("text").alias("counts"))
+    counted = counted.where(wanted(F.col("counts")))
     rows = counted.select("doc_id", "quality", *(c.alias(n) for n, c in ratios(F.col("counts")).items())).toPandas()
     table = rows.sort_values(list(rows.columns)).to_numpy(float)
     return table[:, 2:], table[:, 1]
