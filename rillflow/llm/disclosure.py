@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillflow.llm.spans import by_kind, listed, located, of_kind, with_matches
-from rillflow.llm.storage import stored
+from rillflow.llm.storage import discard, stored
 from rillflow.sources.tables import read_table
 
 # A match can only begin where a run of its first characters begins, or where the match
@@ -110,21 +110,23 @@ def find_personal_data(
     found = stored(personal_data(docs), "personal_data")
     near = stored(nearby_words(found), "nearby_words")
     words = stored(revealing_words(found, near, min_share, min_settings, min_bits), "revealing_words")
+    discard(docs.sparkSession, near)
     used = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))
     used = found.select("row", F.explode(used).alias("word")).select("row", F.xxhash64("word").alias("word"))
     kept = F.collect_list(F.when(F.col("share") < 0.9, F.col("word"))).alias("general")
     listed_words = used.join(words, "word").groupBy("row").agg(F.collect_list("word").alias("all"), kept)
 
-    marked = with_matches(found.select("row", "text").join(listed_words, "row"), "text", {"_words": WORD})
+    # One join carries the texts; only those with a revealing word are searched for it.
+    joined = found.join(listed_words, "row", "left")
+    matches = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    joined = joined.withColumn("_words", F.when(F.col("all").isNotNull(), matches))
     hashed = lambda word: F.xxhash64(F.lower(word))
     spans = located(F.col("text"), F.col("_words"), "word", WORD, lambda w: F.array_contains("all", hashed(w)))
     plain = F.transform(spans, lambda s: F.struct(
         s["kind"].alias("kind"), s["start"].alias("start"), s["stop"].alias("stop"),
         (~F.array_contains("general", hashed(s["value"]))).alias("remove"),
     ))
-    none = F.array().cast("array<struct<kind:string,start:int,stop:int,remove:boolean>>")
-    joined = found.join(marked.select("row", plain.alias("revealing")), "row", "left")
-    joined = joined.select("doc_id", "text", "found", F.coalesce("revealing", none).alias("revealing"))
+    joined = joined.select("doc_id", "text", "found", plain.alias("revealing"))
     return with_clean_text(joined).select("doc_id", "found", "revealing", "clean")
 
 
