@@ -58,34 +58,63 @@ def test_repeated_lines(spark):
     line = "the quick brown fox jumps over the lazy dog today"
     texts = [
         (1, f"{line}\nshort line"),
-        (2, f"short line\n{line}\nsomething else that is only here"),
+        (2, f"short  line \n{line}\nsomething else that is only here\n\n"),
         (3, line.replace("fox", "cat")),
         (4, line.replace("fox", "red fox")),
         (5, line.replace("quick", "slow").replace("today", "now")),
         (6, None),
         (7, f"{line}"),
+        (7, f"{line}"),
+        (8, line.replace("brown", "grey").replace("jumps", "leaps").replace("dog", "cow")),
+        (9, "short lines"),
+        (None, line),
     ]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    gone = {(r.doc_id, r.line) for r in line_dedup.repeated_lines(docs).collect()}
-    assert gone == {(2, 0), (2, 1), (3, 0), (4, 0), (7, 0)}
+    found = [tuple(r) for r in line_dedup.repeated_lines(docs).collect()]
+    assert sorted(found) == [(2, 0, 1, 1), *((d, line, 1, 0) for d, line in [(2, 1), (3, 0), (4, 0), (5, 0), (7, 0)])]
     kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark, docs, "").collect()}
-    assert kept[2] == "something else that is only here" and kept[3] == "" and kept[6] is None
-
-
-def test_every_small_edit_of_a_line_shares_a_variant(spark):
-    rows = []
-    for n in (*range(5, 42), 64, 101, 250):
-        line = [f"w{i}" for i in range(n)]
-        most = n // 5
-        for at in range(n + 1):
-            for old, new in {(most, most), (most, 0), (0, most), (1, 1), (most, most // 2), (most // 2, most)}:
-                if at + old <= n:
-                    rows.append((line, line[:at] + [f"x{i}" for i in range(new)] + line[at + old :]))
-    pairs = spark.createDataFrame(rows, "a array<string>, b array<string>")
-    a, b = (line_dedup.variant_keys(pairs[name]) for name in "ab")
-    near = pairs.where(5 * line_dedup.edited_words(pairs.a, pairs.b) <= F.size("a"))
-    assert near.count() == len(rows)
-    assert near.where(~F.coalesce(F.arrays_overlap(a, b), F.lit(False))).count() == 0
+    assert kept[2] == "something else that is only here\n\n" and kept[3] == "" and kept[6] is None
+    assert line_dedup.repeated_lines(docs.where("false")).count() == 0
+
+
+def word_edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def edited(rng, line, words, n_edits):
+    line = list(line)
+    for _ in range(n_edits):
+        at = rng.randrange(len(line))
+        line[at : at + rng.randrange(2)] = rng.choices(words, k=rng.randrange(2))
+    return line
+
+
+def test_near_lines_against_comparing_all_pairs(spark):
+    """Near lines by chains of edits, with few words, so that many unlike lines share variants."""
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 8))) for _ in range(60)]
+    lines = [rng.choices(words, k=rng.randrange(3, 40)) for _ in range(150)]
+    for line in lines[:100]:
+        lines += [edited(rng, line, words, rng.randrange(1, 1 + max(1, len(line) // 5))) for _ in range(3)]
+    lines += [[*words[:12], *rng.choices(words, k=8)] for _ in range(40)]
+    rng.shuffle(lines)
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id: r.first_doc for r in line_dedup.repeated_lines(docs).collect()}
+
+    def near(i, j):
+        return lines[i] == lines[j] or 5 * word_edits(lines[i], lines[j]) <= len(lines[i])
+
+    assert all(first < i and near(i, first) for i, first in found.items())
+    repeats = {i for i in range(len(lines)) if any(near(i, j) for j in range(i))}
+    stay = [i for i in range(len(lines)) if i not in found]
+    missed = [i for i in stay if lines[i] and any(near(i, j) for j in stay if j < i)]
+    assert len(repeats) > 250 and len(missed) <= 0.03 * len(repeats)
+    assert not [i for i in missed if any(word_edits(lines[i], lines[j]) <= 2 and near(i, j) for j in stay if j < i)]
 
 
 def test_benchmark_passages(spark):
