@@ -117,6 +117,23 @@ def test_near_lines_against_comparing_all_pairs(spark):
     assert not [i for i in missed if any(word_edits(lines[i], lines[j]) <= 2 and near(i, j) for j in stay if j < i)]
 
 
+def test_every_line_near_an_earlier_one_is_found(spark):
+    """Edits spread over made-up lines, as many as are allowed, so that few neighbouring words stay together."""
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(400)]
+    lines = [rng.choices(words, k=n) for n in range(5, 65)]
+    for line in lines[:60]:
+        for shift in range(3):
+            at = range(shift, len(line), 5)[: len(line) // 5]
+            lines.append([rng.choice(words) if i in at else word for i, word in enumerate(line)])
+        lines.append([word for i, word in enumerate(line) if i % 6 != 3])
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    found = {r.doc_id: r.first_doc for r in line_dedup.repeated_lines(docs).collect()}
+    near = lambda i, j: lines[i] == lines[j] or 5 * word_edits(lines[i], lines[j]) <= len(lines[i])
+    assert found.keys() == {i for i in range(len(lines)) if any(near(i, j) for j in range(i))}
+    assert all(first < i and near(i, first) for i, first in found.items())
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(800)]
