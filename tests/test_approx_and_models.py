@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from rillflow.plans import analytics, logs, quotes, reports, words
 from tests.conftest import TOPIC_ARROW
@@ -103,6 +104,18 @@ def test_forecast_learns_steady_rates(spark, table_dir):
     assert all(r.forecast_date == start + dt.timedelta(days=40) for r in got.values())
 
 
+def test_forecast_features_sort_once_and_agree_for_the_next_day(spark):
+    start = dt.date(2026, 3, 1)
+    days = [(a, start + dt.timedelta(days=d), float(d * len(a) % 5)) for a in ("a", "bb") for d in range(35)]
+    grid = spark.createDataFrame(days, "ip_address string, log_date date, incidents double")
+    featured = analytics.with_forecast_features(grid)
+    assert featured._jdf.queryExecution().sparkPlan().toString().count("Window") == 1
+    last = start + dt.timedelta(days=34)
+    names = ["ip_address", "log_date", *analytics.FORECAST_FEATURES]
+    expected = featured.where(F.col("log_date") == last).select(names).collect()
+    assert sorted(analytics.next_day_features(grid.where(F.col("log_date") < last)).select(names).collect()) == sorted(expected)
+
+
 def test_clusters_separate_noisy_from_quiet_addresses(spark, table_dir):
     # Invented addresses: quiet ones log a little INFO, noisy ones many ERRORs every hour.
     rows, offset = [], 0
