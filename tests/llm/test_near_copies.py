@@ -134,6 +134,15 @@ def test_every_line_near_an_earlier_one_is_found(spark):
     assert all(first < i and near(i, first) for i, first in found.items())
 
 
+def test_texts_lose_lines_with_edits_all_over(spark):
+    """Made-up lines: each copy differs from the first in every fifth word."""
+    line = [f"word{i}" for i in range(40)]
+    copies = [" ".join(f"other{i}" if i % 5 == shift else w for i, w in enumerate(line)) for shift in range(5)]
+    docs = spark.createDataFrame([(0, " ".join(line)), *((i, f"own{i} text\n{c}") for i, c in enumerate(copies, 1))], "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(spark, docs.coalesce(1), "").collect()}
+    assert kept == {0: " ".join(line)} | {i: f"own{i} text" for i in range(1, 6)}
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(800)]
