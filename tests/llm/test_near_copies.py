@@ -107,7 +107,7 @@ def test_near_lines_against_comparing_all_pairs(spark):
     found = {r.doc_id: r.first_doc for r in line_dedup.repeated_lines(docs).collect()}
 
     def near(i, j):
-        return lines[i] == lines[j] or 5 * word_edits(lines[i], lines[j]) <= len(lines[i])
+        return lines[i] == lines[j] or 5 * word_edits(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))
 
     assert all(first < i and near(i, first) for i, first in found.items())
     repeats = {i for i in range(len(lines)) if any(near(i, j) for j in range(i))}
@@ -129,7 +129,7 @@ def test_every_line_near_an_earlier_one_is_found(spark):
         lines.append([word for i, word in enumerate(line) if i % 6 != 3])
     docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
     found = {r.doc_id: r.first_doc for r in line_dedup.repeated_lines(docs).collect()}
-    near = lambda i, j: lines[i] == lines[j] or 5 * word_edits(lines[i], lines[j]) <= len(lines[i])
+    near = lambda i, j: lines[i] == lines[j] or 5 * word_edits(lines[i], lines[j]) <= max(len(lines[i]), len(lines[j]))
     assert found.keys() == {i for i in range(len(lines)) if any(near(i, j) for j in range(i))}
     assert all(first < i and near(i, first) for i, first in found.items())
 
@@ -143,6 +143,14 @@ def test_texts_lose_lines_with_edits_all_over(spark):
     assert kept == {0: " ".join(line)} | {i: f"own{i} text" for i in range(1, 6)}
 
 
+def test_shorter_copies_repeat_lines_within_a_fifth_of_the_longer_one(spark):
+    """Made-up lines that lost a fifth of their words, and one that lost more."""
+    line = [f"word{i}" for i in range(20)]
+    texts = [" ".join(line), " ".join(line[4:]), " ".join(line[:5]), " ".join(line[1:5]), " ".join(line[:15])]
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.first_doc) for r in found) == [(1, 0), (3, 2)]
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(800)]
