@@ -151,6 +151,25 @@ def test_shorter_copies_repeat_lines_within_a_fifth_of_the_longer_one(spark):
     assert sorted((r.doc_id, r.first_doc) for r in found) == [(1, 0), (3, 2)]
 
 
+def test_only_keys_that_lines_share_are_written(spark, monkeypatch):
+    """Made-up lines of random words, two of which are near each other."""
+    rng = random.Random(2)
+    lines = [[f"word{rng.randrange(10**6)}" for _ in range(40)] for _ in range(200)]
+    lines.append(["other", *lines[0][1:]])
+    rows = []
+
+    def stored(table, name):
+        table = write(table, name)
+        rows.append(table.count())
+        return table
+
+    write = line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", stored)
+    docs = spark.createDataFrame([(i, " ".join(line)) for i, line in enumerate(lines)], "doc_id long, text string")
+    assert [(r.doc_id, r.first_doc) for r in line_dedup.repeated_lines(docs).collect()] == [(200, 0)]
+    assert max(rows) == len(lines)
+
+
 def test_benchmark_passages(spark):
     rng = random.Random(9)
     words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(800)]
